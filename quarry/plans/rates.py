@@ -54,10 +54,16 @@ def monthly_rate_report(tickets: DataFrame, cities: DataFrame) -> DataFrame:
     the population is 0; diff_pct is the unsigned change of rate against the
     state's previous month that has tickets.
     """
+    counts = monthly_counts(tickets.where(F.col("registration_state").isNotNull()))
+    return rate_report_from_counts(counts, cities)
+
+
+def rate_report_from_counts(counts: DataFrame, cities: DataFrame) -> DataFrame:
+    """The rate report from ticket counts (registration_state, year_month, n)."""
     pop = population_totals(cities)
     names = state_names(cities)
-    counts = (monthly_counts(tickets.where(F.col("registration_state").isNotNull()))
-              .withColumnRenamed("registration_state", "state_id"))
+    counts = (counts.where(F.col("registration_state").isNotNull())
+                    .withColumnRenamed("registration_state", "state_id"))
     dim = checked_broadcast(pop.join(names, "state_id", "left"))
     report = (counts.join(dim, "state_id", "inner")
                     .withColumn("rate", F.try_divide(F.col("n").cast("double"),
