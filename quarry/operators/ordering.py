@@ -6,6 +6,12 @@ into a single task.  Here the rows are range-partitioned on the order columns
 first column still spreads when later columns differ), sorted inside each
 partition, and numbered locally; a tiny table of per-partition counts, one row
 per partition, supplies the offsets.
+
+The local numbers and partition ids are materialized with a reliable
+checkpoint before they are counted.  Otherwise the counting and the numbering
+would be two evaluations of the range shuffle, and adaptive execution may
+coalesce its partitions differently in each (their row widths differ), so the
+offsets would not line up.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.workspace import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition number in the low 33 bits
 
 
@@ -31,11 +39,11 @@ def with_row_index(df: DataFrame, order: list[str | Column], out: str = "idx", s
     numbering is the same on every evaluation, also when lost tasks are re-run.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(_parts(df, partitions), *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("__pid", F.spark_partition_id())
-                .withColumn("__local", F.monotonically_increasing_id()
-                            .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    ranged = cut_lineage(df.repartitionByRange(_parts(df, partitions), *order_cols)
+                           .sortWithinPartitions(*order_cols)
+                           .withColumn("__pid", F.spark_partition_id())
+                           .withColumn("__local", F.monotonically_increasing_id()
+                                       .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
