@@ -97,13 +97,15 @@ def adarank(rows: DataFrame, group: str, order: str, label: str, features: str,
         fid, weighted, weight_sum = choose_feature(metric, weights, group)
         coef[fid] += feature_weight(weighted, weight_sum)
         per_group = cut_lineage(linear_ndcg(rows, group, order, label, features, coef, k, ideal))
-        mean = per_group.agg(F.avg("ndcg")).first()[0] or 0.0
+        stats = per_group.agg(F.avg("ndcg").alias("mean"),
+                              F.sum(F.exp(-F.col("ndcg"))).alias("z")).first()
+        mean = stats["mean"] or 0.0
         if mean > best + tol:
             best, best_coef, stall = mean, list(coef), 0
         else:
             stall += 1
             if stall >= patience:
                 break
-        total = per_group.agg(F.sum(F.exp(-F.col("ndcg")))).first()[0]
-        weights = cut_lineage(per_group.select(group, (F.exp(-F.col("ndcg")) / F.lit(total)).alias("w")))
+        # Next round's query weights exp(-nDCG), normalized; read once, so left lazy.
+        weights = per_group.select(group, (F.exp(-F.col("ndcg")) / F.lit(stats["z"])).alias("w"))
     return AdaRankModel(best_coef, rounds, best)

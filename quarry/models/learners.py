@@ -10,17 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import dot
+from quarry.workspace import keep
+
+# Training rows per partition: iterative optimizers pay a task per partition per
+# iteration, so small training sets are packed into few partitions.
+ROWS_PER_PARTITION = 200_000
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """``df`` cached in as many partitions as its size needs (at most the parallelism)."""
+    n = df.count()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
+    return keep(df.repartition(parts))
 from quarry.operators.ranking import pairwise_differences
 
 
 def fit_pointwise(train: DataFrame, features: str, label: str, trees: int = 100, depth: int = 3,
                   step: float = 0.1, seed: int = 7):
     """Gradient-boosted regression trees (squared loss) of the label on the features."""
-    data = train.select(array_to_vector(features).alias("__x"), F.col(label).cast("double").alias("__y"))
+    data = packed(train.select(array_to_vector(features).alias("__x"),
+                               F.col(label).cast("double").alias("__y")))
     gbt = GBTRegressor(featuresCol="__x", labelCol="__y", maxIter=trees, maxDepth=depth,
                        stepSize=step, lossType="squared", subsamplingRate=1.0,
                        featureSubsetStrategy="all", seed=seed)
-    return gbt.fit(data)
+    model = gbt.fit(data)
+    data.unpersist()
+    return model
 
 
 def score_pointwise(model, rows: DataFrame, features: str, out: str = "score") -> DataFrame:
@@ -36,11 +52,13 @@ def fit_pairwise(train: DataFrame, group: str, order: str, label: str, features:
     has no intercept and does not standardize, so its margin is w . x.
     """
     pairs = pairwise_differences(train, group, order, label, features, tiebreak)
-    data = pairs.select(array_to_vector("diff").alias("__x"),
-                        ((F.col("sign") + 1) / 2).cast("double").alias("__y"))
+    data = packed(pairs.select(array_to_vector("diff").alias("__x"),
+                               ((F.col("sign") + 1) / 2).cast("double").alias("__y")))
     svc = LinearSVC(featuresCol="__x", labelCol="__y", regParam=reg, fitIntercept=False,
                     standardization=False, maxIter=iterations)
-    return [float(c) for c in svc.fit(data).coefficients.toArray()]
+    coef = [float(c) for c in svc.fit(data).coefficients.toArray()]
+    data.unpersist()
+    return coef
 
 
 def score_linear(rows: DataFrame, features: str, coef: list[float], out: str = "score") -> DataFrame:
@@ -65,7 +83,9 @@ def fit_interaction(rows: DataFrame, query_code: str, doc_code: str, flag: str,
 
     fm = FMRegressor(featuresCol="__x", labelCol="__y", factorSize=factors, maxIter=iterations,
                      stepSize=0.1, regParam=0.0, initStd=0.01, seed=seed, solver="adamW")
-    model = fm.fit(prepare(rows).withColumn("__y", F.col(target).cast("double")))
+    data = packed(prepare(rows).withColumn("__y", F.col(target).cast("double")).select("__x", "__y"))
+    model = fm.fit(data)
+    data.unpersist()
 
     def predict(df: DataFrame) -> DataFrame:
         return model.transform(prepare(df)).drop("__q", "__d", "__x")

@@ -29,7 +29,9 @@ def find_cycles(edges: DataFrame, graph: str, src: str, dst: str) -> DataFrame:
     step = cut_lineage(step.withColumn("m", F.col("v")))
     largest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, math.ceil(math.log2(largest))) if largest > 1 else 1
-    # After this many doublings each node looks 2^rounds >= n steps ahead.
+    # After this many doublings each node looks 2^rounds >= n steps ahead.  Every
+    # round reads the previous one twice, so each is written reliably: the plan
+    # stays one join deep and a lost executor never replays earlier rounds.
     for _ in range(rounds):
         ahead = step.select(F.col("g"), F.col("v").alias("t"), F.col("t").alias("t2"),
                             F.col("m").alias("m2"))

@@ -34,24 +34,23 @@ def parse_letor(lines: DataFrame, text: str = "value", n_features: int = N_FEATU
     """Typed rows (qid, label, docno, features) of the data lines; other lines drop out.
 
     Features is an array of ``n_features`` doubles, position i - 1 holding
-    index i, missing indexes 0.  docno is the word after '#docid =' or NULL.
+    index i (its first occurrence), missing indexes 0.  docno is the word after
+    '#docid =' or NULL.  Each index is read with its own regular expression,
+    which Spark compiles into the generated code, rather than with nested
+    lambda lookups that run interpreted.
     """
     body = F.substring_index(F.col(text), "#", 1)
+    indexes = F.regexp_extract_all(body, F.lit(r"(?:^|\s)([0-9]+):"), F.lit(1))
+    in_range = F.forall(indexes, lambda k: (k.cast("int") >= 1) & (k.cast("int") <= n_features))
+    data = lines.where(~F.col(text).startswith("#") & body.rlike(DATA_LINE) & in_range)
     tokens = F.split(F.trim(F.regexp_replace(body, r"\s+", " ")), " ")
-    pairs = F.transform(F.slice(tokens, 3, 1 << 20), lambda t: F.struct(
-        F.substring_index(t, ":", 1).cast("int").alias("k"),
-        F.substring_index(t, ":", -1).cast("double").alias("v")))
-    data = lines.where(~F.col(text).startswith("#") & body.rlike(DATA_LINE))
-    parsed = data.select(
-        "*",
+    features = F.array(*[
+        F.coalesce(F.regexp_extract(body, rf"(?:^|\s){i}:(\S+)", 1).try_cast("double"), F.lit(0.0))
+        for i in range(1, n_features + 1)])
+    return data.select(
+        *[c for c in lines.columns if c != text],
         tokens.getItem(0).cast("int").alias("label"),
         F.substring(tokens.getItem(1), 5, 1 << 20).cast("long").alias("qid"),
-        pairs.alias("__pairs"),
+        features.alias("features"),
+        _first_match(F.col(text), r"#docid\s*=\s*(\S+)").alias("docno"),
     )
-    parsed = parsed.where(F.forall("__pairs", lambda p: (p["k"] >= 1) & (p["k"] <= n_features)))
-    out = parsed.withColumn("features", F.transform(
-        F.sequence(F.lit(1), F.lit(n_features)), lambda i: F.coalesce(
-            F.try_element_at(F.filter("__pairs", lambda p: p["k"] == i), F.lit(1))["v"],
-            F.lit(0.0))))
-    out = out.withColumn("docno", _first_match(F.col(text), r"#docid\s*=\s*(\S+)"))
-    return out.drop("__pairs", text)

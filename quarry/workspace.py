@@ -38,3 +38,16 @@ def cut_lineage(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep(df):
+    """Cache ``df`` (memory, spilling to disk) and compute it now.
+
+    For intermediate results that are read more than once but whose lineage is
+    short: a lost executor only means recomputing them from reliable inputs.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
