@@ -58,13 +58,24 @@ def monthly_rate_report(tickets: DataFrame, cities: DataFrame) -> DataFrame:
     return rate_report_from_counts(counts, cities)
 
 
+def state_dimension(cities: DataFrame) -> DataFrame:
+    """(state_id, state_name, population) for states with a usable population, in one pass.
+
+    The name is the greatest listed for the code; the population sums the
+    usable values only (NULL when there are none, and such states drop out).
+    """
+    dim = (cities.where(F.col("state_id").isNotNull())
+                 .groupBy("state_id")
+                 .agg(F.max("state_name").alias("state_name"),
+                      F.sum(lenient_int(F.col("population")).cast("long")).alias("population")))
+    return dim.where(F.col("population").isNotNull())
+
+
 def rate_report_from_counts(counts: DataFrame, cities: DataFrame) -> DataFrame:
     """The rate report from ticket counts (registration_state, year_month, n)."""
-    pop = population_totals(cities)
-    names = state_names(cities)
     counts = (counts.where(F.col("registration_state").isNotNull())
                     .withColumnRenamed("registration_state", "state_id"))
-    dim = checked_broadcast(pop.join(names, "state_id", "left"))
+    dim = checked_broadcast(state_dimension(cities))
     report = (counts.join(dim, "state_id", "inner")
                     .withColumn("rate", F.try_divide(F.col("n").cast("double"),
                                                      F.col("population").cast("double"))))
