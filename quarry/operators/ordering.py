@@ -62,3 +62,34 @@ def dense_codes(df: DataFrame, column: str, order: str, out: str, start: int = 1
     first = df.groupBy(column).agg(F.min(order).alias("__first"))
     coded = with_row_index(first, ["__first", column], out=out, start=start).drop("__first")
     return df.join(coded, column, "left")
+
+
+# Largest group (rows) that one task sorts for a windowed rank; bigger groups are
+# ranked through the distributed row index instead.
+HOT_GROUP_ROWS = 5_000_000
+
+
+def rank_in_groups(df: DataFrame, group: str, order: list[str | Column], out: str = "rank",
+                   hot_group_rows: int | None = None) -> DataFrame:
+    """Add ``out``: position from 1 of each row within its group, in ``order``.
+
+    ``order`` should make rows unique within a group.  A windowed
+    ``row_number`` sorts each group in one task, which is right for ordinary
+    groups.  When the largest group exceeds ``hot_group_rows`` (measured with a
+    partially aggregated count), rows are instead numbered in (group, order)
+    by the range-partitioned row index, which splits a hot group across many
+    tasks, and the rank is the row number minus the group's first row number.
+    """
+    from quarry.operators.joins import checked_broadcast
+
+    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= limit:
+        w = Window.partitionBy(group).orderBy(*order_cols)
+        return df.withColumn(out, F.row_number().over(w))
+    idx = with_row_index(df, [F.col(group)] + order_cols, out="__gpos")
+    first = idx.groupBy(group).agg(F.min("__gpos").alias("__first"))
+    ranked = idx.join(checked_broadcast(first), group)
+    return ranked.withColumn(out, (F.col("__gpos") - F.col("__first") + 1).cast("int")).drop(
+        "__gpos", "__first")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import subtract
-from quarry.operators.ordering import with_row_index
+from quarry.operators.ordering import rank_in_groups, with_row_index
 
 
 def clean_score(col: str | Column) -> Column:
@@ -25,17 +25,28 @@ def _order(score: str, tiebreak: str) -> list[Column]:
     return [F.desc_nulls_last(clean_score(score)), F.asc(tiebreak)]
 
 
-def rank_within(df: DataFrame, group: str, score: str, tiebreak: str, out: str = "rank") -> DataFrame:
-    """Position from 1 by descending score within each group (NULL/NaN last, ties by ``tiebreak``)."""
-    w = Window.partitionBy(group).orderBy(*_order(score, tiebreak))
-    return df.withColumn(out, F.row_number().over(w))
+def rank_within(df: DataFrame, group: str, score: str, tiebreak: str, out: str = "rank",
+                hot_group_rows: int | None = None) -> DataFrame:
+    """Position from 1 by descending score within each group (NULL/NaN last, ties by ``tiebreak``).
+
+    Groups too large for one task are ranked through the distributed row index
+    (see ``rank_in_groups``).
+    """
+    return rank_in_groups(df, group, _order(score, tiebreak), out, hot_group_rows)
 
 
 def top_k(df: DataFrame, group: str, score: str, tiebreak: str, k: int | None,
           out: str = "rank") -> DataFrame:
-    """The k best rows of each group with their rank; every row when k is None."""
-    ranked = rank_within(df, group, score, tiebreak, out)
-    return ranked if k is None else ranked.where(F.col(out) <= k)
+    """The k best rows of each group with their rank; every row when k is None.
+
+    With a k the filter on the windowed row_number lets Spark keep only k rows
+    per group on each map task before the shuffle, so a hot group costs no
+    more than any other.
+    """
+    if k is None:
+        return rank_within(df, group, score, tiebreak, out)
+    w = Window.partitionBy(group).orderBy(*_order(score, tiebreak))
+    return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
 
 
 def exp_gain(label: str | Column) -> Column:
@@ -180,7 +191,7 @@ def balanced_sample(df: DataFrame, group: str, order: str, label: str,
 
 
 def pairwise_differences(df: DataFrame, group: str, order: str, label: str, features: str,
-                         tiebreak: str | None = None) -> DataFrame:
+                         tiebreak: str | None = None, hot_group_rows: int | None = None) -> DataFrame:
     """Feature differences of row pairs with different labels in each group.
 
     Within a group rows take 0-based positions i by ``order`` (then
@@ -191,9 +202,10 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
     are built: labelled rows are equi-joined to unlabelled rows of the group.
     """
     sort = [F.asc(order)] + ([F.asc(tiebreak)] if tiebreak else [])
-    w = Window.partitionBy(group).orderBy(*sort)
-    pos = (df.withColumn("__i", F.row_number().over(w) - 1)
-             .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(group))))
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
+    pos = (rank_in_groups(df, group, sort, "__i", hot_group_rows)
+           .withColumn("__i", F.col("__i") - 1)
+           .join(sizes, group))
     pos_rows = pos.select(group, order, label, features, "__i", "__n")
     pos_a = pos_rows.where(F.col(label) == 1).alias("a")
     neg_b = pos_rows.where(F.col(label) != 1).alias("b")

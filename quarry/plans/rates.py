@@ -203,7 +203,9 @@ def tickets_ingest(spark: SparkSession, data_dir: str, target: str | None = None
     """
     target = target or fresh_dir(spark, "tickets_ingest")
     valid, rejected = split_valid_tickets(_tickets(spark, data_dir))
-    (valid.repartition("issue_month").write.mode("overwrite")
+    # Range partitioning on (month, summons) gives each task a contiguous slice:
+    # few month folders per task, and a month with many tickets spans several tasks.
+    (valid.repartitionByRange("issue_month", "summons_number").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy("issue_month").parquet(f"{target}/tickets"))
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine")

@@ -239,3 +239,23 @@ def test_big_squared_distances_are_exact(spark):
     out = sort_by_distance(pts, "group_id").orderBy("pos").collect()
     assert [r["name"] for r in out] == ["near", "far"]
     assert out[1]["distance"] == pytest.approx(math.sqrt(2) * big)
+
+
+@pytest.mark.parametrize("hot", [None, 0])
+def test_hot_groups_rank_the_same_way(spark, data_root, hot):
+    """Forcing the spread-out path (hot=0) gives the same ranks as the windowed one."""
+    from quarry.operators.ranking import rank_within
+    from quarry.sources.tables import read_table
+    clicks = read_table(spark, f"{data_root}/odd", "clicklog").select("listing_id", "row_id", "n3")
+    a = rank_within(clicks, "listing_id", "n3", "row_id", hot_group_rows=hot)
+    b = rank_within(clicks, "listing_id", "n3", "row_id")
+    key = lambda rows: sorted((r["row_id"], r["rank"]) for r in rows)
+    assert key(a.collect()) == key(b.collect())
+    pts = read_table(spark, f"{data_root}/odd", "points")
+    assert sorted(map(tuple, sort_by_distance(pts, "group_id", hot).collect())) == sorted(
+        map(tuple, sort_by_distance(pts, "group_id").collect()))
+    df = clicks.withColumn("clicked", (F.col("row_id") % 3 == 0).cast("int")).withColumn(
+        "f", F.array(F.coalesce(F.col("n3"), F.lit(0.0))))
+    p1 = pairwise_differences(df, "listing_id", "row_id", "clicked", "f", hot_group_rows=hot)
+    p2 = pairwise_differences(df, "listing_id", "row_id", "clicked", "f")
+    assert sorted(map(tuple, p1.collect())) == sorted(map(tuple, p2.collect()))
