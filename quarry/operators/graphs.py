@@ -51,3 +51,82 @@ def cycle_cover(cycles: DataFrame, graph: str) -> DataFrame:
     return per_cycle.groupBy(graph).agg(
         F.count(F.lit(1)).alias("cycles"),
         F.sum(F.floor((F.col("cycle_length") + 1) / 2)).cast("long").alias("cover"))
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("g", "a", "b")),
+                    F.sum(F.col("a").cast("decimal(38,0)")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(g, node, component): the smallest node reachable from each node of each graph.
+
+    ``edges`` has columns g, a, b (undirected; nodes are compared within a
+    graph).  Uses the alternating large-star / small-star algorithm (Kiveris et
+    al., SoCC 2014): every round is a few equi-joins and grouped minimums, and
+    the number of rounds grows with log^2 of the component size, not its
+    diameter.  Each round is checkpointed to keep plans short.
+    """
+    e = edges.select("g", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) \
+             .where(F.col("a") != F.col("b")).distinct()
+    e = cut_lineage(e)
+    digest = _edge_digest(e)
+    for _ in range(max_rounds):
+        # Large star: every neighbour larger than u is linked to u's smallest neighbour-or-self.
+        both = e.select("g", F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+            e.select("g", F.col("b").alias("u"), F.col("a").alias("v")))
+        low = both.groupBy("g", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = (both.where(F.col("v") > F.col("u")).join(low, ["g", "u"])
+                     .select("g", F.col("v").alias("a"), F.col("m").alias("b")))
+        large = cut_lineage(large.select("g", F.least("a", "b").alias("a"),
+                                         F.greatest("a", "b").alias("b")).distinct())
+        # Small star: u and its smaller neighbours are linked to their minimum.
+        m = large.groupBy("g", F.col("b").alias("u")).agg(F.min("a").alias("m"))
+        small = (large.select("g", F.col("b").alias("u"), F.col("a").alias("x"))
+                      .join(m, ["g", "u"]).select("g", "x", "m"))
+        small = small.unionByName(m.select("g", F.col("u").alias("x"), "m"))
+        small = small.where(F.col("x") != F.col("m")).select(
+            "g", F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).distinct()
+        small = cut_lineage(small)
+        new_digest = _edge_digest(small)
+        e = small
+        if new_digest == digest:
+            break
+        digest = new_digest
+    else:
+        raise RuntimeError("connected components did not converge")
+    both = e.select("g", F.col("a").alias("node"), F.col("a").alias("nb")).unionByName(
+        e.select("g", F.col("b").alias("node"), F.col("a").alias("nb")))
+    return both.groupBy("g", "node").agg(F.min("nb").alias("component"))
+
+
+def grid_reachable(cells: DataFrame, grid: str, row: str, col: str, blocked: str,
+                   n_cols: str, source: tuple, target: DataFrame) -> DataFrame:
+    """Whether open cells connect ``source`` (r, c) to each grid's target cell by 4-way steps.
+
+    ``cells`` holds one row per cell (grid, row, col, blocked, n_cols);
+    ``target`` holds (grid, row, col) per grid.  Neighbours are found with
+    equi-joins on shifted coordinates, then connected components decide.  A
+    grid whose source or target is blocked gives false.
+    """
+    openc = (cells.where(~F.col(blocked))
+                  .select(F.col(grid).alias("g"), F.col(row).alias("r"), F.col(col).alias("c"),
+                          (F.col(row).cast("long") * F.col(n_cols) + F.col(col)).alias("id")))
+    right = openc.select("g", "r", (F.col("c") - 1).alias("c"), F.col("id").alias("nb"))
+    down = openc.select("g", (F.col("r") - 1).alias("r"), "c", F.col("id").alias("nb"))
+    edges = (openc.join(right, ["g", "r", "c"]).select("g", F.col("id").alias("a"), F.col("nb").alias("b"))
+             .unionByName(openc.join(down, ["g", "r", "c"]).select("g", F.col("id").alias("a"),
+                                                                     F.col("nb").alias("b"))))
+    comp = connected_components(edges)
+    ends = (target.select(F.col(grid).alias("g"), F.col(row).alias("tr"), F.col(col).alias("tc"))
+                  .join(openc.where((F.col("r") == source[0]) & (F.col("c") == source[1]))
+                        .select("g", F.col("id").alias("s")), "g", "left")
+                  .join(openc.select("g", F.col("r").alias("tr"), F.col("c").alias("tc"),
+                                     F.col("id").alias("t")), ["g", "tr", "tc"], "left"))
+    cs = comp.select("g", F.col("node").alias("s"), F.col("component").alias("cs"))
+    ct = comp.select("g", F.col("node").alias("t"), F.col("component").alias("ct"))
+    joined = ends.join(cs, ["g", "s"], "left").join(ct, ["g", "t"], "left")
+    same = (F.col("s").isNotNull() & F.col("t").isNotNull()
+            & ((F.col("s") == F.col("t")) | (F.col("cs").isNotNull() & (F.col("cs") == F.col("ct")))))
+    return joined.select(F.col("g").alias(grid), same.alias("reachable"))

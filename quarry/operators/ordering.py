@@ -59,9 +59,11 @@ def dense_codes(df: DataFrame, column: str, order: str, out: str, start: int = 1
     comes from a partially aggregated group-by, the codes from a row index over
     those distinct values, and they are joined back on ``column``.
     """
+    from quarry.operators.joins import checked_broadcast
+
     first = df.groupBy(column).agg(F.min(order).alias("__first"))
     coded = with_row_index(first, ["__first", column], out=out, start=start).drop("__first")
-    return df.join(coded, column, "left")
+    return df.join(checked_broadcast(coded), column, "left")
 
 
 # Largest group (rows) that one task sorts for a windowed rank; bigger groups are

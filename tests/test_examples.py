@@ -259,3 +259,24 @@ def test_hot_groups_rank_the_same_way(spark, data_root, hot):
     p1 = pairwise_differences(df, "listing_id", "row_id", "clicked", "f", hot_group_rows=hot)
     p2 = pairwise_differences(df, "listing_id", "row_id", "clicked", "f")
     assert sorted(map(tuple, p1.collect())) == sorted(map(tuple, p2.collect()))
+
+
+def test_components_on_a_long_path(spark):
+    from quarry.operators.graphs import connected_components
+    n = 4000
+    # Node ids shuffled along the path so the smallest id sits in the middle.
+    order = [(i * 1237) % n for i in range(n)]
+    edges = spark.createDataFrame([(1, order[i], order[i + 1]) for i in range(n - 1)]
+                                  + [(2, 10, 11), (2, 12, 13)], "g long, a long, b long")
+    comp = {(r["g"], r["node"]): r["component"] for r in connected_components(edges).collect()}
+    assert all(comp[(1, v)] == 0 for v in range(n))
+    assert comp[(2, 11)] == 10 and comp[(2, 13)] == 12
+
+
+def test_maze_escape_by_components_matches_flood_fill(spark, data_root):
+    from quarry.plans.puzzles import maze_escape, maze_escape_by_components
+    from quarry.sources.tables import read_table
+    folder = f"{data_root}/sf0.001"
+    a = dict(map(tuple, maze_escape_by_components(read_table(spark, folder, "mazes")).collect()))
+    b = dict(map(tuple, maze_escape(spark, folder).collect()))
+    assert a == b
