@@ -40,3 +40,17 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFr
     ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     picked = df.groupBy(key).agg(F.max_by(F.struct(*cols), ordering).alias("__row"))
     return picked.select("__row.*")
+
+
+def keep_known_keys(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` exists in ``dim`` (a semi-join; NULL keys drop out)."""
+    right = dim.select(F.col(dim_key or key).alias("__k")).distinct()
+    return df.join(right, F.col(key) == F.col("__k"), "left_semi")
+
+
+def per_capita(counts: DataFrame, populations: DataFrame, key: str, count: str = "n",
+               population: str = "population", out: str = "rate") -> DataFrame:
+    """Counts divided by the entity's population (inner join); NULL when the population is 0."""
+    joined = counts.join(checked_broadcast(populations), key)
+    return joined.withColumn(out, F.try_divide(F.col(count).cast("double"),
+                                               F.col(population).cast("double")))

@@ -228,3 +228,23 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
         F.when(flip, F.transform(diff, lambda x: -x)).otherwise(diff).alias("diff"),
         F.when(flip, -raw_sign).otherwise(raw_sign).cast("int").alias("sign"),
     )
+
+
+def scorer(metric, **options):
+    """Bind options to a per-query metric, giving ``f(df, group, score, tiebreak, label)``.
+
+    ``metric`` is 'dcg' or 'ndcg'; options are ``k`` (cutoff, None for all
+    rows) and ``gain`` ('burges' for 2^label - 1, 'trec' for the label).  The
+    result maps scored rows to (group, value), so a trainer can take any metric.
+    """
+    k = options.get("k")
+    gain_of = {"burges": exp_gain, "trec": linear_gain}[options.get("gain", "burges")]
+
+    def apply(df: DataFrame, group: str, score: str, tiebreak: str, label: str) -> DataFrame:
+        if metric == "dcg":
+            return dcg(df, group, score, tiebreak, {"value": gain_of(label)}, k)
+        if metric == "ndcg":
+            out = ndcg(df, group, score, tiebreak, gain_of(label), k)
+            return out.select(group, F.col("ndcg").alias("value"))
+        raise ValueError("metric must be 'dcg' or 'ndcg'")
+    return apply

@@ -280,3 +280,22 @@ def test_maze_escape_by_components_matches_flood_fill(spark, data_root):
     a = dict(map(tuple, maze_escape_by_components(read_table(spark, folder, "mazes")).collect()))
     b = dict(map(tuple, maze_escape(spark, folder).collect()))
     assert a == b
+
+
+def test_scorer_binds_options(spark):
+    from quarry.operators.ranking import scorer
+    df = _scored(spark)
+    trec = {r["qid"]: round(r["value"], 6) for r in
+            scorer("ndcg", gain="trec")(df, "qid", "score", "doc_id", "label").collect()}
+    assert trec == {1: 0.586883, 2: 0.0, 3: 0.630930}
+    top1 = {r["qid"]: r["value"] for r in scorer("dcg", k=1)(df, "qid", "score", "doc_id", "label").collect()}
+    assert top1[1] == 0.0 and top1[3] == 0.0
+
+
+def test_semi_join_and_per_capita(spark):
+    from quarry.operators.joins import keep_known_keys, per_capita
+    counts = spark.createDataFrame([("NY", 4), ("XX", 1), (None, 2), ("ZZ", 3)], "k string, n long")
+    pops = spark.createDataFrame([("NY", 400), ("ZZ", 0)], "k string, population long")
+    assert sorted(r["k"] for r in keep_known_keys(counts, pops, "k").collect()) == ["NY", "ZZ"]
+    rates = {r["k"]: r["rate"] for r in per_capita(counts, pops, "k").collect()}
+    assert rates == {"NY": 0.01, "ZZ": None}
