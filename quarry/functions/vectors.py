@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,11 +22,28 @@ def l2_norm(vec: Column) -> Column:
 
 
 def l2_normalize(vec: Column) -> Column:
-    """Scale a vector to unit Euclidean length; an all-zero vector stays zero."""
+    """Scale a vector to unit Euclidean length; an all-zero vector stays zero.
+
+    For a vector built by an expression prefer ``with_unit_length``: inside the
+    element lambda this form re-evaluates ``vec`` and its norm per element.
+    """
     norm = l2_norm(vec)
     return F.transform(vec, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))
 
 
+def with_unit_length(df: DataFrame, column: str) -> DataFrame:
+    """Replace the vector ``column`` by its unit-length version (all-zero rows stay zero).
+
+    The norm is computed once per row as its own column, and the element lambda
+    only reads column values.
+    """
+    norm = F.col("__norm")
+    return (df.withColumn("__norm", l2_norm(F.col(column)))
+              .withColumn(column, F.transform(column, lambda x: F.when(norm > 0, x / norm)
+                                              .otherwise(F.lit(0.0))))
+              .drop("__norm"))
+
+
 def dot(vec: Column, coefficients: list[float]) -> Column:
     """Dot product of a vector column with a fixed coefficient list."""
     coef = F.array(*[F.lit(float(c)) for c in coefficients])

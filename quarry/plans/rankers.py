@@ -35,8 +35,14 @@ def scaled_rows(clicks: DataFrame) -> DataFrame:
 
 
 def training_sample(rows: DataFrame) -> DataFrame:
-    """The click-balanced sample of scaled rows, materialized once for every fit."""
-    return cut_lineage(balanced_sample(rows, Q, ROW, "clicked"))
+    """The click-balanced sample of scaled rows, materialized once for every fit.
+
+    The sample is drawn on the narrow (row_id, listing_id, clicked) columns and
+    the feature vectors are joined back on the unique row_id afterwards.
+    """
+    picked = balanced_sample(rows.select(ROW, Q, "clicked"), Q, ROW, "clicked")
+    wide = rows.drop(Q, "clicked")
+    return cut_lineage(picked.join(wide, ROW).select(*rows.columns, "role"))
 
 
 def split_ndcg(scored: DataFrame, k: int = 5) -> DataFrame:

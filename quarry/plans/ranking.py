@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import assemble, dot, l2_normalize
+from quarry.functions.vectors import assemble, dot, with_unit_length
 from quarry.operators.ordering import dense_codes
 from quarry.operators.ranking import (balanced_sample, exp_gain, mean_ndcg, ndcg,
                                       pairwise_accuracy as _pairwise_accuracy,
@@ -34,8 +34,8 @@ def listing_ndcg(clicks: DataFrame, score: str, k: int = 5) -> DataFrame:
 
 def with_features(clicks: DataFrame, scaled: bool = False) -> DataFrame:
     """Adds ``features``: n0..n44 as one array, NULL/NaN as 0, optionally unit length."""
-    vec = assemble(FEATURES)
-    return clicks.withColumn("features", l2_normalize(vec) if scaled else vec)
+    out = clicks.withColumn("features", assemble(FEATURES))
+    return with_unit_length(out, "features") if scaled else out
 
 
 # -------------------------------------------------------------------- jobs
