@@ -3,46 +3,63 @@
 In a functional graph every node has exactly one outgoing edge, so following
 edges from any node ends in a cycle.  Cycles are found by pointer doubling:
 after round r each node knows the node 2^r steps ahead and the smallest node
-on the way, so ceil(log2 n) self-joins settle graphs with chains of any
+on the way, so about log2 n self-joins settle graphs with chains of any
 length n, instead of one join per step.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.workspace import cut_lineage
 
 
-def find_cycles(edges: DataFrame, graph: str, src: str, dst: str) -> DataFrame:
+def _double(step: DataFrame) -> DataFrame:
+    """One doubling round: every node looks twice as far ahead, keeping the smallest node seen."""
+    ahead = step.select(F.col("g"), F.col("v").alias("t"), F.col("t").alias("t2"),
+                        F.col("m").alias("m2"))
+    return step.join(ahead, ["g", "t"]).select(
+        "g", "v", F.col("t2").alias("t"), F.least("m", "m2").alias("m"))
+
+
+def find_cycles(edges: DataFrame, graph: str, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
     """(graph, node, cycle_id, cycle_length) for every node that lies on a cycle.
 
     cycle_id is the smallest node on the cycle; a self-loop is a cycle of
     length 1.  Nodes that only lead into a cycle give no row.  Repeated edges
     of a node are copies and count once.
+
+    Round r keeps only the image of f^(2^r) (the nodes some node reaches in
+    exactly 2^r steps), each with the node 2^r steps ahead and the smallest
+    node on the way.  The image shrinks every round; once it stops shrinking
+    it is exactly the set of cycle nodes.  A few more rounds on that set make
+    every window cover its whole cycle, so the smallest node seen is the
+    cycle's smallest node.  Each round is checkpointed to the shared folder.
     """
     step = edges.select(F.col(graph).alias("g"), F.col(src).alias("v"),
                         F.col(dst).alias("t")).dropDuplicates(["g", "v"])
     step = cut_lineage(step.withColumn("m", F.col("v")))
-    largest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, math.ceil(math.log2(largest))) if largest > 1 else 1
-    # After this many doublings each node looks 2^rounds >= n steps ahead.  Every
-    # round reads the previous one twice, so each is written reliably: the plan
-    # stays one join deep and a lost executor never replays earlier rounds.
-    for _ in range(rounds):
-        ahead = step.select(F.col("g"), F.col("v").alias("t"), F.col("t").alias("t2"),
-                            F.col("m").alias("m2"))
-        step = cut_lineage(step.join(ahead, ["g", "t"]).select(
-            "g", "v", F.col("t2").alias("t"), F.least("m", "m2").alias("m")))
-    on_cycle = step.select("g", F.col("t").alias("v")).distinct()
-    members = on_cycle.join(step, ["g", "v"]).select("g", "v", F.col("m").alias("cycle_id"))
-    sizes = members.groupBy("g", "cycle_id").agg(F.count(F.lit(1)).alias("cycle_length"))
-    return (members.join(sizes, ["g", "cycle_id"])
-                   .select(F.col("g").alias(graph), F.col("v").alias("node"), "cycle_id",
-                           "cycle_length"))
+    size, rounds = step.count(), 0
+    while True:
+        image = step.select("g", F.col("t").alias("v")).distinct()
+        nxt = cut_lineage(_double(step).join(image, ["g", "v"], "left_semi"))
+        rounds += 1
+        new_size = nxt.count()
+        step, settled = nxt, new_size == size
+        size = new_size
+        if settled:
+            break
+        if rounds >= max_rounds:
+            raise RuntimeError("cycle search did not settle")
+    # step now holds exactly the cycle nodes with windows of 2^rounds steps.
+    longest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
+    while (1 << rounds) < longest:
+        step = cut_lineage(_double(step))
+        rounds += 1
+    sizes = step.groupBy("g", F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).alias("cycle_length"))
+    return (step.withColumnRenamed("m", "cycle_id").join(sizes, ["g", "cycle_id"])
+                .select(F.col("g").alias(graph), F.col("v").alias("node"), "cycle_id", "cycle_length"))
 
 
 def cycle_cover(cycles: DataFrame, graph: str) -> DataFrame:
