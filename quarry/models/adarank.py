@@ -64,6 +64,18 @@ def choose_feature(metric: DataFrame, weights: DataFrame, group: str) -> tuple[i
     return int(best["fid"]), float(best["s"]), float(best["sw"])
 
 
+def _round_totals(metric: DataFrame, per_group: DataFrame, group: str):
+    """One pass giving this round's mean nDCG and every feature's weighted metric
+    under the next weights exp(-nDCG) / Z, as (mean, {fid: sum}, Z)."""
+    cur = F.col("__cur")
+    rows = (metric.join(per_group.select(group, F.col("ndcg").alias("__cur")), group)
+                  .groupBy("fid").agg(F.sum(F.exp(-cur) * F.col("ndcg")).alias("s"),
+                                      F.sum(F.exp(-cur)).alias("z"), F.avg(cur).alias("mean"))
+                  .collect())
+    z = float(rows[0]["z"])
+    return float(rows[0]["mean"]), {int(r["fid"]): float(r["s"]) / z for r in rows}
+
+
 def feature_weight(weighted: float, weight_sum: float) -> float:
     """0.5 * ln(sum w(1 + E) / sum w(1 - E)), the denominator floored at 1e-12."""
     return 0.5 * math.log((weight_sum + weighted) / max(weight_sum - weighted, 1e-12))
@@ -88,24 +100,21 @@ def adarank(rows: DataFrame, group: str, order: str, label: str, features: str,
     rows = cut_lineage(rows.select(group, order, label, features))
     metric = cut_lineage(single_feature_ndcg(rows, group, order, label, features, k))
     ideal = cut_lineage(ideal_dcg(rows, group, exp_gain(label), k, "idcg"))
-    n_groups = ideal.count()
-    weights = ideal.select(group, F.lit(1.0 / max(n_groups, 1)).alias("w"))
+    # Round one weighs every query equally.
+    first = metric.groupBy("fid").agg(F.avg("ndcg").alias("s")).collect()
+    weighted = {int(r["fid"]): float(r["s"]) for r in first}
     coef = [0.0] * n_features
     best, best_coef, stall, rounds = -math.inf, list(coef), 0, 0
     while rounds < max_rounds:
         rounds += 1
-        fid, weighted, weight_sum = choose_feature(metric, weights, group)
-        coef[fid] += feature_weight(weighted, weight_sum)
+        fid = min(weighted, key=lambda f: (-weighted[f], f))
+        coef[fid] += feature_weight(weighted[fid], 1.0)
         per_group = cut_lineage(linear_ndcg(rows, group, order, label, features, coef, k, ideal))
-        stats = per_group.agg(F.avg("ndcg").alias("mean"),
-                              F.sum(F.exp(-F.col("ndcg"))).alias("z")).first()
-        mean = stats["mean"] or 0.0
+        mean, weighted = _round_totals(metric, per_group, group)
         if mean > best + tol:
             best, best_coef, stall = mean, list(coef), 0
         else:
             stall += 1
             if stall >= patience:
                 break
-        # Next round's query weights exp(-nDCG), normalized; read once, so left lazy.
-        weights = per_group.select(group, (F.exp(-F.col("ndcg")) / F.lit(stats["z"])).alias("w"))
     return AdaRankModel(best_coef, rounds, best)

@@ -145,7 +145,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], levels=(0.1, 0.5, 0.9),
-                     accuracy: int = 10_000) -> DataFrame:
+                     accuracy: int = 1_000) -> DataFrame:
     """(feature, n_values, p10, p50, p90) from mergeable quantile sketches.
 
     One pass with one sketch per column; relative rank error is about
