@@ -299,3 +299,19 @@ def test_semi_join_and_per_capita(spark):
     assert sorted(r["k"] for r in keep_known_keys(counts, pops, "k").collect()) == ["NY", "ZZ"]
     rates = {r["k"]: r["rate"] for r in per_capita(counts, pops, "k").collect()}
     assert rates == {"NY": 0.01, "ZZ": None}
+
+
+def test_gallery_scan_and_catalog(spark, tmp_path):
+    from quarry.sources.gallery import catalog_files, scan_gallery
+    folder = tmp_path / "catalog"
+    folder.mkdir()
+    # Made-up image files: the bytes are not real pictures.
+    for name, data in [("0_testImage1.png", b"a"), ("1_testImage2.jpg", b"bb"), ("helper.py", b"x"),
+                       ("_hidden.png", b"c"), ("2_x_y.PNG", b"dd")]:
+        (folder / name).write_bytes(data)
+    listing = scan_gallery(spark, str(folder))
+    cat = catalog_files(listing, "file:" + str(folder) + "/")
+    got = sorted((r["id"], r["name"]) for r in cat.collect())
+    assert got == [(0, "testImage1.png"), (1, "testImage2.jpg"), (2, "x_y.PNG")]
+    from quarry.plans.images import max_image_id
+    assert tuple(max_image_id(cat).first()) == (2, 3)
