@@ -213,17 +213,36 @@ def tickets_ingest(spark: SparkSession, data_dir: str, target: str | None = None
     return spark.read.parquet(f"{target}/tickets").select(*cols)
 
 
-def tickets_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Current version of every summons after merging all ticket loads.
-
-    Each merge writes a new snapshot of the current-tickets table; merging the
-    same loads into it again gives the same rows.
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Snapshot numbers stored under ``table_dir`` (folders named v=N)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
+def upsert_current(spark: SparkSession, table_dir: str, loads: DataFrame) -> DataFrame:
+    """Merge ``loads`` into the current-tickets table at ``table_dir``; return the new version.
+
+    Each merge reads the newest snapshot (folder v=N), keeps the latest version
+    of every summons and writes snapshot v=N+1, so readers of v=N are never
+    disturbed.  Merging the same loads again yields the same rows.
     """
+    versions = _versions(spark, table_dir)
+    current = (spark.read.schema(TICKETS).parquet(f"{table_dir}/v={versions[-1]}")
+               if versions else None)
+    nxt = (versions[-1] + 1) if versions else 1
+    merge_current(current, loads).write.mode("errorifexists").parquet(f"{table_dir}/v={nxt}")
+    return spark.read.schema(TICKETS).parquet(f"{table_dir}/v={nxt}")
+
+
+def tickets_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Current version of every summons after merging the ticket loads into the table."""
     target = target or fresh_dir(spark, "tickets_current")
-    merged = merge_current(None, _tickets(spark, data_dir))
-    merged.write.mode("errorifexists").parquet(f"{target}/snapshot-1")
-    first = spark.read.parquet(f"{target}/snapshot-1")
-    return first.select(*[f.name for f in TICKETS.fields])
+    return upsert_current(spark, target, _tickets(spark, data_dir))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

@@ -315,3 +315,34 @@ def test_gallery_scan_and_catalog(spark, tmp_path):
     assert got == [(0, "testImage1.png"), (1, "testImage2.jpg"), (2, "x_y.PNG")]
     from quarry.plans.images import max_image_id
     assert tuple(max_image_id(cat).first()) == (2, 3)
+
+
+def test_current_tickets_upsert(spark, tmp_path):
+    from quarry.plans.rates import upsert_current
+    from quarry.sources.tables import TICKETS
+    import datetime as dt
+
+    def load(rows):
+        full = [(s, "P1", "NY", "PAS", "2013-08-01", code, None, None, None, None, None, 2010, ts)
+                for s, code, ts in rows]
+        return spark.createDataFrame(full, TICKETS)
+    d = lambda day: dt.datetime(2013, 9, day)
+    table = str(tmp_path / "current")
+    first = upsert_current(spark, table, load([(1, 10, d(1)), (1, 10, d(1)), (2, 20, d(1)), (2, None, d(1))]))
+    assert sorted((r[0], r[5]) for r in first.collect()) == [(1, 10), (2, 20)]
+    second = upsert_current(spark, table, load([(1, 11, d(5)), (3, 30, d(5))]))
+    assert sorted((r[0], r[5]) for r in second.collect()) == [(1, 11), (2, 20), (3, 30)]
+    again = upsert_current(spark, table, load([(1, 11, d(5)), (3, 30, d(5))]))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_ticket_ingest_rerun_writes_each_row_once(spark, data_root, tmp_path):
+    from quarry.plans.rates import tickets_ingest
+    target = str(tmp_path / "ingest")
+    once = tickets_ingest(spark, f"{data_root}/sf0.001", target).count()
+    twice = tickets_ingest(spark, f"{data_root}/sf0.001", target).count()
+    assert once == twice
+    quarantine = spark.read.parquet(f"{target}/quarantine")
+    assert quarantine.where("reason IS NULL").count() == 0
+    total = spark.read.parquet(f"{data_root}/sf0.001/tickets.parquet").count()
+    assert quarantine.count() > 0 and once + quarantine.count() <= total
