@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import FMRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +91,3 @@ def fit_interaction(rows: DataFrame, query_code: str, doc_code: str, flag: str,
         return model.transform(prepare(df)).drop("__q", "__d", "__x")
     return predict
 
-
-__all__ = ["fit_pointwise", "score_pointwise", "fit_pairwise", "score_linear", "fit_interaction",
-           "vector_to_array"]
