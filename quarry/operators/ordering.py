@@ -95,3 +95,30 @@ def rank_in_groups(df: DataFrame, group: str, order: list[str | Column], out: st
     ranked = idx.join(checked_broadcast(first), group)
     return ranked.withColumn(out, (F.col("__gpos") - F.col("__first") + 1).cast("int")).drop(
         "__gpos", "__first")
+
+
+def grouped_prefix_sum(df: DataFrame, group: str, order: list[str | Column], value: str,
+                       out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same group before this one.
+
+    Rows are range-partitioned on (group, order), so a group larger than a task
+    spans several partitions.  Running sums are taken inside each partition
+    (windows bounded by the partition's size), and each (partition, group)
+    adds the totals of the same group in earlier partitions, computed over a
+    table with one row per partition and group.  ``order`` must be unique
+    within a group.
+    """
+    from quarry.operators.joins import checked_broadcast
+
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = cut_lineage(df.repartitionByRange(_parts(df, partitions), F.col(group), *order_cols)
+                           .withColumn("__pid", F.spark_partition_id()))
+    inside = Window.partitionBy("__pid", group).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__run", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    totals = ranged.groupBy("__pid", group).agg(F.sum(value).alias("__tot"))
+    earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("__pid", group, F.coalesce(F.sum("__tot").over(earlier), F.lit(0))
+                          .alias("__carry"))
+    joined = local.join(checked_broadcast(carry), ["__pid", group])
+    return joined.withColumn(out, F.col("__carry") + F.col("__run")).drop("__pid", "__run", "__carry")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import subtract
-from quarry.operators.ordering import rank_in_groups, with_row_index
+from quarry.operators.ordering import (HOT_GROUP_ROWS, grouped_prefix_sum, rank_in_groups,
+                                      with_row_index)
 
 
 def clean_score(col: str | Column) -> Column:
@@ -100,7 +101,8 @@ def mean_ndcg(per_group: DataFrame, group: str, column: str = "ndcg") -> DataFra
     return per_group.agg(F.count(F.lit(1)).alias("listings"), F.avg(column).alias("mean_ndcg"))
 
 
-def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
+def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str,
+                      hot_group_rows: int | None = None) -> DataFrame:
     """Share of (clicked, unclicked) pairs in a group where the clicked row scores higher.
 
     NULL and NaN scores are lowest and equal to each other; equal scores count
@@ -114,9 +116,15 @@ def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str) -> Data
                 .groupBy(group, "__has", "__s")
                 .agg(F.count_if(F.col("__l") == 1).alias("__pos"),
                      F.count_if(F.col("__l") != 1).alias("__neg")))
-    below = Window.partitionBy(group).orderBy("__has", "__s").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
+    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
+    largest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= limit:
+        below = Window.partitionBy(group).orderBy("__has", "__s").rowsBetween(
+            Window.unboundedPreceding, -1)
+        counts = counts.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
+    else:
+        # A listing with very many distinct scores: running totals spread over tasks.
+        counts = grouped_prefix_sum(counts, group, ["__has", "__s"], "__neg", "__neg_below")
     per_group = counts.groupBy(group).agg(
         (F.sum("__pos") * F.sum("__neg")).alias("__pairs"),
         F.sum(F.col("__pos") * F.col("__neg_below")).alias("__correct"))

@@ -346,3 +346,17 @@ def test_ticket_ingest_rerun_writes_each_row_once(spark, data_root, tmp_path):
     assert quarantine.where("reason IS NULL").count() == 0
     total = spark.read.parquet(f"{data_root}/sf0.001/tickets.parquet").count()
     assert quarantine.count() > 0 and once + quarantine.count() <= total
+
+
+def test_pairwise_accuracy_hot_path_and_prefix_sums(spark, data_root):
+    from quarry.operators.ordering import grouped_prefix_sum
+    from quarry.sources.tables import read_table
+    clicks = read_table(spark, f"{data_root}/odd", "clicklog")
+    a = pairwise_accuracy(clicks, "listing_id", "n3", "clicked", hot_group_rows=0).first()
+    b = pairwise_accuracy(clicks, "listing_id", "n3", "clicked").first()
+    assert tuple(a) == tuple(b)
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"),
+                                     (F.col("id") % 7).alias("v"))
+    got = grouped_prefix_sum(df, "g", ["o"], "v", "p", partitions=9).collect()
+    for r in got:
+        assert r["p"] == sum(x % 7 for x in range(r["g"], r["o"], 3))
