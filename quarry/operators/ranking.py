@@ -215,9 +215,18 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
            .withColumn("__i", F.col("__i") - 1)
            .join(sizes, group))
     pos_rows = pos.select(group, order, label, features, "__i", "__n")
-    pos_a = pos_rows.where(F.col(label) == 1).alias("a")
-    neg_b = pos_rows.where(F.col(label) != 1).alias("b")
-    pairs = pos_a.join(neg_b, F.col(f"a.{group}") == F.col(f"b.{group}"))
+    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
+    largest = sizes.agg(F.max("__n")).first()[0] or 0
+    salts = -(-largest // max(limit, 1)) if largest > limit else 1
+    # Salting: unlabelled rows of a group are spread over `salts` buckets and the
+    # (few) labelled rows are copied into every bucket, so a hot group's pairs
+    # are built by many tasks.  Each pair is still built exactly once.
+    pos_a = (pos_rows.where(F.col(label) == 1)
+             .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("a"))
+    neg_b = (pos_rows.where(F.col(label) != 1)
+             .withColumn("__salt", F.pmod(F.xxhash64(F.col("__i")), F.lit(salts))).alias("b"))
+    pairs = pos_a.join(neg_b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
+                       & (F.col("a.__salt") == F.col("b.__salt")))
     first_is_a = F.col("a.__i") < F.col("b.__i")
     i = F.least(F.col("a.__i"), F.col("b.__i"))
     j = F.greatest(F.col("a.__i"), F.col("b.__i"))
