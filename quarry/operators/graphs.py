@@ -23,7 +23,7 @@ def _double(step: DataFrame) -> DataFrame:
         "g", "v", F.col("t2").alias("t"), F.least("m", "m2").alias("m"))
 
 
-def find_cycles(edges: DataFrame, graph: str, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def find_cycles(edges: DataFrame, graph: str, src: str, dst: str) -> DataFrame:
     """(graph, node, cycle_id, cycle_length) for every node that lies on a cycle.
 
     cycle_id is the smallest node on the cycle; a self-loop is a cycle of
@@ -32,31 +32,20 @@ def find_cycles(edges: DataFrame, graph: str, src: str, dst: str, max_rounds: in
 
     Round r keeps only the image of f^(2^r) (the nodes some node reaches in
     exactly 2^r steps), each with the node 2^r steps ahead and the smallest
-    node on the way.  The image shrinks every round; once it stops shrinking
-    it is exactly the set of cycle nodes.  A few more rounds on that set make
-    every window cover its whole cycle, so the smallest node seen is the
-    cycle's smallest node.  Each round is checkpointed to the shared folder.
+    node on the way, so the data shrinks toward the cycle nodes as rounds go.
+    After ceil(log2 n) rounds, n being the largest graph, the image is exactly
+    the set of cycle nodes and every window has gone round its whole cycle, so
+    the smallest node seen is the cycle's smallest node.  Each round is
+    checkpointed to the shared folder.
     """
     step = edges.select(F.col(graph).alias("g"), F.col(src).alias("v"),
                         F.col(dst).alias("t")).dropDuplicates(["g", "v"])
     step = cut_lineage(step.withColumn("m", F.col("v")))
-    size, rounds = step.count(), 0
-    while True:
-        image = step.select("g", F.col("t").alias("v")).distinct()
-        nxt = cut_lineage(_double(step).join(image, ["g", "v"], "left_semi"))
-        rounds += 1
-        new_size = nxt.count()
-        step, settled = nxt, new_size == size
-        size = new_size
-        if settled:
-            break
-        if rounds >= max_rounds:
-            raise RuntimeError("cycle search did not settle")
-    # step now holds exactly the cycle nodes with windows of 2^rounds steps.
-    longest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
-    while (1 << rounds) < longest:
-        step = cut_lineage(_double(step))
-        rounds += 1
+    largest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
+    rounds = max(1, (largest - 1).bit_length())
+    for _ in range(rounds):
+        targets = step.select("g", F.col("t").alias("v"))
+        step = cut_lineage(_double(step).join(targets, ["g", "v"], "left_semi"))
     sizes = step.groupBy("g", F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).alias("cycle_length"))
     return (step.withColumnRenamed("m", "cycle_id").join(sizes, ["g", "cycle_id"])
                 .select(F.col("g").alias(graph), F.col("v").alias("node"), "cycle_id", "cycle_length"))
