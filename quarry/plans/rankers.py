@@ -167,9 +167,9 @@ def embedding_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = cut_lineage(_interaction(_clicks(spark, data_dir)))
     gain = F.pow(F.lit(2.0), F.col("doc_rank").cast("double")) - 1.0
     per = ndcg(scored, Q, "score", ROW, gain, 5)
+    mae = scored.agg(F.avg(F.abs(F.col("score") - F.col("doc_rank")))).first()[0]
     quality = per.agg(F.count(F.lit(1)).alias("listings"), F.avg("ndcg").alias("mean_ndcg"))
-    mae = scored.agg(F.avg(F.abs(F.col("score") - F.col("doc_rank"))).alias("mae"))
-    return quality.join(mae, how="cross").select("listings", "mae", "mean_ndcg")
+    return quality.select("listings", F.lit(mae).cast("double").alias("mae"), "mean_ndcg")
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)
