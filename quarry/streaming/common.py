@@ -51,3 +51,18 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
             raise
         return spark.createDataFrame([], full)
     return df if before is None else df.where(F.col("batch_id") < before)
+
+
+MARKS = T.StructType([T.StructField("high", T.LongType())])
+
+
+def high_water(spark: SparkSession, marks_path: str, batch_id: int, floor: int) -> int:
+    """Highest id handed out before ``batch_id``: the largest stored mark, else ``floor``."""
+    marks = read_batches(spark, marks_path, MARKS, before=batch_id)
+    top = marks.agg(F.max("high")).first()[0]
+    return max(floor, top) if top is not None else floor
+
+
+def record_high_water(spark: SparkSession, marks_path: str, batch_id: int, high: int) -> None:
+    """Store the highest id handed out up to and including ``batch_id`` (one row)."""
+    write_batch(spark.createDataFrame([(int(high),)], MARKS), marks_path, batch_id)

@@ -3,7 +3,8 @@
 Upload records (path, modified_at, length, content) stream in; each batch
 numbers its uploads after the highest id known before the batch, stores their
 bytes under '{id}_{name}' and records the new catalog rows in its own batch
-folder.  A replayed batch recomputes the same ids and rewrites the same files
+folder, plus a one-row high-water mark so later batches need not rescan the
+catalog.  A replayed batch recomputes the same ids and rewrites the same files
 and folder, so no upload is stored or numbered twice.
 """
 
@@ -19,7 +20,8 @@ from quarry.plans.images import CATALOG_PREFIX, list_images
 from quarry.sources.files import store_files
 from quarry.sources.gallery import catalog_files
 from quarry.sources.tables import IMAGES
-from quarry.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from quarry.streaming.common import (file_stream, high_water, read_batches, record_high_water,
+                                     run_until_caught_up, write_batch)
 
 INGESTED = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                          T.StructField("path", T.StringType()), T.StructField("source", T.StringType())])
@@ -31,11 +33,11 @@ def stream_image_ingest(spark: SparkSession, uploads_dir: str, checkpoint: str,
     """Ingest newly arrived upload records against the starting catalog in ``listing``."""
     start_catalog = list_images(catalog_files(listing, catalog_prefix))
     uploads = file_stream(spark, uploads_dir, IMAGES, files_per_batch)
+    base_high = int(start_catalog.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+    marks = ingested_path.rstrip("/") + "_marks"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, ingested_path, INGESTED, batch_id)
-        known = start_catalog.select("id").unionByName(before.select("id"))
-        start = int(known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
+        start = high_water(spark, marks, batch_id, base_high) + 1
         numbered = with_row_index(batch, ["modified_at", "path"], out="id", start=start)
         fname = file_name(F.col("path"))
         new = numbered.select(
@@ -46,6 +48,7 @@ def stream_image_ingest(spark: SparkSession, uploads_dir: str, checkpoint: str,
                                        F.substring_index("path", "/", -1)).alias("path"), "content")
         store_files(physical).write.format("noop").mode("overwrite").save()
         write_batch(new.drop("content"), ingested_path, batch_id)
+        record_high_water(spark, marks, batch_id, start - 1 + new.count())
         new.unpersist()
 
     run_until_caught_up(uploads, checkpoint, handle)
