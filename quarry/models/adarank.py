@@ -109,7 +109,8 @@ def adarank(rows: DataFrame, group: str, order: str, label: str, features: str,
         rounds += 1
         fid = min(weighted, key=lambda f: (-weighted[f], f))
         coef[fid] += feature_weight(weighted[fid], 1.0)
-        per_group = cut_lineage(linear_ndcg(rows, group, order, label, features, coef, k, ideal))
+        # Read once, from checkpointed inputs: no need to materialize it.
+        per_group = linear_ndcg(rows, group, order, label, features, coef, k, ideal)
         mean, weighted = _round_totals(metric, per_group, group)
         if mean > best + tol:
             best, best_coef, stall = mean, list(coef), 0
