@@ -218,7 +218,7 @@ def books_json_export(spark: SparkSession, data_dir: str, path: str | None = Non
     return export_json(service_view(_books(spark, data_dir)), path or fresh_dir(spark, "books_json"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 _LOW = "translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 

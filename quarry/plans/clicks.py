@@ -70,7 +70,7 @@ def click_log_profile(spark: SparkSession, data_dir: str, target: str | None = N
     ).withColumn("click_rate", F.try_divide(F.col("clicks").cast("double"), F.col("n_rows")))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 def _is_double(c: str) -> bool:
     return c in FEATURES

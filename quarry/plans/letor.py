@@ -52,7 +52,7 @@ def letor_ndcg(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         F.coalesce(F.try_divide("dcg_trec", "idcg_trec"), F.lit(0.0)).alias("ndcg_trec"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 LETOR_DOCNOS_SQL = r"""
 SELECT line_id, regexp_extract(value, '#\s*docid\s*=\s*(\S+)', 1) AS docno FROM letor_lines

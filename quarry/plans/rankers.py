@@ -172,7 +172,7 @@ def embedding_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.select("listings", F.lit(mae).cast("double").alias("mae"), "mean_ndcg")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 _F = ", ".join(f"CASE WHEN {f} IS NULL OR {f}::VARCHAR = 'nan' THEN 0.0 ELSE {f} END" for f in FEATURES)
 

@@ -122,7 +122,7 @@ def trec_run_lines(spark: SparkSession, data_dir: str, score: str = "n3", run_id
     return out
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 _SCORE = "CASE WHEN {s}::VARCHAR = 'nan' THEN NULL ELSE {s} END"
 _RANK = ("row_number() OVER (PARTITION BY listing_id ORDER BY " + _SCORE +

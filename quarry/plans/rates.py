@@ -245,7 +245,7 @@ def tickets_current(spark: SparkSession, data_dir: str, target: str | None = Non
     return upsert_current(spark, target, _tickets(spark, data_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 _USABLE_POPULATION = r"""
   WITH c AS (SELECT state_id, regexp_replace(population, '^\s+|\s+$', '', 'g') AS t FROM cities
