@@ -195,6 +195,13 @@ def ticket_rate_report(spark: SparkSession, data_dir: str, table: str | None = N
     return order_report(stored)
 
 
+def ticket_rate_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate report as published text: State Name, Year-Month, Ratio (8 decimals)
+    and Difference (%) (2 decimals), in report order."""
+    report = monthly_rate_report(_tickets(spark, data_dir), read_table(spark, data_dir, "cities"))
+    return format_report(order_report(report))
+
+
 def tickets_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Typed tickets partitioned by issue month, with unreadable dates quarantined.
 
