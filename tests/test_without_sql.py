@@ -259,8 +259,8 @@ def test_listwise_experiment_and_comparison(spark, data_root, logged):
 def test_image_ingest_rerun_assigns_the_same_ids(spark, data_root, tmp_path):
     folder = f"{data_root}/odd"
     snapshot, storage = str(tmp_path / "snap"), f"file:{tmp_path}/gallery/catalog/"
-    first = sorted(map(tuple, images.image_ingest(spark, folder, snapshot, storage).collect()))
-    second = sorted(map(tuple, images.image_ingest(spark, folder, snapshot, storage).collect()))
+    first = sorted(map(tuple, images.image_ingest(spark, folder, snapshot, storage).collect()), key=repr)
+    second = sorted(map(tuple, images.image_ingest(spark, folder, snapshot, storage).collect()), key=repr)
     assert first == second
     ingested = spark.read.parquet(f"{snapshot}/ingested")
     assert ingested.select("source").distinct().count() == ingested.count()
