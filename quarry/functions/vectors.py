@@ -18,6 +18,7 @@ def assemble(columns: list[str]) -> Column:
 
 
 def l2_norm(vec: Column) -> Column:
+    """Euclidean length of a vector column."""
     return F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
 
 
@@ -52,4 +53,5 @@ def dot(vec: Column, coefficients: list[float]) -> Column:
 
 
 def subtract(a: Column, b: Column) -> Column:
+    """Element-wise difference of two vector columns."""
     return F.zip_with(a, b, lambda x, y: x - y)

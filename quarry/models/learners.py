@@ -40,6 +40,7 @@ def fit_pointwise(train: DataFrame, features: str, label: str, trees: int = 100,
 
 
 def score_pointwise(model, rows: DataFrame, features: str, out: str = "score") -> DataFrame:
+    """Add ``out``: the fitted tree ensemble's prediction for each row's features."""
     with_x = rows.withColumn("__x", array_to_vector(features))
     return model.setFeaturesCol("__x").setPredictionCol(out).transform(with_x).drop("__x")
 
@@ -62,6 +63,7 @@ def fit_pairwise(train: DataFrame, group: str, order: str, label: str, features:
 
 
 def score_linear(rows: DataFrame, features: str, coef: list[float], out: str = "score") -> DataFrame:
+    """Add ``out``: the margin coef . features of each row."""
     return rows.withColumn(out, dot(F.col(features), coef))
 
 

@@ -61,6 +61,7 @@ def append_books(rows: DataFrame, catalog_path: str) -> None:
 
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The stored catalog at ``catalog_path`` with its declared schema."""
     return spark.read.schema(BOOKS).parquet(catalog_path)
 
 
@@ -103,6 +104,7 @@ def ensure_catalog(spark: SparkSession, catalog_path: str, responses: DataFrame,
 
 
 def title_contains(books: DataFrame, keyword: str) -> DataFrame:
+    """Books whose title contains ``keyword`` (ASCII case folding, LIKE wildcards)."""
     return books.where(contains_like(F.col("title"), keyword))
 
 
@@ -138,6 +140,7 @@ def books_by_date_range(books: DataFrame, start: str, stop: str) -> DataFrame:
 
 
 def _volumes(spark, data_dir):
+    """The stored catalog at ``catalog_path`` with its declared schema."""
     return read_table(spark, data_dir, "volumes")
 
 
@@ -196,19 +199,24 @@ def list_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def books_title_contains(spark: SparkSession, data_dir: str, keyword: str = "GARDEN") -> DataFrame:
+    """(id, title) of books whose title contains the keyword, default 'GARDEN'."""
     return title_contains(_books(spark, data_dir), keyword).select("id", "title")
 
 
 def search_books(spark: SparkSession, data_dir: str, keyword: str = "EN") -> DataFrame:
+    """Books whose title, authors or language contain the keyword (default 'EN'), each once, in
+    the service's output form with ids."""
     return service_view(keyword_search(_books(spark, data_dir), keyword), keep_id=True)
 
 
 def search_books_bag(spark: SparkSession, data_dir: str, keyword: str = "EN") -> DataFrame:
+    """(id, field, title): one row per book and matching field among title, authors and language."""
     return keyword_search_bag(_books(spark, data_dir), keyword)
 
 
 def books_by_date(spark: SparkSession, data_dir: str, start: str = "2005-01-01",
                   stop: str = "2005-12-31") -> DataFrame:
+    """(id, title, publisherDate) of books published between start and stop, compared as text."""
     hits = books_by_date_range(_books(spark, data_dir), start, stop)
     return hits.select("id", "title", F.col("published_date").alias("publisherDate"))
 

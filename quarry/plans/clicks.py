@@ -21,22 +21,28 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(column_name, nulls): NULL (or NaN) values in each of the click log's 55 columns."""
     return null_counts(_clicks(spark, data_dir), ALL_COLUMNS)
 
 
 def click_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(clicked, n): frequency of each click label, largest first."""
     return value_counts(_clicks(spark, data_dir), "clicked")
 
 
 def listing_id_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
+    """(bin, lo, hi, n, density): equal-width histogram of listing ids over all rows."""
     return histogram(_clicks(spark, data_dir), "listing_id", bins)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(col_a, col_b, n, corr): Pearson correlation of every ordered pair of profiled columns."""
     return correlation_matrix(_clicks(spark, data_dir), CORRELATED_COLUMNS)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(feature, n_values, p10, p50, p90) of every numeric feature, from one pass of quantile
+    sketches."""
     return approx_quantiles(_clicks(spark, data_dir), FEATURES)
 
 

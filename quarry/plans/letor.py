@@ -15,15 +15,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def letor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, qid, label, docno, features) of every LETOR data line."""
     rows = parse_letor(_lines(spark, data_dir))
     return rows.select("line_id", "qid", "label", "docno", "features")
 
 
 def letor_docnos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, docno) from each line's '#docid = ...' comment."""
     return read_docnos(_lines(spark, data_dir), letor=True).select("line_id", "docno")
 
 
 def plain_docnos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, docno) from each line's '# docno' comment."""
     return read_docnos(_lines(spark, data_dir), letor=False).select("line_id", "docno")
 
 

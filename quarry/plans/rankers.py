@@ -59,6 +59,7 @@ def _report(sample_scored: DataFrame, all_scored: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- weak rankers
 
 def single_feature_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(fid, listing_id, ndcg): nDCG@10 of every listing ranked by each single feature."""
     rows = with_features(_clicks(spark, data_dir)).select(ROW, Q, "clicked", "features")
     return _sf_ndcg(rows, Q, ROW, "clicked", "features", 10)
 
@@ -89,12 +90,15 @@ def adarank(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------- learned rankers
 
 def pointwise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, listing_id, score) from gradient-boosted trees fitted on the balanced sample."""
     rows = scaled_rows(_clicks(spark, data_dir))
     model = fit_pointwise(training_sample(rows), "features", "clicked")
     return score_pointwise(model, rows, "features").select(ROW, Q, "score")
 
 
 def pairwise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, listing_id, score): margins of a hinge-loss ranker fitted on within-listing
+    pairs."""
     rows = scaled_rows(_clicks(spark, data_dir))
     coef = fit_pairwise(training_sample(rows), Q, ROW, "clicked", "features", tiebreak="role")
     return score_linear(rows, "features", coef).select(ROW, Q, "score")
@@ -112,6 +116,7 @@ def _interaction(clicks: DataFrame) -> DataFrame:
 
 
 def interaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, listing_id, score): predicted logged position from listing and document factors."""
     return _interaction(_clicks(spark, data_dir)).select(ROW, Q, "score")
 
 
@@ -134,16 +139,20 @@ def _listwise_report(rows: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def pointwise_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(split, listings, mean_ndcg) of the pointwise ranker on the sample and on all rows."""
     rows = scaled_rows(_clicks(spark, data_dir))
     return _pointwise_report(rows, training_sample(rows))
 
 
 def pairwise_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(split, listings, mean_ndcg) of the pairwise ranker on the sample and on all rows."""
     rows = scaled_rows(_clicks(spark, data_dir))
     return _pairwise_report(rows, training_sample(rows))
 
 
 def listwise_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(split, listings, mean_ndcg) of AdaRank fitted on the sample, on the sample and on all
+    rows."""
     rows = scaled_rows(_clicks(spark, data_dir))
     return _listwise_report(rows, training_sample(rows))
 

@@ -41,20 +41,24 @@ def with_features(clicks: DataFrame, scaled: bool = False) -> DataFrame:
 # -------------------------------------------------------------------- jobs
 
 def rank_within_listing(spark: SparkSession, data_dir: str, score: str = "n3") -> DataFrame:
+    """(listing_id, row_id, score, rank) of every row, best score first."""
     ranked = rank_within(_clicks(spark, data_dir), Q, score, ROW)
     return ranked.select(Q, ROW, F.col(score).alias("score"), F.col("rank").cast("int"))
 
 
 def top5_per_listing(spark: SparkSession, data_dir: str, score: str = "n3", k: int = 5) -> DataFrame:
+    """(listing_id, row_id, doc_id, rank) of each listing's five best-scored rows."""
     top = top_k(_clicks(spark, data_dir), Q, score, ROW, k)
     return top.select(Q, ROW, "doc_id", F.col("rank").cast("int"))
 
 
 def listing_ndcg_at5(spark: SparkSession, data_dir: str, score: str = "n3") -> DataFrame:
+    """(listing_id, dcg, idcg, ndcg) at 5, ranking by the score and judging by clicks."""
     return listing_ndcg(_clicks(spark, data_dir), score).select(Q, "dcg", "idcg", "ndcg")
 
 
 def mean_ndcg_at5(spark: SparkSession, data_dir: str, score: str = "n3") -> DataFrame:
+    """(listings, mean_ndcg): mean nDCG@5 over listings for the score column."""
     return mean_ndcg(listing_ndcg(_clicks(spark, data_dir), score), Q)
 
 
@@ -65,41 +69,49 @@ def logged_order_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairwise_accuracy(spark: SparkSession, data_dir: str, score: str = "n3") -> DataFrame:
+    """(pairs, correct, accuracy) over clicked/unclicked pairs within listings."""
     return _pairwise_accuracy(_clicks(spark, data_dir), Q, score, "clicked")
 
 
 def listing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(run_no, listing_id, start, stop, length) of runs of consecutive rows of one listing."""
     return runs(_clicks(spark, data_dir), Q, ROW)
 
 
 def listing_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, listing_id, listing_no, doc_id, doc_no): dense codes by first appearance."""
     clicks = _clicks(spark, data_dir).select(ROW, Q, "doc_id")
     coded = dense_codes(dense_codes(clicks, Q, ROW, "listing_no"), "doc_id", ROW, "doc_no")
     return coded.select(ROW, Q, "listing_no", "doc_id", "doc_no")
 
 
 def balanced_click_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, role, listing_id, clicked): every click plus the row before it in its listing."""
     s = balanced_sample(_clicks(spark, data_dir).select(ROW, Q, "clicked"), Q, ROW, "clicked")
     return s.select(ROW, "role", Q, "clicked")
 
 
 def balanced_click_sample_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, role, listing_id, clicked): every click plus the row before it in the whole log."""
     s = balanced_sample(_clicks(spark, data_dir).select(ROW, Q, "clicked"), Q, ROW, "clicked",
                         scope="global")
     return s.select(ROW, "role", Q, "clicked")
 
 
 def pairwise_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(listing_id, row_a, row_b, diff, sign) of row pairs with different clicks in a listing."""
     rows = with_features(_clicks(spark, data_dir)).select(ROW, Q, "clicked", "features")
     return _pair_diffs(rows, Q, ROW, "clicked", "features")
 
 
 def normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(row_id, listing_id, label, features) with unit-length feature rows."""
     rows = with_features(_clicks(spark, data_dir), scaled=True)
     return rows.select(ROW, Q, F.col("clicked").alias("label"), "features")
 
 
 def linear_scores(spark: SparkSession, data_dir: str, model: dict[str, float] | None = None) -> DataFrame:
+    """(row_id, listing_id, score) under a fixed linear model of the features."""
     model = model or LINEAR_MODEL
     coef = [model.get(f, 0.0) for f in FEATURES]
     rows = with_features(_clicks(spark, data_dir))
