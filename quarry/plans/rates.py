@@ -17,7 +17,7 @@ from quarry.operators.joins import checked_broadcast, latest_per_key, lookup_rep
 from quarry.operators.series import period_difference
 from quarry.sources.sinks import save_new_table
 from quarry.sources.tables import TICKETS, read_table
-from quarry.workspace import fresh_dir
+from quarry.workspace import fresh_dir, versions as snapshot_versions
 
 
 # ---------------------------------------------------------------- operators
@@ -220,17 +220,6 @@ def tickets_ingest(spark: SparkSession, data_dir: str, target: str | None = None
     return spark.read.parquet(f"{target}/tickets").select(*cols)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot numbers stored under ``table_dir`` (folders named v=N)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-
-
 def upsert_current(spark: SparkSession, table_dir: str, loads: DataFrame) -> DataFrame:
     """Merge ``loads`` into the current-tickets table at ``table_dir``; return the new version.
 
@@ -238,7 +227,7 @@ def upsert_current(spark: SparkSession, table_dir: str, loads: DataFrame) -> Dat
     of every summons and writes snapshot v=N+1, so readers of v=N are never
     disturbed.  Merging the same loads again yields the same rows.
     """
-    versions = _versions(spark, table_dir)
+    versions = snapshot_versions(spark, table_dir)
     current = (spark.read.schema(TICKETS).parquet(f"{table_dir}/v={versions[-1]}")
                if versions else None)
     nxt = (versions[-1] + 1) if versions else 1

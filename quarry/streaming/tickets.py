@@ -3,19 +3,22 @@
 Ticket counts per (registration_state, month) are a streaming aggregation whose
 state lives in the checkpoint.  No watermark is set: a ticket loaded months
 after its issue date still counts in its issue month, and the state is bounded
-by states x months, not by tickets.  Each batch writes only the counts it
-changed (update mode); the current table takes the latest value per key.
+by states x months, not by tickets.  Each batch receives the counts it changed
+(update mode) and writes the next version of the counts table: the previous
+version with those keys replaced.  Version N + 1 is always built from version
+N by batch N, so a replayed batch rewrites the same version, and readers take
+the newest version only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.plans.rates import monthly_counts, rate_report_from_counts
 from quarry.sources.tables import TICKETS
-from quarry.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from quarry.streaming.common import file_stream, run_until_caught_up
+from quarry.workspace import versions
 
 COUNTS = T.StructType([T.StructField("registration_state", T.StringType()),
                        T.StructField("year_month", T.StringType()),
@@ -27,18 +30,26 @@ def update_ticket_counts(spark: SparkSession, source_dir: str, checkpoint: str,
     """Fold newly arrived ticket files into the per-state, per-month counts table."""
     counts = monthly_counts(file_stream(spark, source_dir, TICKETS, files_per_batch))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("registration_state", "year_month", "n"), counts_path, batch_id)
+    keys = ["registration_state", "year_month"]
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(*keys, "n")
+        prev = spark.read.schema(COUNTS).parquet(f"{counts_path}/v={batch_id}")
+        # NULL codes are keys too, so the replacement matches keys null-safely.
+        kept = prev.join(changed.select(*keys), [prev[k].eqNullSafe(changed[k]) for k in keys],
+                         "left_anti")
+        nxt = kept.unionByName(changed)
+        nxt.write.mode("overwrite").parquet(f"{counts_path}/v={batch_id + 1}")
+
+    if not versions(spark, counts_path):
+        spark.createDataFrame([], COUNTS).write.mode("overwrite").parquet(f"{counts_path}/v=0")
     run_until_caught_up(counts, checkpoint, handle, output_mode="update")
 
 
 def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The counts table as of the last batch: the newest value of every key."""
-    updates = read_batches(spark, counts_path, COUNTS)
-    latest = updates.groupBy("registration_state", "year_month").agg(
-        F.max_by("n", "batch_id").alias("n"))
-    return latest
+    """The counts table as of the last processed batch (its newest version)."""
+    newest = versions(spark, counts_path)[-1]
+    return spark.read.schema(COUNTS).parquet(f"{counts_path}/v={newest}")
 
 
 def current_report(spark: SparkSession, counts_path: str, cities: DataFrame) -> DataFrame:

@@ -51,3 +51,14 @@ def keep(df):
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers N of the snapshot folders ``v=N`` under ``table_dir``, ascending."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
