@@ -9,7 +9,7 @@ length n, instead of one join per step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.workspace import cut_lineage
@@ -112,18 +112,21 @@ def grid_reachable(cells: DataFrame, grid: str, row: str, col: str, blocked: str
     """Whether open cells connect ``source`` (r, c) to each grid's target cell by 4-way steps.
 
     ``cells`` holds one row per cell (grid, row, col, blocked, n_cols);
-    ``target`` holds (grid, row, col) per grid.  Neighbours are found with
-    equi-joins on shifted coordinates, then connected components decide.  A
-    grid whose source or target is blocked gives false.
+    ``target`` holds (grid, row, col) per grid.  Each horizontal run of open
+    cells becomes one node (a window over one grid row finds its first cell),
+    runs in adjacent rows that share a column are linked by an equi-join on
+    shifted coordinates, and connected components decide.  A grid whose
+    source or target is blocked gives false.
     """
-    openc = (cells.where(~F.col(blocked))
-                  .select(F.col(grid).alias("g"), F.col(row).alias("r"), F.col(col).alias("c"),
-                          (F.col(row).cast("long") * F.col(n_cols) + F.col(col)).alias("id")))
-    right = openc.select("g", "r", (F.col("c") - 1).alias("c"), F.col("id").alias("nb"))
-    down = openc.select("g", (F.col("r") - 1).alias("r"), "c", F.col("id").alias("nb"))
-    edges = (openc.join(right, ["g", "r", "c"]).select("g", F.col("id").alias("a"), F.col("nb").alias("b"))
-             .unionByName(openc.join(down, ["g", "r", "c"]).select("g", F.col("id").alias("a"),
-                                                                     F.col("nb").alias("b"))))
+    row_order = Window.partitionBy(grid, row).orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    last_wall = F.max(F.when(F.col(blocked), F.col(col))).over(row_order)
+    located = cells.select(
+        F.col(grid).alias("g"), F.col(row).alias("r"), F.col(col).alias("c"), F.col(blocked).alias("x"),
+        (F.col(row).cast("long") * F.col(n_cols) + F.coalesce(last_wall, F.lit(-1)) + 1).alias("id"))
+    openc = located.where(~F.col("x")).select("g", "r", "c", "id")
+    below = openc.select("g", (F.col("r") - 1).alias("r"), "c", F.col("id").alias("nb"))
+    edges = (openc.join(below, ["g", "r", "c"])
+                  .select("g", F.col("id").alias("a"), F.col("nb").alias("b")).distinct())
     comp = connected_components(edges)
     ends = (target.select(F.col(grid).alias("g"), F.col(row).alias("tr"), F.col(col).alias("tc"))
                   .join(openc.where((F.col("r") == source[0]) & (F.col("c") == source[1]))
