@@ -54,3 +54,14 @@ def per_capita(counts: DataFrame, populations: DataFrame, key: str, count: str =
     joined = counts.join(checked_broadcast(populations), key)
     return joined.withColumn(out, F.try_divide(F.col(count).cast("double"),
                                                F.col(population).cast("double")))
+
+
+def build_lookup(df: DataFrame, key: str, value: str, order: str | None = None) -> DataFrame:
+    """One value per non-NULL key: the value of the key's last row by ``order``.
+
+    Without an order the greatest value is kept, so the result never depends
+    on how rows are partitioned.  Partial aggregation keeps a hot key cheap.
+    """
+    rows = df.where(F.col(key).isNotNull())
+    pick = F.max_by(value, order) if order else F.max(value)
+    return rows.groupBy(key).agg(pick.alias(value))

@@ -360,3 +360,11 @@ def test_pairwise_accuracy_hot_path_and_prefix_sums(spark, data_root):
     got = grouped_prefix_sum(df, "g", ["o"], "v", "p", partitions=9).collect()
     for r in got:
         assert r["p"] == sum(x % 7 for x in range(r["g"], r["o"], 3))
+
+
+def test_lookup_keeps_the_last_value(spark):
+    from quarry.operators.joins import build_lookup
+    df = spark.createDataFrame([("NY", "New York", 1), ("NY", "New York City", 2), (None, "x", 3),
+                                ("NJ", "Jersey", 5), ("NJ", "New Jersey", 4)], "k string, v string, o long")
+    assert dict(map(tuple, build_lookup(df, "k", "v", "o").collect())) == {"NY": "New York City", "NJ": "Jersey"}
+    assert dict(map(tuple, build_lookup(df, "k", "v").collect())) == {"NY": "New York City", "NJ": "New Jersey"}
