@@ -60,6 +60,18 @@ def approx_listing_count(spark: SparkSession, data_dir: str, rsd: float = 0.005)
     return _clicks(spark, data_dir).agg(est.alias("listings"))
 
 
+def click_position_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_rank, impressions, clicks, ctr): click-through rate by logged position.
+
+    Shows the position bias that the logged order carries into training data.
+    One grouped aggregation; positions are few, so the result is tiny.
+    """
+    clicks = _clicks(spark, data_dir)
+    per = clicks.groupBy("doc_rank").agg(F.count(F.lit(1)).alias("impressions"),
+                                         F.count_if(F.col("clicked") == 1).alias("clicks"))
+    return per.withColumn("ctr", F.col("clicks") / F.col("impressions")).orderBy("doc_rank")
+
+
 def click_log_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the four profile tables under ``target`` and return a one-row summary."""
     target = target or fresh_dir(spark, "click_log_profile")
@@ -87,6 +99,11 @@ CLICK_NULL_COUNTS_SQL = " UNION ALL ".join(
     + (f" OR {c}::VARCHAR = 'nan'" if _is_double(c) else "") + ") AS nulls FROM clicklog"
     for c in ALL_COLUMNS)
 
+CLICK_POSITION_CTR_SQL = """
+SELECT doc_rank, count(*) AS impressions, count_if(clicked = 1) AS clicks,
+       count_if(clicked = 1) / count(*) AS ctr FROM clicklog GROUP BY doc_rank
+"""
+
 CLICK_VALUE_COUNTS_SQL = "SELECT clicked, count(*) AS n FROM clicklog GROUP BY clicked"
 
 LISTING_ID_HISTOGRAM_SQL = """

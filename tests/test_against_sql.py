@@ -33,6 +33,7 @@ CASES = [
     (images.next_image_id, images.NEXT_IMAGE_ID_SQL),
     (clicks.click_null_counts, clicks.CLICK_NULL_COUNTS_SQL),
     (clicks.click_value_counts, clicks.CLICK_VALUE_COUNTS_SQL),
+    (clicks.click_position_ctr, clicks.CLICK_POSITION_CTR_SQL),
     (clicks.listing_id_histogram, clicks.LISTING_ID_HISTOGRAM_SQL),
     (clicks.feature_correlations, clicks.FEATURE_CORRELATIONS_SQL),
     (clicks.listing_count, clicks.LISTING_COUNT_SQL),
