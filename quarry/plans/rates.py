@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import lenient_int, strip_space, year_month
 from quarry.operators.joins import checked_broadcast, latest_per_key, lookup_replace
 from quarry.operators.series import period_difference
 from quarry.sources.sinks import save_new_table
 from quarry.sources.tables import TICKETS, read_table
-from quarry.workspace import fresh_dir, versions as snapshot_versions
+from quarry.workspace import cut_lineage, fresh_dir, path_exists, versions as snapshot_versions
 
 
 # ---------------------------------------------------------------- operators
@@ -71,6 +72,11 @@ def state_dimension(cities: DataFrame) -> DataFrame:
     return dim.where(F.col("population").isNotNull())
 
 
+TICKETS_TYPED = T.StructType(
+    [T.StructField(f.name, T.DateType() if f.name == "issue_date" else f.dataType, True)
+     for f in TICKETS.fields] + [T.StructField("issue_month", T.DateType(), True)])
+
+
 def rate_report_from_counts(counts: DataFrame, cities: DataFrame) -> DataFrame:
     """The rate report from ticket counts (registration_state, year_month, n)."""
     counts = (counts.where(F.col("registration_state").isNotNull())
@@ -195,6 +201,34 @@ def ticket_rate_report(spark: SparkSession, data_dir: str, table: str | None = N
     return order_report(stored)
 
 
+def ingest_load(spark: SparkSession, loads: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Merge one load of raw tickets into the typed table at ``target``/tickets.
+
+    Only the issue months present in the load are rewritten (dynamic partition
+    overwrite): each becomes the distinct union of its stored rows and the
+    load's valid rows, so exact repeats collapse across loads too and a rerun
+    of the same load changes nothing.  Rejected rows are added to
+    ``target``/quarantine under a folder per load.  Returns (valid, rejected)
+    of this load.
+    """
+    valid, rejected = split_valid_tickets(loads)
+    valid = cut_lineage(valid)
+    table = f"{target}/tickets"
+    months = [r[0] for r in valid.select("issue_month").distinct().collect()]
+    if path_exists(spark, table) and months:
+        stored = (spark.read.schema(TICKETS_TYPED).parquet(table)
+                       .where(F.col("issue_month").isin(months)))
+        merged = cut_lineage(stored.unionByName(valid).dropDuplicates())
+    else:
+        merged = valid
+    (merged.repartitionByRange("issue_month", "summons_number").write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy("issue_month").parquet(table))
+    load_id = valid.agg(F.max("loaded_at")).first()[0]
+    tag = str(load_id).replace(" ", "T").replace(":", "") if load_id else "empty"
+    rejected.write.mode("overwrite").parquet(f"{target}/quarantine/load={tag}")
+    return valid, rejected
+
+
 def ticket_rate_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate report as published text: State Name, Year-Month, Ratio (8 decimals)
     and Difference (%) (2 decimals), in report order."""

@@ -55,10 +55,17 @@ def keep(df):
 
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers N of the snapshot folders ``v=N`` under ``table_dir``, ascending."""
+    if not path_exists(spark, table_dir):
+        return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
     names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path`` (any file system Hadoop knows)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -368,3 +368,21 @@ def test_lookup_keeps_the_last_value(spark):
                                 ("NJ", "Jersey", 5), ("NJ", "New Jersey", 4)], "k string, v string, o long")
     assert dict(map(tuple, build_lookup(df, "k", "v", "o").collect())) == {"NY": "New York City", "NJ": "Jersey"}
     assert dict(map(tuple, build_lookup(df, "k", "v").collect())) == {"NY": "New York City", "NJ": "New Jersey"}
+
+
+def test_incremental_ingest_equals_one_load(spark, data_root, tmp_path):
+    from quarry.plans.rates import ingest_load, split_valid_tickets
+    from quarry.sources.tables import read_table
+    tickets = read_table(spark, f"{data_root}/odd", "tickets")
+    ordered = tickets.withColumn("__t", F.col("loaded_at").cast("timestamp").cast("double"))
+    mid = ordered.approxQuantile("__t", [0.5], 0.0)[0]
+    first, second = ordered.where(F.col("__t") <= mid).drop("__t"), ordered.where(F.col("__t") > mid).drop("__t")
+    target = str(tmp_path / "typed")
+    ingest_load(spark, first, target)
+    ingest_load(spark, second, target)
+    ingest_load(spark, second, target)  # a rerun of the same load changes nothing
+    got = spark.read.parquet(f"{target}/tickets")
+    expected, _ = split_valid_tickets(tickets)
+    cols = expected.columns
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr)
