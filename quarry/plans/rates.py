@@ -1,5 +1,6 @@
 """Parking-ticket jobs: populations, monthly counts, the per-resident rate report,
-typed ingest with quarantine, and the current-version table.
+typed ingest with quarantine (whole tables or one weekly load at a time), and
+the current-version table kept as numbered snapshots.
 
 Tickets are the large fact table; cities is a small, fixed dimension.  Every
 report aggregates tickets first (partial aggregation on each map task) and only
