@@ -101,11 +101,12 @@ def _gram_partials(n_cols: int):
             s += z.T @ mf             # sum of a over rows where b is present
             ss += (z * z).T @ mf      # sum of a^2 over rows where b is present
             p += z.T @ z              # sum of a*b (zero unless both present)
-        a, b = np.meshgrid(np.arange(n_cols), np.arange(n_cols), indexing="ij")
+        # The sums are symmetric in (a, b), so only a <= b is sent.
+        a, b = np.triu_indices(n_cols)
         yield pd.DataFrame({
-            "a": a.ravel().astype("int32"), "b": b.ravel().astype("int32"),
-            "n": cnt.ravel(), "sa": s.ravel(), "sb": s.T.ravel(),
-            "saa": ss.ravel(), "sbb": ss.T.ravel(), "sab": p.ravel()})
+            "a": a.astype("int32"), "b": b.astype("int32"),
+            "n": cnt[a, b], "sa": s[a, b], "sb": s[b, a],
+            "saa": ss[a, b], "sbb": ss[b, a], "sab": p[a, b]})
     return run
 
 
@@ -117,7 +118,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Each task folds its rows into four small k x k matrices of co-present
     counts, sums, sums of squares and cross products (NumPy on Arrow batches),
-    and only those k*k-row partial results are shuffled and summed.  Values are
+    and only the upper triangle of those partial results (k(k+1)/2 rows per
+    task) is shuffled and summed; the lower triangle is its mirror.  Values are
     first centred on their column means (one cheap aggregate) so the sums of
     squares do not lose precision.
     """
@@ -139,9 +141,11 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     corr = (F.when((n < 2) | flat, F.lit(None).cast("double"))
              .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(var_a * var_b)))))
     names = F.array(*[F.lit(c) for c in columns])
-    return sums.select(F.element_at(names, F.col("a") + 1).alias("col_a"),
-                       F.element_at(names, F.col("b") + 1).alias("col_b"),
-                       F.round(n).cast("long").alias("n"), corr.alias("corr"))
+    upper = sums.select("a", "b", F.round(n).cast("long").alias("n"), corr.alias("corr"))
+    both = upper.unionByName(upper.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr"))
+    return both.select(F.element_at(names, F.col("a") + 1).alias("col_a"),
+                       F.element_at(names, F.col("b") + 1).alias("col_b"), "n", "corr")
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], levels=(0.1, 0.5, 0.9),
