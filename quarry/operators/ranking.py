@@ -228,10 +228,12 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
     pairs = pos_a.join(neg_b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
                        & (F.col("a.__salt") == F.col("b.__salt")))
     first_is_a = F.col("a.__i") < F.col("b.__i")
-    i = F.least(F.col("a.__i"), F.col("b.__i"))
-    j = F.greatest(F.col("a.__i"), F.col("b.__i"))
-    n = F.col("a.__n")
-    k = i * n - F.floor(i * (i + 1) / 2) + j - i - 1
+    # 64-bit integer arithmetic: positions come from 32-bit row numbers, and the
+    # parity of k must be exact however large the group is.
+    i = F.least(F.col("a.__i"), F.col("b.__i")).cast("long")
+    j = F.greatest(F.col("a.__i"), F.col("b.__i")).cast("long")
+    n = F.col("a.__n").cast("long")
+    k = i * n - F.shiftright(i * (i + 1), 1) + j - i - 1
     x_i = F.when(first_is_a, F.col(f"a.{features}")).otherwise(F.col(f"b.{features}"))
     x_j = F.when(first_is_a, F.col(f"b.{features}")).otherwise(F.col(f"a.{features}"))
     raw_sign = F.when(first_is_a, F.lit(1)).otherwise(F.lit(-1))

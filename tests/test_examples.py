@@ -386,3 +386,17 @@ def test_incremental_ingest_equals_one_load(spark, data_root, tmp_path):
     cols = expected.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr)
+
+
+def test_pair_index_parity_in_a_large_group(spark):
+    # One listing of 50,001 rows (past the 32-bit range of i * (i + 1)), one click at the end.
+    n = 50_001
+    df = (spark.range(n).select(F.lit(1).alias("qid"), F.col("id").alias("row_id"),
+                                (F.col("id") == n - 1).cast("int").alias("label"),
+                                F.array(F.col("id").cast("double")).alias("f")))
+    out = pairwise_differences(df, "qid", "row_id", "label", "f").where(F.col("row_a") >= n - 3).collect()
+    for r in out:
+        i, j = r["row_a"], r["row_b"]
+        k = i * n - i * (i + 1) // 2 + j - i - 1
+        raw = -1  # the clicked row is j, after i
+        assert r["sign"] == (raw if raw == (1 if k % 2 == 0 else -1) else -raw)
