@@ -125,9 +125,11 @@ def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str,
     else:
         # A listing with very many distinct scores: running totals spread over tasks.
         counts = grouped_prefix_sum(counts, group, ["__has", "__s"], "__neg", "__neg_below")
+    # Products of counts can pass 64 bits for a hot listing; sum them as decimals.
+    big = "decimal(38,0)"
     per_group = counts.groupBy(group).agg(
-        (F.sum("__pos") * F.sum("__neg")).alias("__pairs"),
-        F.sum(F.col("__pos") * F.col("__neg_below")).alias("__correct"))
+        (F.sum("__pos").cast(big) * F.sum("__neg").cast(big)).alias("__pairs"),
+        F.sum(F.col("__pos").cast(big) * F.col("__neg_below").cast(big)).alias("__correct"))
     totals = per_group.agg(F.coalesce(F.sum("__pairs"), F.lit(0)).cast("long").alias("pairs"),
                            F.coalesce(F.sum("__correct"), F.lit(0)).cast("long").alias("correct"))
     return totals.withColumn("accuracy", F.try_divide(F.col("correct").cast("double"),
