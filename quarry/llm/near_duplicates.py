@@ -21,6 +21,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # 64-bit words of the parity sketch that rules out pairs cheaply.
 SKETCH = 8
+# Rounds that compare sets with one other set per signature before pairs are formed.
+STARS = 3
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -156,9 +158,9 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
     are equal documents.  ``key`` (a long) must tell different rows apart.
 
     Equal sets are one node.  Nodes that share a signature are candidates.
-    First each is compared with the smallest node of its signatures, then only
-    nodes of different components with each other, as far as a parity sketch
-    allows a link.  So a large group of copies is compared with a few of its
+    First each is compared with one node of each of its signatures, a few times
+    over, then only nodes of different components with each other, as far as a
+    parity sketch allows a link.  So a large group of copies is compared with a few of its
     members, not pair by pair, and no link between components is missed.
     """
     rows = docs.select(key.alias("key"), order.cast("long").alias("order"), F.col(text).alias("text"))
@@ -178,12 +180,12 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
     signed = stored(rows.mapInArrow(sign, "key bigint, order bigint, n_shingles bigint, set bigint, "
                                           "sketch array<bigint>, signatures array<bigint>"), "shingle-signatures")
 
-    # Signatures of two or more different sets, each with its smallest set as the hub.
+    # Signatures of two or more different sets.
     single = (signed.where("n_shingles > 0").select("set", "signatures").dropDuplicates(["set"])
               .select("set", F.explode("signatures").alias("signature")))
     bucket = Window.partitionBy("signature")
-    shared = stored(single.withColumn("hub", F.min("set").over(bucket)).withColumn("top", F.max("set").over(bucket))
-                    .where("hub < top").drop("top"), "shared-signatures")
+    shared = stored(single.withColumn("sets", F.count("*").over(bucket)).where("sets > 1").drop("sets"),
+                    "shared-signatures")
     candidates = shared.select("set").distinct()
     nodes = signed.join(candidates, "set").groupBy("set").agg(
         F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("key").alias("key"))
@@ -215,22 +217,26 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
         return (pairs.join(left, "a").join(right, "b")
                 .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
-    small = nodes.select("set", F.struct("n", "sketch").alias("about"))
-    stars = (shared.where("set != hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
-             .join(small.toDF("a", "p"), "a").join(small.toDF("b", "q"), "b").where(possible("p", "q")).select("a", "b"))
-    links = stored(linked(stars), "star-links")
+    about = nodes.select("set", F.struct("n", "sketch").alias("about"))
 
     def components(edges: DataFrame) -> DataFrame:
         return connected_components(edges.select(F.lit(0).alias("g"), "a", "b")).select(
             F.col("node").alias("set"), F.col("component").alias("part"))
 
+    links, left = None, shared.join(about, "set").withColumn("part", F.col("set"))
+    for turn in range(STARS):
+        # Each set against one hub of each of its signatures, another one every time.
+        hub = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "part", "about")).over(bucket)
+        stars = (left.withColumn("hub", hub).where("part != hub.part").where(possible("about", "hub.about"))
+                 .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
+        new = linked(stars)
+        links = stored(new if links is None else links.unionByName(new), "star-links")
+        placed = about.join(components(links), "set", "left").withColumn("part", F.coalesce("part", "set"))
+        # Signatures whose sets are all connected by now have nothing more to tell.
+        left = stored(left.select("signature", "set").join(placed, "set")
+                      .withColumn("low", F.min("part").over(bucket)).withColumn("high", F.max("part").over(bucket))
+                      .where("low < high").drop("low", "high"), "open-signatures")
     # What the stars left apart: pairs from different components that share a signature.
-    parts = components(links)
-    placed = stored(nodes.join(parts, "set", "left").select(
-        "set", F.coalesce("part", "set").alias("part"), F.struct("n", "sketch").alias("about")), "star-components")
-    open_buckets = (shared.join(placed.select("set", "part"), "set").groupBy("signature")
-                    .agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("signature"))
-    left = shared.select("signature", "set").join(open_buckets, "signature").join(placed, "set")
     one, two = (left.select("signature", *(F.col(c).alias(f"{c}{i}") for c in ("set", "part", "about"))) for i in (1, 2))
     across = (one.join(two, "signature").where((F.col("part1") < F.col("part2")) & possible("about1", "about2"))
               .select(F.col("set1").alias("a"), F.col("set2").alias("b")).distinct())
