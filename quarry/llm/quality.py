@@ -106,23 +106,20 @@ def default_rules(text: Column, measured: Column | None = None) -> dict[str, Col
     }
 
 
-def ordered(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 500, fraction: float = 0.1,
+def ordered(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 200, fraction: float = 0.1,
             seed: int = 7) -> list[str]:
     """Rule names by rejections per second on a sample, best first.
 
     The sample (at most ``sample_rows`` rows) only sets the order in which
     rules are tried, never which documents they reject.
     """
-    sample = docs.sample(fraction, seed).limit(sample_rows).cache()
-    try:
-        n = max(1, sample.count())
-        worth = {}
-        for name, rule in rules.items():
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule)).first()[0]
-            worth[name] = (rejected + 1) / n / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
+    rows = docs.sample(fraction, seed).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, docs.schema)
+    worth = {}
+    for name, rule in rules.items():
+        began = time.perf_counter()
+        rejected = sample.agg(F.count_if(rule)).first()[0]
+        worth[name] = (rejected + 1) / (time.perf_counter() - began)
     return sorted(rules, key=lambda r: -worth[r])
 
 
