@@ -39,7 +39,7 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with 90% of their three-word shingles in common: doc_id, n_shingles, component_id."""
     docs = read(spark, folder, "documents")
-    groups = near_duplicates.similar(docs, F.xxhash64("doc_id", "text"), F.col("doc_id"), n=3, percent=90, parts=2)
+    groups = near_duplicates.similar(docs, F.xxhash64("doc_id", "text"), F.col("doc_id"), n=3, percent=90)
     return groups.select(F.col("order").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
 
 

@@ -21,8 +21,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # 64-bit words of the parity sketch that rules out pairs cheaply.
 SKETCH = 8
-# Rounds that compare sets with one other set per signature before pairs are formed.
-STARS = 3
+# Sets of a signature that all its others are compared with before pairs are formed.
+HUBS = 3
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -98,7 +98,7 @@ class Signatures:
     sets still share one: this drops near-empty, frequent signatures.
     """
 
-    def __init__(self, percent: int, parts: int = 3, slack: int = 1):
+    def __init__(self, percent: int, parts: int = 2, slack: int = 1):
         self.percent, self.parts, self.slack = percent, parts, slack
         self.width = 2 * math.log(100 / percent)
         self.subsets = [list(c) for c in combinations(range(parts), parts - slack)]
@@ -147,8 +147,15 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def identity(elements: np.ndarray) -> int | None:
+    """One signed 64-bit number for a set, None for the empty one."""
+    if not len(elements):
+        return None
+    return int((np.sum(mixed(elements)) + np.uint64(len(elements))).view(np.int64))
+
+
 def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n: int = 5,
-            percent: int = 80, parts: int = 3) -> DataFrame:
+            percent: int = 80, parts: int = 2) -> DataFrame:
     """(key, order, n_shingles, component) of every row.
 
     Two documents link when their sets of ``n``-word shingles have a Jaccard
@@ -158,40 +165,36 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
     are equal documents.  ``key`` (a long) must tell different rows apart.
 
     Equal sets are one node.  Nodes that share a signature are candidates.
-    First each is compared with one node of each of its signatures, a few times
-    over, then only nodes of different components with each other, as far as a
-    parity sketch allows a link.  So a large group of copies is compared with a few of its
+    First each is compared with a few hubs of each of its signatures, then only
+    nodes of different components with each other, as far as a parity sketch
+    allows a link.  So a large group of copies is compared with a few of its
     members, not pair by pair, and no link between components is missed.
     """
     rows = docs.select(key.alias("key"), order.cast("long").alias("order"), F.col(text).alias("text"))
     signatures = Signatures(percent, parts)
 
-    def sign(batches):
+    def describe(batches):
         for batch in pieces(batches, "text"):
             sets = shingle_sets(batch.column("text"), n)
-            identity = [int(mixed(s).sum()) + len(s) & (1 << 64) - 1 if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("key"), batch.column("order"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([i if i is None else i - (i >> 63 << 64) for i in identity], pa.int64()),
-                pa.array([sketch(s).tolist() for s in sets], pa.list_(pa.int64())),
-                pa.array([signatures.of(s).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64()))],
-                ["key", "order", "n_shingles", "set", "sketch", "signatures"])
+                pa.array([identity(s) for s in sets], pa.int64()),
+                pa.array([sketch(s).tolist() for s in sets], pa.list_(pa.int64()))],
+                ["key", "order", "n_shingles", "set", "sketch"])
 
-    signed = stored(rows.mapInArrow(sign, "key bigint, order bigint, n_shingles bigint, set bigint, "
-                                          "sketch array<bigint>, signatures array<bigint>"), "shingle-signatures")
-
-    # Signatures of two or more different sets.
-    single = (signed.where("n_shingles > 0").select("set", "signatures").dropDuplicates(["set"])
-              .select("set", F.explode("signatures").alias("signature")))
-    bucket = Window.partitionBy("signature")
-    shared = stored(single.withColumn("sets", F.count("*").over(bucket)).where("sets > 1").drop("sets"),
-                    "shared-signatures")
-    candidates = shared.select("set").distinct()
-    nodes = signed.join(candidates, "set").groupBy("set").agg(
-        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("key").alias("key"))
-    nodes = stored(nodes, "candidate-sets")
-    # A representative's text gives the set itself again, for the exact comparison.
-    chosen = nodes.select("set", "key").join(rows.select("key", "text"), "key").select("set", "text")
+    def sign(batches):
+        signed: set[int] = set()  # equal sets of one partition sign once
+        for batch in pieces(batches, "text"):
+            found = []
+            for elements in shingle_sets(batch.column("text"), n):
+                name = identity(elements)
+                if name is not None and name not in signed:
+                    signed.add(name)
+                    values = signatures.of(elements).view(np.int64)
+                    found.append((np.full(len(values), name), values))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                                 ["set", "signature"])
 
     def elements(batches):
         for batch in pieces(batches, "text"):
@@ -199,7 +202,21 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
             yield pa.RecordBatch.from_arrays([batch.column("set"), pa.array(sets, pa.list_(pa.int64()))],
                                              ["set", "elements"])
 
-    sets = stored(chosen.mapInArrow(elements, "set bigint, elements array<bigint>"), "candidate-elements")
+    described = stored(rows.mapInArrow(describe, "key bigint, order bigint, n_shingles bigint, set bigint, "
+                                                 "sketch array<bigint>"), "shingle-sets")
+
+    # Signatures of two or more different sets, each with its first sets in hash order as hubs.
+    bucket = Window.partitionBy("signature")
+    ranked = bucket.orderBy(F.xxhash64("set"), "set").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = stored(rows.select("text").mapInArrow(sign, "set bigint, signature bigint").repartition("signature")
+                    .dropDuplicates(["signature", "set"]).withColumn("sets", F.count("*").over(bucket))
+                    .withColumn("hubs", F.array(*(F.nth_value("set", i + 1).over(ranked) for i in range(HUBS))))
+                    .where("sets > 1"), "shared-signatures")
+    about = described.where("n_shingles > 0").groupBy("set").agg(
+        F.struct(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).alias("about"),
+        F.min("key").alias("key"))
+    about = stored(shared.select("set").distinct().join(about, "set"), "candidate-sets")
 
     def possible(a: str, b: str) -> Column:
         """Whether sizes and sketches allow the similarity."""
@@ -210,39 +227,37 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
                 & (bits * (100 + percent) <= (100 - percent) * (size + other)))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The (a, b) pairs that are similar indeed."""
+        """The (a, b) pairs that are similar indeed: only their texts are read again, for the sets themselves."""
+        pairs = stored(pairs, "possible-links")
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(about, "set")
+        sets = stored(asked.select("set", "key").join(rows.select("key", "text"), "key").select("set", "text")
+                      .mapInArrow(elements, "set bigint, elements array<bigint>"), "compared-sets")
         left = sets.select(F.col("set").alias("a"), F.col("elements").alias("x"))
         right = sets.select(F.col("set").alias("b"), F.col("elements").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
-        return (pairs.join(left, "a").join(right, "b")
-                .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
-
-    about = nodes.select("set", F.struct("n", "sketch").alias("about"))
+        return stored(pairs.join(left, "a").join(right, "b").where(
+            100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b").distinct(), "links")
 
     def components(edges: DataFrame) -> DataFrame:
         return connected_components(edges.select(F.lit(0).alias("g"), "a", "b")).select(
             F.col("node").alias("set"), F.col("component").alias("part"))
 
-    links, left = None, shared.join(about, "set").withColumn("part", F.col("set"))
-    for turn in range(STARS):
-        # Each set against one hub of each of its signatures, another one every time.
-        hub = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "part", "about")).over(bucket)
-        stars = (left.withColumn("hub", hub).where("part != hub.part").where(possible("about", "hub.about"))
-                 .select(F.col("set").alias("a"), F.col("hub.set").alias("b")).distinct())
-        new = linked(stars)
-        links = stored(new if links is None else links.unionByName(new), "star-links")
-        placed = about.join(components(links), "set", "left").withColumn("part", F.coalesce("part", "set"))
-        # Signatures whose sets are all connected by now have nothing more to tell.
-        left = stored(left.select("signature", "set").join(placed, "set")
-                      .withColumn("low", F.min("part").over(bucket)).withColumn("high", F.max("part").over(bucket))
-                      .where("low < high").drop("low", "high"), "open-signatures")
-    # What the stars left apart: pairs from different components that share a signature.
+    # Every set against the hubs of its signatures.
+    stars = shared.select(F.col("set").alias("a"), F.explode("hubs").alias("b")).where("a != b").distinct()
+    for side, name in (("a", "p"), ("b", "q")):
+        stars = stars.join(about.select(F.col("set").alias(side), F.col("about").alias(name)), side)
+    links = linked(stars.where(possible("p", "q")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                   .distinct())
+    # What is left: pairs without a hub, from different components, that share a signature.
+    placed = about.drop("key").join(components(links), "set", "left").withColumn("part", F.coalesce("part", "set"))
+    left = (shared.where(F.col("sets") > HUBS + 1).where(~F.array_contains("hubs", F.col("set")))
+            .select("signature", "set").join(placed, "set"))
     one, two = (left.select("signature", *(F.col(c).alias(f"{c}{i}") for c in ("set", "part", "about"))) for i in (1, 2))
     across = (one.join(two, "signature").where((F.col("part1") < F.col("part2")) & possible("about1", "about2"))
               .select(F.col("set1").alias("a"), F.col("set2").alias("b")).distinct())
-    final = components(stored(links.unionByName(linked(across)), "links"))
+    final = components(links.unionByName(linked(across)))
 
-    named = signed.select("key", "order", "n_shingles", "set").join(final, "set", "left").withColumn(
+    named = described.select("key", "order", "n_shingles", "set").join(final, "set", "left").withColumn(
         "part", F.coalesce("part", "set"))
     lowest = named.where("part is not null").groupBy("part").agg(F.min("order").alias("component"))
     return named.join(lowest, "part", "left").select(
