@@ -19,8 +19,8 @@ _LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint6
 _SPACE = np.array([c in (9, 10, 11, 12, 13, 32) for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-# 64-bit words of the parity sketch that rules out pairs cheaply.
-SKETCH = 8
+# 64-bit words of the parity sketches that rule out pairs: a small one for all, a fine one for the rest.
+SKETCH, FINE = 8, 64
 # Sets of a signature that all its others are compared with before pairs are formed.
 HUBS = 3
 
@@ -98,7 +98,7 @@ class Signatures:
     sets still share one: this drops near-empty, frequent signatures.
     """
 
-    def __init__(self, percent: int, parts: int = 2, slack: int = 1):
+    def __init__(self, percent: int, parts: int = 3, slack: int = 1):
         self.percent, self.parts, self.slack = percent, parts, slack
         self.width = 2 * math.log(100 / percent)
         self.subsets = [list(c) for c in combinations(range(parts), parts - slack)]
@@ -141,9 +141,9 @@ class Signatures:
         return np.concatenate(out)
 
 
-def sketch(elements: np.ndarray) -> np.ndarray:
+def sketch(elements: np.ndarray, words: int = SKETCH) -> np.ndarray:
     """Parities of the elements' hash buckets: sets that differ in d elements differ in d bits at most."""
-    odd = np.bincount((elements >> np.uint64(20)) % np.uint64(64 * SKETCH), minlength=64 * SKETCH) & 1
+    odd = np.bincount((elements >> np.uint64(20)) % np.uint64(64 * words), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -155,7 +155,7 @@ def identity(elements: np.ndarray) -> int | None:
 
 
 def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n: int = 5,
-            percent: int = 80, parts: int = 2) -> DataFrame:
+            percent: int = 80, parts: int = 3) -> DataFrame:
     """(key, order, n_shingles, component) of every row.
 
     Two documents link when their sets of ``n``-word shingles have a Jaccard
@@ -179,8 +179,8 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
             yield pa.RecordBatch.from_arrays([
                 batch.column("key"), batch.column("order"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([identity(s) for s in sets], pa.int64()),
-                pa.array([sketch(s).tolist() for s in sets], pa.list_(pa.int64()))],
-                ["key", "order", "n_shingles", "set", "sketch"])
+                *(pa.array([sketch(s, words) for s in sets], pa.list_(pa.int64())) for words in (SKETCH, FINE))],
+                ["key", "order", "n_shingles", "set", "sketch", "fine"])
 
     def sign(batches):
         signed: set[int] = set()  # equal sets of one partition sign once
@@ -203,7 +203,7 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
                                              ["set", "elements"])
 
     described = stored(rows.mapInArrow(describe, "key bigint, order bigint, n_shingles bigint, set bigint, "
-                                                 "sketch array<bigint>"), "shingle-sets")
+                                                 "sketch array<bigint>, fine array<bigint>"), "shingle-sets")
 
     # Signatures of two or more different sets, each with its first sets in hash order as hubs.
     bucket = Window.partitionBy("signature")
@@ -219,24 +219,37 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
     about = stored(shared.select("set").distinct().join(about, "set"), "candidate-sets")
 
     def possible(a: str, b: str) -> Column:
-        """Whether sizes and sketches allow the similarity."""
+        """Whether sizes and sketches allow the similarity: sets differ in as many elements as sketches in bits."""
         size, other = F.col(f"{a}.n"), F.col(f"{b}.n")
-        bits = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)),
-                   F.lit(0))
+        bits = F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                           F.lit(0), lambda x, y: x + y) if a.startswith("fine") else sum((F.bit_count(
+                               F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH)), F.lit(0))
         return ((100 * F.least(size, other) >= percent * F.greatest(size, other))
                 & (bits * (100 + percent) <= (100 - percent) * (size + other)))
 
+    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        """``pairs`` with ``column`` of each side's set as ``column``_a and ``column``_b."""
+        for side in ("a", "b"):
+            pairs = pairs.join(table.select(F.col("set").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs
+
+    def keys_of(pairs: DataFrame) -> DataFrame:
+        # Stored first, so that Spark knows how small it is before it reads the other side.
+        return stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(about, "set")
+                      .select("set", "key"), "compared-keys")
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The (a, b) pairs that are similar indeed: only their texts are read again, for the sets themselves."""
-        pairs = stored(pairs, "possible-links")
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(about, "set")
-        sets = stored(asked.select("set", "key").join(rows.select("key", "text"), "key").select("set", "text")
+        pairs = stored(pairs, "sketched-pairs")
+        fine = described.select("key", F.struct(F.col("n_shingles").alias("n"), F.col("fine").alias("sketch")).alias("fine"))
+        fine = keys_of(pairs).join(fine, "key").dropDuplicates(["set"])
+        pairs = stored(both(pairs, fine, "fine").where(possible("fine_a", "fine_b")).select("a", "b"), "possible-links")
+        sets = stored(keys_of(pairs).join(rows.select("key", "text"), "key").select("set", "text")
                       .mapInArrow(elements, "set bigint, elements array<bigint>"), "compared-sets")
-        left = sets.select(F.col("set").alias("a"), F.col("elements").alias("x"))
-        right = sets.select(F.col("set").alias("b"), F.col("elements").alias("y"))
-        both = F.size(F.array_intersect("x", "y"))
-        return stored(pairs.join(left, "a").join(right, "b").where(
-            100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b").distinct(), "links")
+        common = F.size(F.array_intersect("elements_a", "elements_b"))
+        union = F.size("elements_a") + F.size("elements_b") - common
+        return stored(both(pairs, sets, "elements").where(100 * common >= percent * union).select("a", "b").distinct(),
+                      "links")
 
     def components(edges: DataFrame) -> DataFrame:
         return connected_components(edges.select(F.lit(0).alias("g"), "a", "b")).select(
@@ -244,10 +257,8 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
 
     # Every set against the hubs of its signatures.
     stars = shared.select(F.col("set").alias("a"), F.explode("hubs").alias("b")).where("a != b").distinct()
-    for side, name in (("a", "p"), ("b", "q")):
-        stars = stars.join(about.select(F.col("set").alias(side), F.col("about").alias(name)), side)
-    links = linked(stars.where(possible("p", "q")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .distinct())
+    links = linked(both(stars, about, "about").where(possible("about_a", "about_b"))
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     # What is left: pairs without a hub, from different components, that share a signature.
     placed = about.drop("key").join(components(links), "set", "left").withColumn("part", F.coalesce("part", "set"))
     left = (shared.where(F.col("sets") > HUBS + 1).where(~F.array_contains("hubs", F.col("set")))
