@@ -202,15 +202,17 @@ def ticket_rate_report(spark: SparkSession, data_dir: str, table: str | None = N
     return order_report(stored)
 
 
-def ingest_load(spark: SparkSession, loads: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+def ingest_load(spark: SparkSession, loads: DataFrame, target: str,
+                load_id: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge one load of raw tickets into the typed table at ``target``/tickets.
 
     Only the issue months present in the load are rewritten (dynamic partition
     overwrite): each becomes the distinct union of its stored rows and the
     load's valid rows, so exact repeats collapse across loads too and a rerun
     of the same load changes nothing.  Rejected rows are added to
-    ``target``/quarantine under a folder per load.  Returns (valid, rejected)
-    of this load.
+    ``target``/quarantine under a folder per load, named by ``load_id`` or by
+    default by a digest of the rejected rows.  Returns (valid, rejected) of
+    this load.
     """
     valid, rejected = split_valid_tickets(loads)
     valid = cut_lineage(valid)
@@ -224,9 +226,10 @@ def ingest_load(spark: SparkSession, loads: DataFrame, target: str) -> tuple[Dat
         merged = valid
     (merged.repartitionByRange("issue_month", "summons_number").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy("issue_month").parquet(table))
-    load_id = valid.agg(F.max("loaded_at")).first()[0]
-    tag = str(load_id).replace(" ", "T").replace(":", "") if load_id else "empty"
-    rejected.write.mode("overwrite").parquet(f"{target}/quarantine/load={tag}")
+    if load_id is None:
+        n, digest = rejected.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        load_id = f"{n}-{digest or 0}"
+    rejected.write.mode("overwrite").parquet(f"{target}/quarantine/load={load_id}")
     return valid, rejected
 
 
@@ -259,13 +262,13 @@ def upsert_current(spark: SparkSession, table_dir: str, loads: DataFrame) -> Dat
     """Merge ``loads`` into the current-tickets table at ``table_dir``; return the new version.
 
     Each merge reads the newest snapshot (folder v=N), keeps the latest version
-    of every summons and writes snapshot v=N+1, so readers of v=N are never
-    disturbed.  Merging the same loads again yields the same rows.
+    of every summons and writes the next free number, so readers of v=N are never
+    disturbed and what an interrupted merge left is passed over.  Merging the same loads again yields the same rows.
     """
     versions = snapshot_versions(spark, table_dir)
     current = (spark.read.schema(TICKETS).parquet(f"{table_dir}/v={versions[-1]}")
                if versions else None)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = max([0, *snapshot_versions(spark, table_dir, unfinished=True)]) + 1
     merge_current(current, loads).write.mode("errorifexists").parquet(f"{table_dir}/v={nxt}")
     return spark.read.schema(TICKETS).parquet(f"{table_dir}/v={nxt}")
 

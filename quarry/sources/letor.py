@@ -31,7 +31,8 @@ def read_docnos(lines: DataFrame, letor: bool = False, text: str = "value") -> D
 
 
 def parse_letor(lines: DataFrame, text: str = "value", n_features: int = N_FEATURES) -> DataFrame:
-    """Typed rows (qid, label, docno, features) of the data lines; other lines drop out.
+    """Typed rows (qid, label, docno, features) of the data lines; other lines drop out,
+    also those with numbers too large for their type.
 
     Features is an array of ``n_features`` doubles, position i - 1 holding
     index i (its first occurrence), missing indexes 0.  docno is the word after
@@ -41,16 +42,17 @@ def parse_letor(lines: DataFrame, text: str = "value", n_features: int = N_FEATU
     """
     body = F.substring_index(F.col(text), "#", 1)
     indexes = F.regexp_extract_all(body, F.lit(r"(?:^|\s)([0-9]+):"), F.lit(1))
-    in_range = F.forall(indexes, lambda k: (k.cast("int") >= 1) & (k.cast("int") <= n_features))
+    in_range = F.forall(indexes, lambda k: F.coalesce(k.try_cast("int").between(1, n_features), F.lit(False)))
     data = lines.where(~F.col(text).startswith("#") & body.rlike(DATA_LINE) & in_range)
     tokens = F.split(F.trim(F.regexp_replace(body, r"\s+", " ")), " ")
     features = F.array(*[
         F.coalesce(F.regexp_extract(body, rf"(?:^|\s){i}:(\S+)", 1).try_cast("double"), F.lit(0.0))
         for i in range(1, n_features + 1)])
-    return data.select(
+    label, qid = tokens.getItem(0).try_cast("int"), F.substring(tokens.getItem(1), 5, 1 << 20).try_cast("long")
+    return data.where(label.isNotNull() & qid.isNotNull()).select(
         *[c for c in lines.columns if c != text],
-        tokens.getItem(0).cast("int").alias("label"),
-        F.substring(tokens.getItem(1), 5, 1 << 20).cast("long").alias("qid"),
+        label.alias("label"),
+        qid.alias("qid"),
         features.alias("features"),
         _first_match(F.col(text), r"#docid\s*=\s*(\S+)").alias("docno"),
     )

@@ -29,13 +29,16 @@ RESPONSE = T.StructType([
 def read_volumes(responses: DataFrame, body: str = "body") -> DataFrame:
     """One typed row per element of ``items`` in each stored response body.
 
-    Bodies are parsed with an explicit schema in permissive mode: NULL,
-    truncated or otherwise invalid JSON, and bodies without an ``items`` array,
-    yield no rows instead of failing the job.  ``pos`` is the 0-based place of
+    Bodies are parsed with an explicit schema as the only element of a JSON
+    array, so text after the document shows: NULL, truncated or otherwise
+    invalid JSON, several documents in one body, and bodies without an
+    ``items`` array yield no rows instead of failing the job.  ``pos`` is the 0-based place of
     the volume in its response.
     """
-    parsed = responses.select(
-        "*", F.from_json(F.col(body), RESPONSE, {"mode": "PERMISSIVE"}).alias("__doc"))
+    documents = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(RESPONSE), {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = responses.select("*", documents.alias("__docs")).select(
+        *responses.columns, F.when(F.size("__docs") == 1, F.get("__docs", F.lit(0))).alias("__doc"))
     items = parsed.select("*", F.posexplode(F.col("__doc.items")).alias("pos", "__item"))
     info = F.col("__item.volumeInfo")
     return items.select(

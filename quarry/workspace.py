@@ -8,7 +8,6 @@ registered as the checkpoint directory, so checkpoint() keeps working.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="quarry-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/quarry-work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -53,15 +52,21 @@ def keep(df):
     return df
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers N of the snapshot folders ``v=N`` under ``table_dir``, ascending."""
+def versions(spark: SparkSession, table_dir: str, unfinished: bool = False) -> list[int]:
+    """Numbers N of the finished snapshot folders ``v=N`` under ``table_dir``, ascending.
+
+    A folder counts once its write has left the ``_SUCCESS`` marker, so a write
+    that was interrupted is never read.  With ``unfinished`` such folders are
+    listed too: their numbers are taken.
+    """
     if not path_exists(spark, table_dir):
         return []
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()
+                  and (unfinished or fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{n}/_SUCCESS"))))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
