@@ -142,8 +142,8 @@ def weigh(root: Node) -> list[Node]:
     return nodes
 
 
-def main_nodes(root: Node) -> list[Node]:
-    """The subtree with the greatest density sum, and its equals in density beside the path to the body."""
+def main_node(root: Node) -> Node:
+    """The subtree with the greatest density sum, widened while its neighbours are as dense as the path to the body."""
     nodes = weigh(root)
     best = max(nodes, key=lambda n: n.total)
     path, node = [best], best
@@ -157,7 +157,7 @@ def main_nodes(root: Node) -> list[Node]:
         others = [p for p in node.parts if not isinstance(p, str) and p is not top and p.chars]
         if any(p.density >= threshold for p in others):
             top = node
-    return [top]
+    return top
 
 
 def main_text(html: str | None) -> str:
@@ -165,21 +165,18 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines, line = [], []
-    for top in main_nodes(parse(html)):
-        stack: list = [top]
-        while stack:
-            part = stack.pop()
-            if isinstance(part, str):
-                line.append(part)
-            elif part is None:
-                lines.append("".join(line))
-                line = []
-            elif part.tag in BLOCKS:
-                stack += [None, *reversed(part.parts), None]
-            else:
-                stack += reversed(part.parts)
-        lines.append("".join(line))
-        line = []
+    stack: list = [None, main_node(parse(html))]
+    while stack:
+        part = stack.pop()
+        if isinstance(part, str):
+            line.append(part)
+        elif part is None:
+            lines.append("".join(line))
+            line = []
+        elif part.tag in BLOCKS:
+            stack += [None, *reversed(part.parts), None]
+        else:
+            stack += reversed(part.parts)
     squeezed = (" ".join(unescape(x).split()) for x in lines if x)
     return "\n".join(x for x in squeezed if x)
 
