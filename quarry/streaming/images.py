@@ -12,20 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.functions.images import file_name
-from quarry.operators.ordering import with_row_index
-from quarry.plans.images import CATALOG_PREFIX, list_images
+from quarry.plans.images import CATALOG_PREFIX, INGESTED, assign_ids, list_images, with_content
 from quarry.sources.files import store_files
 from quarry.sources.gallery import catalog_files
 from quarry.sources.tables import IMAGES
-from quarry.streaming.common import (file_stream, high_water, read_batches, record_high_water,
+from quarry.streaming.common import (MARKS, file_stream, high_water, read_batches, record_high_water,
                                      run_until_caught_up, write_batch)
-
-INGESTED = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
-                         T.StructField("path", T.StringType()), T.StructField("source", T.StringType())])
-
+from quarry.workspace import cut_lineage
 
 def stream_image_ingest(spark: SparkSession, uploads_dir: str, checkpoint: str, listing: DataFrame,
                         ingested_path: str, storage_prefix: str,
@@ -33,23 +27,19 @@ def stream_image_ingest(spark: SparkSession, uploads_dir: str, checkpoint: str,
     """Ingest newly arrived upload records against the starting catalog in ``listing``."""
     start_catalog = list_images(catalog_files(listing, catalog_prefix))
     uploads = file_stream(spark, uploads_dir, IMAGES, files_per_batch)
-    base_high = int(start_catalog.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     marks = ingested_path.rstrip("/") + "_marks"
+    # The starting id is stored once, as the mark before batch 0: later listings hold the stored files too.
+    if read_batches(spark, marks, MARKS, before=0).isEmpty():
+        record_high_water(spark, marks, -1, start_catalog.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        start = high_water(spark, marks, batch_id, base_high) + 1
-        numbered = with_row_index(batch, ["modified_at", "path"], out="id", start=start)
-        fname = file_name(F.col("path"))
-        new = numbered.select(
-            "id", fname.alias("name"),
-            F.concat(F.lit(catalog_prefix), F.col("id").cast("string"), F.lit("_"), fname).alias("path"),
-            F.col("path").alias("source"), "content").cache()
-        physical = new.select(F.concat(F.lit(storage_prefix),
-                                       F.substring_index("path", "/", -1)).alias("path"), "content")
+        start = high_water(spark, marks, batch_id, 0) + 1
+        new = cut_lineage(assign_ids(batch, start, catalog_prefix))
+        physical = with_content(new, batch).select(
+            F.concat(F.lit(storage_prefix), F.substring_index("path", "/", -1)).alias("path"), "content")
         store_files(physical).write.format("noop").mode("overwrite").save()
-        write_batch(new.drop("content"), ingested_path, batch_id)
+        write_batch(new, ingested_path, batch_id)
         record_high_water(spark, marks, batch_id, start - 1 + new.count())
-        new.unpersist()
 
     run_until_caught_up(uploads, checkpoint, handle)
 
@@ -57,6 +47,6 @@ def stream_image_ingest(spark: SparkSession, uploads_dir: str, checkpoint: str,
 def current_catalog(spark: SparkSession, listing: DataFrame, ingested_path: str,
                     catalog_prefix: str = CATALOG_PREFIX) -> DataFrame:
     """Starting catalog plus every upload ingested so far: id, name, path."""
-    start = list_images(catalog_files(listing, catalog_prefix))
     added = read_batches(spark, ingested_path, INGESTED).select("id", "name", "path")
+    start = list_images(catalog_files(listing, catalog_prefix).join(added.select("path"), "path", "left_anti"))
     return start.unionByName(added)

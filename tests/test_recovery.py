@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from quarry.plans import images
 from quarry.plans.rates import ingest_load, upsert_current
 from quarry.sources.letor import parse_letor
-from quarry.sources.tables import TICKETS
+from quarry.sources.tables import IMAGES, TICKETS
 from quarry.sources.volumes import read_volumes
 
 
@@ -44,3 +45,22 @@ def test_oversized_numbers_give_no_row(spark):
     lines = ["1 qid:7 1:0.5 #docid = D", "1 qid:7 99999999999:1", "99999999999 qid:7 1:1", "1 qid:99999999999999999999 1:1"]
     rows = parse_letor(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
     assert [(r.qid, r.label) for r in rows] == [(7, 1)]
+
+
+def test_uploads_keep_their_ids_once_the_stored_files_are_listed(spark, tmp_path):
+    time, snapshot, storage = dt.datetime(2024, 1, 1), str(tmp_path / "snapshot"), f"file:{tmp_path}/gallery/"
+
+    def ingest(name, *paths):
+        rows = [(p, time, 1, p.rsplit("/", 1)[-1].encode()) for p in paths]
+        spark.createDataFrame(rows, IMAGES).write.parquet(f"{tmp_path}/{name}/images.parquet")
+        out = images.image_ingest(spark, f"{tmp_path}/{name}", snapshot, storage).collect()
+        return sorted((r.id, r.name, r.path) for r in out)
+
+    old, a, b, c = (images.CATALOG_PREFIX + "4_old.png", *(images.UPLOADS_PREFIX + n for n in ("a.png", "b.png", "0.png")))
+    first = ingest("first", old, a, b)
+    assert [r[:2] for r in first] == [(4, "old.png"), (5, "a.png"), (6, "b.png")]
+    listed = [r[2] for r in first]
+    assert ingest("again", *listed, a, b) == first
+    assert [r[:2] for r in ingest("later", *listed, a, b, c)] == [r[:2] for r in first] + [(7, "0.png")]
+    assert {p.name: p.read_bytes() for p in (tmp_path / "gallery").glob("*.png")} == {
+        "5_a.png": b"a.png", "6_b.png": b"b.png", "7_0.png": b"0.png"}

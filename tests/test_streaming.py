@@ -3,13 +3,15 @@ equals the batch job on the same rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
 from pyspark.sql import functions as F
 
 from quarry.plans import catalog, images, rates
-from quarry.sources.tables import read_table
+from quarry.sources.gallery import catalog_files
+from quarry.sources.tables import IMAGES, read_table
 from quarry.streaming import images as image_stream
 from quarry.streaming import tickets as ticket_stream
 from quarry.streaming import volumes as volume_stream
@@ -82,10 +84,31 @@ def test_image_ingest_stream_equals_batch(spark, data_root, tmp_path):
     _two_runs(files, source, lambda: image_stream.stream_image_ingest(
         spark, source, ckpt, start, ingested, storage))
     streamed = image_stream.current_catalog(spark, start, ingested)
-    batch, stored = images.ingest_uploads(listing)
+    new = images.ingest_uploads(listing)
+    batch = images.list_images(catalog_files(listing, images.CATALOG_PREFIX)).unionByName(images.list_images(new))
+    stored = images.with_content(new, uploads)
     assert as_bag(streamed.collect()) == as_bag(batch.collect())
     on_disk = sorted(os.listdir(tmp_path / "gallery" / "catalog"))
     assert on_disk == sorted(r["path"].rsplit("/", 1)[-1] for r in stored.collect())
     for r in stored.select("path", "content").collect():
         with open(tmp_path / "gallery" / "catalog" / r["path"].rsplit("/", 1)[-1], "rb") as fh:
             assert fh.read() == bytes(r["content"])
+
+
+def test_a_replayed_upload_batch_keeps_its_ids(spark, tmp_path):
+    """The progress of the last batch is lost after its files were stored and listed."""
+    time = dt.datetime(2024, 1, 1)
+
+    def listing(*paths):
+        return spark.createDataFrame([(p, time, 1, b"x") for p in paths], IMAGES)
+
+    source, ckpt, ingested = (str(tmp_path / n) for n in ("arrivals", "ckpt", "ingested"))
+    listing(images.UPLOADS_PREFIX + "a.png", images.UPLOADS_PREFIX + "b.png").coalesce(1).write.parquet(source)
+    former, found = [images.CATALOG_PREFIX + "7_old.png"], []
+    for _ in range(2):
+        image_stream.stream_image_ingest(spark, source, ckpt, listing(*former), ingested, f"file:{tmp_path}/gallery/")
+        found.append(as_bag(image_stream.current_catalog(spark, listing(*former), ingested).collect()))
+        former = [r[2] for r in found[0]]
+        for commit in (tmp_path / "ckpt" / "commits").iterdir():
+            commit.unlink()
+    assert found[0] == found[1] and [r[0] for r in found[0]] == [7, 8, 9]
