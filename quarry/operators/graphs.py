@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from quarry.workspace import cut_lineage
 
 
-def _double(step: DataFrame) -> DataFrame:
-    """One doubling round: every node looks twice as far ahead, keeping the smallest node seen."""
-    ahead = step.select(F.col("g"), F.col("v").alias("t"), F.col("t").alias("t2"),
+def _double(step: DataFrame, known: DataFrame) -> DataFrame:
+    """One doubling round: the nodes of ``step`` look twice as far ahead through those of ``known``."""
+    ahead = known.select(F.col("g"), F.col("v").alias("t"), F.col("t").alias("t2"),
                         F.col("m").alias("m2"))
     return step.join(ahead, ["g", "t"]).select(
         "g", "v", F.col("t2").alias("t"), F.least("m", "m2").alias("m"))
@@ -44,8 +44,9 @@ def find_cycles(edges: DataFrame, graph: str, src: str, dst: str) -> DataFrame:
     largest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, (largest - 1).bit_length())
     for _ in range(rounds):
-        targets = step.select("g", F.col("t").alias("v"))
-        step = cut_lineage(_double(step).join(targets, ["g", "v"], "left_semi"))
+        # Nodes that no one points to leave before the doubling join; distinct targets split a popular one.
+        targets = step.select("g", F.col("t").alias("v")).distinct()
+        step = cut_lineage(_double(step.join(targets, ["g", "v"], "left_semi"), step))
     sizes = step.groupBy("g", F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).alias("cycle_length"))
     return (step.withColumnRenamed("m", "cycle_id").join(sizes, ["g", "cycle_id"])
                 .select(F.col("g").alias(graph), F.col("v").alias("node"), "cycle_id", "cycle_length"))
@@ -65,7 +66,7 @@ def _edge_digest(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(g, node, component): the smallest node reachable from each node of each graph.
 
     ``edges`` has columns g, a, b (undirected; nodes are compared within a
@@ -78,7 +79,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
              .where(F.col("a") != F.col("b")).distinct()
     e = cut_lineage(e)
     digest = _edge_digest(e)
-    for _ in range(max_rounds):
+    while True:
         # Large star: every neighbour larger than u is linked to u's smallest neighbour-or-self.
         both = e.select("g", F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             e.select("g", F.col("b").alias("u"), F.col("a").alias("v")))
@@ -100,8 +101,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         if new_digest == digest:
             break
         digest = new_digest
-    else:
-        raise RuntimeError("connected components did not converge")
     both = e.select("g", F.col("a").alias("node"), F.col("a").alias("nb")).unionByName(
         e.select("g", F.col("b").alias("node"), F.col("a").alias("nb")))
     return both.groupBy("g", "node").agg(F.min("nb").alias("component"))

@@ -1,30 +1,14 @@
-"""Join helpers: lookups against small dimensions with a checked size."""
+"""Join helpers: lookups against dimensions, which Spark broadcasts when their measured size allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for a broadcast join only when it has at most ``limit`` rows.
-
-    Larger dimensions are returned unmarked, so the planner falls back to a
-    shuffled join (and adaptive execution may still broadcast them at runtime
-    once their real size is known).
-    """
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
 def lookup_replace(df: DataFrame, column: str, lookup: DataFrame, key: str, value: str,
                    out: str) -> DataFrame:
     """Replace codes in ``column`` by ``lookup``'s value; unmatched codes stay as they are."""
-    lk = checked_broadcast(lookup.select(F.col(key).alias("__k"), F.col(value).alias("__v")))
+    lk = lookup.select(F.col(key).alias("__k"), F.col(value).alias("__v"))
     joined = df.join(lk, F.col(column) == F.col("__k"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__v"), F.col(column))).drop("__k", "__v")
 
@@ -32,9 +16,8 @@ def lookup_replace(df: DataFrame, column: str, lookup: DataFrame, key: str, valu
 def latest_per_key(df: DataFrame, key: str, order: list[Column | str]) -> DataFrame:
     """One row per ``key``: the row that is greatest by ``order`` (NULLs lowest).
 
-    Uses ``max_by`` over a struct of the whole row, so the choice is made with
-    partial (map-side) aggregation and no sort of a key's rows; a hot key is
-    reduced on every map task before the shuffle.
+    Uses ``max_by`` over a struct of the whole row, which aggregates partially:
+    every map task reduces a hot key to one row before the shuffle.
     """
     cols = df.columns
     ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
@@ -51,7 +34,7 @@ def keep_known_keys(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None
 def per_capita(counts: DataFrame, populations: DataFrame, key: str, count: str = "n",
                population: str = "population", out: str = "rate") -> DataFrame:
     """Counts divided by the entity's population (inner join); NULL when the population is 0."""
-    joined = counts.join(checked_broadcast(populations), key)
+    joined = counts.join(populations, key)
     return joined.withColumn(out, F.try_divide(F.col(count).cast("double"),
                                                F.col(population).cast("double")))
 

@@ -59,42 +59,27 @@ def dense_codes(df: DataFrame, column: str, order: str, out: str, start: int = 1
     comes from a partially aggregated group-by, the codes from a row index over
     those distinct values, and they are joined back on ``column``.
     """
-    from quarry.operators.joins import checked_broadcast
-
     first = df.groupBy(column).agg(F.min(order).alias("__first"))
     coded = with_row_index(first, ["__first", column], out=out, start=start).drop("__first")
-    return df.join(checked_broadcast(coded), column, "left")
-
-
-# Largest group (rows) that one task sorts for a windowed rank; bigger groups are
-# ranked through the distributed row index instead.
-HOT_GROUP_ROWS = 5_000_000
+    return df.join(coded, column, "left")
 
 
 def rank_in_groups(df: DataFrame, group: str, order: list[str | Column], out: str = "rank",
-                   hot_group_rows: int | None = None) -> DataFrame:
+                   size: str | None = None) -> DataFrame:
     """Add ``out``: position from 1 of each row within its group, in ``order``.
 
-    ``order`` should make rows unique within a group.  A windowed
-    ``row_number`` sorts each group in one task, which is right for ordinary
-    groups.  When the largest group exceeds ``hot_group_rows`` (measured with a
-    partially aggregated count), rows are instead numbered in (group, order)
-    by the range-partitioned row index, which splits a hot group across many
-    tasks, and the rank is the row number minus the group's first row number.
+    ``order`` should make rows unique within a group.  Rows are numbered in
+    (group, order) by the range-partitioned row index, which spreads a hot group
+    over many tasks; the rank is the row's number minus the group's first one.
+    NULL is a group of its own.  ``size`` names a column for the group's row count.
     """
-    from quarry.operators.joins import checked_broadcast
-
-    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        w = Window.partitionBy(group).orderBy(*order_cols)
-        return df.withColumn(out, F.row_number().over(w))
     idx = with_row_index(df, [F.col(group)] + order_cols, out="__gpos")
-    first = idx.groupBy(group).agg(F.min("__gpos").alias("__first"))
-    ranked = idx.join(checked_broadcast(first), group)
-    return ranked.withColumn(out, (F.col("__gpos") - F.col("__first") + 1).cast("int")).drop(
-        "__gpos", "__first")
+    groups = idx.groupBy(F.col(group).alias("__group")).agg(
+        F.min("__gpos").alias("__first"), F.count(F.lit(1)).alias("__size"))
+    ranked = idx.join(groups, F.col(group).eqNullSafe(F.col("__group")))
+    return ranked.select(*df.columns, (F.col("__gpos") - F.col("__first") + 1).cast("int").alias(out),
+                         *([F.col("__size").alias(size)] if size else []))
 
 
 def grouped_prefix_sum(df: DataFrame, group: str, order: list[str | Column], value: str,
@@ -108,17 +93,15 @@ def grouped_prefix_sum(df: DataFrame, group: str, order: list[str | Column], val
     table with one row per partition and group.  ``order`` must be unique
     within a group.
     """
-    from quarry.operators.joins import checked_broadcast
-
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = cut_lineage(df.repartitionByRange(_parts(df, partitions), F.col(group), *order_cols)
                            .withColumn("__pid", F.spark_partition_id()))
     inside = Window.partitionBy("__pid", group).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("__run", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    totals = ranged.groupBy("__pid", group).agg(F.sum(value).alias("__tot"))
-    earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select("__pid", group, F.coalesce(F.sum("__tot").over(earlier), F.lit(0))
-                          .alias("__carry"))
-    joined = local.join(checked_broadcast(carry), ["__pid", group])
-    return joined.withColumn(out, F.col("__carry") + F.col("__run")).drop("__pid", "__run", "__carry")
+    totals = ranged.groupBy("__pid", F.col(group).alias("__group")).agg(F.sum(value).alias("__tot"))
+    earlier = Window.partitionBy("__group").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(F.col("__pid").alias("__part"), "__group",
+                          F.coalesce(F.sum("__tot").over(earlier), F.lit(0)).alias("__carry"))
+    joined = local.join(carry, (F.col("__pid") == F.col("__part")) & F.col(group).eqNullSafe(F.col("__group")))
+    return joined.select(*df.columns, (F.col("__carry") + F.col("__run")).alias(out))

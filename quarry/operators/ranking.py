@@ -1,7 +1,7 @@
 """Ranking operators over (query, document, label, score) rows.
 
-Queries are groups of rows sharing a key, wherever those rows lie.  Ranks use a
-window partitioned by the query key; top-k filters on ``row_number() <= k`` let
+Queries are groups of rows sharing a key, wherever those rows lie.  Full ranks
+come from the distributed row index; top-k filters on ``row_number() <= k`` let
 Spark insert a partial window-group limit before the shuffle, so each map task
 sends at most k rows per query however large a query is.
 """
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import subtract
-from quarry.operators.ordering import (HOT_GROUP_ROWS, grouped_prefix_sum, rank_in_groups,
-                                      with_row_index)
+from quarry.operators.ordering import grouped_prefix_sum, rank_in_groups, with_row_index
+
+# Unlabelled rows of a group that one task pairs with the group's labelled rows.
+PAIR_BLOCK = 100_000
 
 
 def clean_score(col: str | Column) -> Column:
@@ -26,14 +28,9 @@ def _order(score: str, tiebreak: str) -> list[Column]:
     return [F.desc_nulls_last(clean_score(score)), F.asc(tiebreak)]
 
 
-def rank_within(df: DataFrame, group: str, score: str, tiebreak: str, out: str = "rank",
-                hot_group_rows: int | None = None) -> DataFrame:
-    """Position from 1 by descending score within each group (NULL/NaN last, ties by ``tiebreak``).
-
-    Groups too large for one task are ranked through the distributed row index
-    (see ``rank_in_groups``).
-    """
-    return rank_in_groups(df, group, _order(score, tiebreak), out, hot_group_rows)
+def rank_within(df: DataFrame, group: str, score: str, tiebreak: str, out: str = "rank") -> DataFrame:
+    """Position from 1 by descending score within each group (NULL/NaN last, ties by ``tiebreak``)."""
+    return rank_in_groups(df, group, _order(score, tiebreak), out)
 
 
 def top_k(df: DataFrame, group: str, score: str, tiebreak: str, k: int | None,
@@ -101,8 +98,7 @@ def mean_ndcg(per_group: DataFrame, group: str, column: str = "ndcg") -> DataFra
     return per_group.agg(F.count(F.lit(1)).alias("listings"), F.avg(column).alias("mean_ndcg"))
 
 
-def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str,
-                      hot_group_rows: int | None = None) -> DataFrame:
+def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
     """Share of (clicked, unclicked) pairs in a group where the clicked row scores higher.
 
     NULL and NaN scores are lowest and equal to each other; equal scores count
@@ -116,15 +112,7 @@ def pairwise_accuracy(df: DataFrame, group: str, score: str, label: str,
                 .groupBy(group, "__has", "__s")
                 .agg(F.count_if(F.col("__l") == 1).alias("__pos"),
                      F.count_if(F.col("__l") != 1).alias("__neg")))
-    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
-    largest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= limit:
-        below = Window.partitionBy(group).orderBy("__has", "__s").rowsBetween(
-            Window.unboundedPreceding, -1)
-        counts = counts.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
-    else:
-        # A listing with very many distinct scores: running totals spread over tasks.
-        counts = grouped_prefix_sum(counts, group, ["__has", "__s"], "__neg", "__neg_below")
+    counts = grouped_prefix_sum(counts, group, ["__has", "__s"], "__neg", "__neg_below")
     # Products of counts can pass 64 bits for a hot listing; sum them as decimals.
     big = "decimal(38,0)"
     per_group = counts.groupBy(group).agg(
@@ -157,22 +145,6 @@ def runs(df: DataFrame, key: str, order: str) -> DataFrame:
     return out.select("run_no", key, "start", "stop", (F.col("stop") - F.col("start")).alias("length"))
 
 
-def previous_in_group(df: DataFrame, group: str, order: str, keep: list[str]) -> DataFrame:
-    """Each row's predecessor in its group by ``order``: adds ``prev_<c>`` for ``keep``.
-
-    Rows are numbered in (group, order) order with the distributed row index;
-    the predecessor is the row numbered one less when it has the same group.
-    A hot group is spread over many range partitions instead of one task.
-    """
-    idx = with_row_index(df, [group, order], out="__g")
-    prev = idx.select((F.col("__g") + 1).alias("__g"), F.col(group).alias("__pg"),
-                      *[F.col(c).alias(f"prev_{c}") for c in keep])
-    joined = idx.join(prev, "__g", "left")
-    same = F.col("__pg") == F.col(group)
-    return joined.select(*df.columns, *[F.when(same, F.col(f"prev_{c}")).alias(f"prev_{c}")
-                                        for c in keep])
-
-
 def balanced_sample(df: DataFrame, group: str, order: str, label: str,
                     scope: str = "query") -> DataFrame:
     """Every labelled (label = 1) row, role 'click', plus the row just before it, role 'before'.
@@ -201,7 +173,7 @@ def balanced_sample(df: DataFrame, group: str, order: str, label: str,
 
 
 def pairwise_differences(df: DataFrame, group: str, order: str, label: str, features: str,
-                         tiebreak: str | None = None, hot_group_rows: int | None = None) -> DataFrame:
+                         tiebreak: str | None = None, block: int = PAIR_BLOCK) -> DataFrame:
     """Feature differences of row pairs with different labels in each group.
 
     Within a group rows take 0-based positions i by ``order`` (then
@@ -212,23 +184,18 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
     are built: labelled rows are equi-joined to unlabelled rows of the group.
     """
     sort = [F.asc(order)] + ([F.asc(tiebreak)] if tiebreak else [])
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
-    pos = (rank_in_groups(df, group, sort, "__i", hot_group_rows)
-           .withColumn("__i", F.col("__i") - 1)
-           .join(sizes, group))
-    pos_rows = pos.select(group, order, label, features, "__i", "__n")
-    limit = HOT_GROUP_ROWS if hot_group_rows is None else hot_group_rows
-    largest = sizes.agg(F.max("__n")).first()[0] or 0
-    salts = -(-largest // max(limit, 1)) if largest > limit else 1
-    # Salting: unlabelled rows of a group are spread over `salts` buckets and the
-    # (few) labelled rows are copied into every bucket, so a hot group's pairs
-    # are built by many tasks.  Each pair is still built exactly once.
-    pos_a = (pos_rows.where(F.col(label) == 1)
-             .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("a"))
-    neg_b = (pos_rows.where(F.col(label) != 1)
-             .withColumn("__salt", F.pmod(F.xxhash64(F.col("__i")), F.lit(salts))).alias("b"))
+    rows = (rank_in_groups(df.where(F.col(group).isNotNull()), group, sort, "__i", size="__n")
+            .withColumn("__i", F.col("__i") - 1)
+            .select(group, order, label, features, "__i", "__n"))
+    # Unlabelled rows of a group fall into blocks by position, and the (few) labelled
+    # rows are copied into every block, so many tasks build a hot group's pairs.
+    last_block = F.floor((F.col("__n") - 1) / block)
+    pos_a = (rows.where(F.col(label) == 1)
+             .withColumn("__block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))).alias("a")
+    neg_b = (rows.where(F.col(label) != 1)
+             .withColumn("__block", F.floor(F.col("__i") / block))).alias("b")
     pairs = pos_a.join(neg_b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
-                       & (F.col("a.__salt") == F.col("b.__salt")))
+                       & (F.col("a.__block") == F.col("b.__block")))
     first_is_a = F.col("a.__i") < F.col("b.__i")
     # 64-bit integer arithmetic: positions come from 32-bit row numbers, and the
     # parity of k must be exact however large the group is.

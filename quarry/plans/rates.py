@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import lenient_int, strip_space, year_month
-from quarry.operators.joins import checked_broadcast, latest_per_key, lookup_replace
+from quarry.operators.joins import latest_per_key, lookup_replace
 from quarry.operators.series import period_difference
 from quarry.sources.sinks import save_new_table
 from quarry.sources.tables import TICKETS, read_table
@@ -82,7 +82,7 @@ def rate_report_from_counts(counts: DataFrame, cities: DataFrame) -> DataFrame:
     """The rate report from ticket counts (registration_state, year_month, n)."""
     counts = (counts.where(F.col("registration_state").isNotNull())
                     .withColumnRenamed("registration_state", "state_id"))
-    dim = checked_broadcast(state_dimension(cities))
+    dim = state_dimension(cities)
     report = (counts.join(dim, "state_id", "inner")
                     .withColumn("rate", F.try_divide(F.col("n").cast("double"),
                                                      F.col("population").cast("double"))))

@@ -241,24 +241,29 @@ def test_big_squared_distances_are_exact(spark):
     assert out[1]["distance"] == pytest.approx(math.sqrt(2) * big)
 
 
-@pytest.mark.parametrize("hot", [None, 0])
-def test_hot_groups_rank_the_same_way(spark, data_root, hot):
-    """Forcing the spread-out path (hot=0) gives the same ranks as the windowed one."""
+def test_a_hot_group_ranks_like_a_window(spark):
+    """One listing holds most rows and spans many partitions; rows without a listing are ranked too."""
+    from pyspark.sql import Window
+
     from quarry.operators.ranking import rank_within
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 10 < 7, 1).when(F.col("id") % 10 < 9, F.col("id") % 50).alias("listing_id"),
+        F.col("id").alias("row_id"), F.when(F.col("id") % 11 > 0, F.hash("id") % 100).alias("score"))
+    window = Window.partitionBy("listing_id").orderBy(F.desc_nulls_last("score"), "row_id")
+    expected = rows.withColumn("rank", F.row_number().over(window))
+    got = rank_within(rows, "listing_id", "score", "row_id")
+    assert got.schema["rank"].dataType == expected.schema["rank"].dataType
+    assert got.count() == 20_000 and got.exceptAll(expected).count() == 0
+
+
+def test_pairs_do_not_depend_on_the_block_size(spark, data_root):
     from quarry.sources.tables import read_table
     clicks = read_table(spark, f"{data_root}/odd", "clicklog").select("listing_id", "row_id", "n3")
-    a = rank_within(clicks, "listing_id", "n3", "row_id", hot_group_rows=hot)
-    b = rank_within(clicks, "listing_id", "n3", "row_id")
-    key = lambda rows: sorted((r["row_id"], r["rank"]) for r in rows)
-    assert key(a.collect()) == key(b.collect())
-    pts = read_table(spark, f"{data_root}/odd", "points")
-    assert sorted(map(tuple, sort_by_distance(pts, "group_id", hot).collect())) == sorted(
-        map(tuple, sort_by_distance(pts, "group_id").collect()))
     df = clicks.withColumn("clicked", (F.col("row_id") % 3 == 0).cast("int")).withColumn(
         "f", F.array(F.coalesce(F.col("n3"), F.lit(0.0))))
-    p1 = pairwise_differences(df, "listing_id", "row_id", "clicked", "f", hot_group_rows=hot)
-    p2 = pairwise_differences(df, "listing_id", "row_id", "clicked", "f")
-    assert sorted(map(tuple, p1.collect())) == sorted(map(tuple, p2.collect()))
+    small = pairwise_differences(df, "listing_id", "row_id", "clicked", "f", block=2)
+    whole = pairwise_differences(df, "listing_id", "row_id", "clicked", "f")
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, whole.collect()))
 
 
 def test_components_on_a_long_path(spark):
@@ -348,13 +353,16 @@ def test_ticket_ingest_rerun_writes_each_row_once(spark, data_root, tmp_path):
     assert quarantine.count() > 0 and once + quarantine.count() <= total
 
 
-def test_pairwise_accuracy_hot_path_and_prefix_sums(spark, data_root):
+def test_pairwise_accuracy_counts_every_pair(spark):
+    rows = [(g, i * 7 % 5 if i % 6 else None, int(i % 4 == 0)) for g in (1, 1, 1, 2, None) for i in range(40)]
+    pairs = [(a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[2] == 1 and b[2] == 0]
+    correct = sum(a is not None and (b is None or a > b) for a, b in pairs)
+    got = pairwise_accuracy(spark.createDataFrame(rows, "g int, s int, l int"), "g", "s", "l").first()
+    assert (got["pairs"], got["correct"]) == (len(pairs), correct)
+
+
+def test_prefix_sums_across_partitions(spark):
     from quarry.operators.ordering import grouped_prefix_sum
-    from quarry.sources.tables import read_table
-    clicks = read_table(spark, f"{data_root}/odd", "clicklog")
-    a = pairwise_accuracy(clicks, "listing_id", "n3", "clicked", hot_group_rows=0).first()
-    b = pairwise_accuracy(clicks, "listing_id", "n3", "clicked").first()
-    assert tuple(a) == tuple(b)
     df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"),
                                      (F.col("id") % 7).alias("v"))
     got = grouped_prefix_sum(df, "g", ["o"], "v", "p", partitions=9).collect()
