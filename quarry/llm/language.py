@@ -7,16 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.batches import flat_bytes
+from quarry.llm.batches import flat_bytes, pieces
 from quarry.llm.storage import stored
 from quarry.llm.urls import host_of
 
 # Hash slots for groups of three bytes.
 SLOTS = 1 << 15
+# Tasks that add up the counts of one language.
+PARTS = 8
 # Text evidence counts as at most this many independent groups.
 EVIDENCE = 40.0
 HIDDEN = re.compile(r"<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
@@ -47,29 +50,52 @@ class LanguageModel:
         return self.logs @ counts * (min(EVIDENCE, len(data) - 2) / (len(data) - 2))
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang",
-                       sample_rows: int = 4_000) -> LanguageModel:
-    """Count byte groups by language on at most ``sample_rows`` labelled texts; NULLs are ignored."""
-    rows = (labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).dropna()
-            .limit(sample_rows))
+def group_counts(texts: pa.Array) -> np.ndarray:
+    """How often each hash slot occurs in the texts; no group spans two of them."""
+    data, offsets = flat_bytes(texts)
+    if len(data) < 3:
+        return np.zeros(SLOTS, np.int64)
+    found = slots(data)
+    spanning = np.concatenate([offsets[1:-1] - 2, offsets[1:-1] - 1])
+    return np.bincount(np.delete(found, spanning[(spanning >= 0) & (spanning < len(found))]), minlength=SLOTS)
+
+
+def fit_language_model(labelled: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
+    """Count byte groups by language on all labelled texts; NULLs and languages without any group are ignored.
+
+    Tasks pass on counts, never texts, so every language is learnt however
+    rare it is and wherever its texts are stored, and reruns agree.
+    """
+    rows = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text")).dropna()
+    schema = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("counts", pa.list_(pa.int64()))])
+    columns = "lang string, part int, counts array<bigint>"
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
+        for batch in pieces(batches, "text"):
+            names = batch.column("lang")
+            for name in names.unique().to_pylist():
+                totals[name] = totals.get(name, 0) + group_counts(batch.column("text").filter(pc.equal(names, name)))
+        for name, counts in totals.items():
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"lang": [name] * PARTS, "part": list(range(PARTS)),
+                                                  "counts": list(counts.reshape(PARTS, -1))}, schema)
+
+    def add(batches):
+        totals: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
-            names = np.array(batch.column("lang").to_pylist(), dtype=object)
-            for name in set(names):
-                data, _ = flat_bytes(batch.column("text").filter(pa.array(names == name)))
-                if len(data) > 2:
-                    totals[name] = totals.get(name, 0) + np.bincount(slots(data), minlength=SLOTS)
-        yield pa.RecordBatch.from_pydict(
-            {"lang": list(totals), "counts": [v.tolist() for v in totals.values()]},
-            pa.schema([("lang", pa.string()), ("counts", pa.list_(pa.int64()))]))
-
-    totals: dict[str, np.ndarray] = {}
-    for lang, counts in rows.mapInArrow(count, "lang string, counts array<bigint>").toLocalIterator():
-        totals[lang] = totals.get(lang, 0) + np.array(counts, dtype=float)
-    names = sorted(totals)
-    smooth = np.array([totals[n] for n in names]).reshape(len(names), SLOTS) + 0.5
+            values = batch.column("counts").flatten().to_numpy().reshape(batch.num_rows, -1)
+            for key, counts in zip(zip(batch.column("lang").to_pylist(), batch.column("part").to_pylist()), values):
+                totals[key] = totals.get(key, 0) + counts
+        yield pa.RecordBatch.from_pydict({"lang": [k[0] for k in totals], "part": [k[1] for k in totals],
+                                          "counts": list(totals.values())}, schema)
+
+    sums = rows.mapInArrow(count, columns).repartition("lang", "part").mapInArrow(add, columns).collect()
+    names = sorted({r.lang for r in sums})
+    smooth = np.full((len(names), PARTS, SLOTS // PARTS), 0.5)
+    for lang, part, counts in sums:
+        smooth[names.index(lang), part] += counts
+    smooth = smooth.reshape(len(names), SLOTS)
     return LanguageModel(names, np.log(smooth / smooth.sum(axis=1, keepdims=True)))
 
 

@@ -82,6 +82,18 @@ def test_languages_of_pages(spark):
     assert (found[901].lang, found[902].lang) == ("de", "fr")
 
 
+def test_rare_languages_stored_last_are_learnt(spark):
+    # Made-up texts, stored by language.
+    rows = [("the thing there", "en")] * 6_000 + [("eau oiseau moi", "fr")] * 2
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_language_model(labelled.coalesce(1))
+    assert model.languages == ["en", "fr"]
+    again = language.fit_language_model(labelled.repartition(7))
+    assert again.languages == model.languages and (again.logs == model.logs).all()
+    pages = spark.createDataFrame([(1, "http://a.org/", "<html lang=fr><p>oiseau")], "page_id int, url string, html string")
+    assert language.identify(pages, model).first().lang == "fr"
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
