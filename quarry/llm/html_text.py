@@ -24,8 +24,8 @@ BLOCKS = frozenset(
 # An element that ends by itself when one of these starts inside the same parent.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}, "p": BLOCKS - {"br"}}
-# Elements, roles and class or id words that never hold the article.
-SKIPPED = frozenset("head nav header footer aside form button select menu dialog".split())
+# Elements and roles that never hold the article; class or id words of areas that seldom do.
+SKIPPED = frozenset("head nav header footer aside button select menu dialog".split())
 ROLES = re.compile(r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b""", re.I)
 NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORDS = re.compile(
@@ -33,77 +33,124 @@ WORDS = re.compile(
     r"nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|disqus|replies|respond|related|"
     r"recommend\w*|share|sharing|social|newsletter|subscribe|signup|login|widget|pagination|pager|legal|copyright)"
     r"(?![a-z])", re.I)
+# Names that tell what an element has or is about, not what it is.
+TRAITS = re.compile(r"(?:has|with|without|no|category|tag)-", re.I)
+# What tells that an element is boilerplate: a part of a name, a whole name, or its tag or role.
+PART, NAME, KIND = 1, 2, 3
+# The share of the page's text up to which an area is left out for a part of its name.
+LITTLE = 0.25
 
 
 class Node:
     """An element with its counts of characters and tags, in all and inside links."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "sign", "ended", "chars", "tags", "link_chars", "link_tags", "density",
+                 "total")
 
-    def __init__(self, tag: str, parent: Node | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Node | None, sign: int = 0):
+        self.tag, self.parent, self.sign = tag, parent, sign
+        # Whether it is known where the element ends; some need no end tag.
+        self.ended = tag in CLOSED_BY or tag == "head"
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def boilerplate(tag: str, attributes: str) -> bool:
-    """Whether an element is a menu, header, footer, sidebar, notice, advert, form or comment area."""
+def boilerplate(tag: str, attributes: str) -> int:
+    """What tells that an element is a menu, header, footer, sidebar, notice, advert, form or comment area; 0: nothing."""
     if tag in SKIPPED:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return bool(ROLES.search(attributes)) or any(
-        WORDS.search(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(m))) for m in NAMES.findall(attributes))
+        return KIND
+    if tag in ("html", "body", "article", "main"):
+        return 0
+    if attributes and ROLES.search(attributes):
+        return KIND
+    sign = NAME if tag == "form" else 0
+    for match in NAMES.findall(attributes):
+        for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(match)).split():
+            if WORDS.search(name) and not TRAITS.match(name):
+                sign = max(sign, PART if WORDS.sub("", name).strip("-_0123456789") else NAME)
+    return sign
 
 
 def parse(html: str) -> Node:
-    """The page's element tree without boilerplate; tags left open close where HTML closes them."""
+    """The page's element tree; tags left open close where HTML closes them."""
     body = node = Node("body", None)
-    at, skipping = 0, []
+    at = 0
     for match in TOKEN.finditer(html):
-        if not skipping and match.start() > at:
-            node.parts.append(html[at:match.start()])
-        at = match.end()
-        tag = match[3]
-        if not tag:
-            continue
-        tag = tag.lower()
-        if skipping:
-            # Only the skipped element's own kind is counted, so unclosed tags inside do no harm.
-            if tag == skipping[-1]:
-                skipping.pop() if match[2] else skipping.append(tag)
-            elif tag == "body" or match[2] and tag in ("html", "article", "main"):
-                skipping.clear()
-            continue
-        if tag in ("html", "body"):
+        text, at = html[at:match.start()], match.end()
+        tag = (match[3] or "").lower()
+        # The head ends at the first text or element that it cannot hold.
+        if node.tag == "head" and (text.strip() or tag and not match[2] and tag not in VOID):
+            node = node.parent
+        if text:
+            node.parts.append(text)
+        if tag in ("", "html", "body"):
             continue
         if match[2]:
             up = node
-            while up.parent is not None and up.tag != tag:
+            # End tags of inline elements do not reach out of menus and the like.
+            while up.parent is not None and up.tag != tag and (up.sign != KIND or tag in BLOCKS):
                 up = up.parent
-            if up.parent is not None:
+            if up.parent is not None and up.tag == tag:
+                up.ended = True
                 node = up.parent
         elif tag in VOID:
             node.parts.append(Node(tag, node))
-        elif boilerplate(tag, match[4]):
-            if not match[4].endswith("/"):
-                skipping = [tag]
         else:
+            sign = boilerplate(tag, match[4])
+            if sign and match[4].endswith("/"):
+                continue
             up = node
-            while up.parent is not None and (up.tag not in BLOCKS or up.tag in CLOSED_BY):
+            while up.parent is not None:
                 if tag in CLOSED_BY.get(up.tag, ()):
                     node = up.parent
                     break
+                if up.sign == KIND or up.tag in BLOCKS and up.tag not in CLOSED_BY:
+                    break
                 up = up.parent
-            child = Node(tag, node)
+            child = Node(tag, node, sign)
             node.parts.append(child)
             node = child
-    if not skipping and at < len(html):
+    if at < len(html):
+        if node.tag == "head":
+            node = node.parent
         node.parts.append(html[at:])
     return body
 
 
+def without_boilerplate(root: Node) -> Node:
+    """The tree without its menus, adverts and the like.
+
+    Names can mislead, and an element left open can take in what follows it.
+    Such areas stay, for their density to decide, if they hold an article or
+    main element or much of the page's text.  Areas named as boilerplate and
+    nothing else also go when large, if the page marks its article elsewhere.
+    """
+    for node in in_order(root):
+        node.parts = [p for p in node.parts if isinstance(p, str) or p.sign != KIND or not p.ended]
+    size: dict[Node, int] = {}
+    articles = set()
+    for node in reversed(in_order(root)):
+        inner = [p for p in node.parts if not isinstance(p, str)]
+        size[node] = sum(len(p.strip()) for p in node.parts if isinstance(p, str)) + sum(size[p] for p in inner)
+        if size[node] and node.tag in ("article", "main") or any(p in articles for p in inner):
+            articles.add(node)
+
+    def dropped(area: Node, inside: bool) -> bool:
+        if not area.sign or area in articles:
+            return False
+        return (size[area] <= size[root] * (0.5 if area.sign == KIND else LITTLE)
+                or area.sign == NAME and area.ended and not inside and root in articles)
+
+    stack = [(root, False)]
+    while stack:
+        node, inside = stack.pop()
+        inside = inside or node.tag in ("article", "main")
+        node.parts = [p for p in node.parts if isinstance(p, str) or not dropped(p, inside)]
+        stack += [(p, inside) for p in node.parts if not isinstance(p, str)]
+    return root
+
+
 def in_order(root: Node) -> list[Node]:
     """All elements, each before those inside it."""
     found, stack = [], [root]
@@ -165,7 +212,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines, line = [], []
-    stack: list = [None, main_node(parse(html))]
+    stack: list = [None, main_node(without_boilerplate(parse(html)))]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
@@ -189,7 +236,8 @@ def extract_text(pages: DataFrame, html: str = "html", keep: list[str | Column]
     element whose children have the greatest sum of densities is the main
     text, widened to neighbours at least as dense as the path to the body.
     Menus, headers, footers, sidebars, notices, adverts, forms and comment
-    areas are left out before.  NULL, empty and text-free pages give "".
+    areas are left out before, unless only a name tells and they may hold the
+    article.  NULL, empty and text-free pages give "".
     """
     kept = pages.select(*(keep or []), F.col(html).alias("__html"))
     schema = kept.drop("__html").schema.add(out, "string")

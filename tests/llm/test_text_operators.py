@@ -130,6 +130,17 @@ PAGES = [
      "<form><input name=q><button>Go</button></form><script>var a = '<p>no</p>';</script></main>"
      "<div class=sidebar><ul><li><a href=1>a</a><li><a href=2>b</a></ul></div>", "Only this text counts here."),
     ("<article><!-- <p>x</p> --><p>A</p><ul><li>b<li>c</ul></article>", "A\nb\nc"),
+    # Boilerplate without end tags.
+    ("<article><p class='promo'>Buy<p>First part of it.<p>Second part of it.</article>", "First part of it.\nSecond part of it."),
+    ("<article><h1>Title</h1><div class='ad'>Buy<p>First part of it.<p>Second part of it.</article>",
+     "Title\nBuy\nFirst part of it.\nSecond part of it."),
+    ("<body><div><nav><a href=x>Home</a></div><p>The text after an open menu.</p>", "The text after an open menu."),
+    ("<head><title>T</title><p>No end of the head.</p>", "No end of the head."),
+    # Containers of the article with boilerplate words in their names.
+    ("<div class='content-sidebar-wrap'><article><p>Held by a wrapper.</p></article><div class='sidebar'>Side</div></div>",
+     "Held by a wrapper."),
+    ("<div class='post has-comments'><p>A post that has comments.</p></div>", "A post that has comments."),
+    ("<form id='page-form'><div><p>A page within a form.</p><button><div>Go</div></button></div></form>", "A page within a form."),
 ]
 
 
