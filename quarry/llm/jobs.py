@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, html_text, language, mixing, near_duplicates, passages, quality, tokens, urls
+from quarry.llm import bpe, decontamination, html_text, language, mixing, near_duplicates, passages, quality, tokens, urls
 
 # Hosts and paths with a fixed verdict.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
@@ -64,6 +64,19 @@ def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them.
+
+    doc_id, n_tokens, ids_sha256 (of the packed ids), decoded_sha256.
+    ``vocabulary`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode(read(spark, folder, "documents"), vocabulary, keep=["doc_id"])
+    n_tokens = F.expr("octet_length(tokens) div 4").alias("n_tokens")
+    decoded = bpe.decode(encoded, vocabulary, keep=["doc_id", n_tokens, F.sha2("tokens", 256).alias("ids_sha256")])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars."""
     texts = html_text.extract_text(read(spark, folder, "pages"), keep=["page_id", "url"])
