@@ -9,7 +9,7 @@ from quarry.plans import catalog, clicks, images, letor, puzzles, rankers, ranki
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
-from conftest import assert_same, duck
+from comparing import assert_same, duck
 
 CASES = [
     (rates.ticket_rate_report, rates.TICKET_RATE_REPORT_SQL),

@@ -8,7 +8,7 @@ import pytest
 from quarry.plans import clicks, puzzles, rankers, ranking, rates
 from quarry.sources.tables import read_table
 
-from conftest import as_bag
+from comparing import as_bag
 
 
 def _plan(df) -> str:

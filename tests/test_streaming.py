@@ -16,7 +16,7 @@ from quarry.streaming import images as image_stream
 from quarry.streaming import tickets as ticket_stream
 from quarry.streaming import volumes as volume_stream
 
-from conftest import as_bag
+from comparing import as_bag
 
 
 def _arrivals(df, order, parts, tmp_path, name):
