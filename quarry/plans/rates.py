@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from quarry.functions.text import lenient_int, strip_space, year_month
 from quarry.operators.joins import latest_per_key, lookup_replace
 from quarry.operators.series import period_difference
+from quarry.sources.published import manifest, publish, read_published, stage
 from quarry.sources.sinks import save_new_table
 from quarry.sources.tables import TICKETS, read_table
-from quarry.workspace import cut_lineage, fresh_dir, path_exists, versions as snapshot_versions
+from quarry.workspace import cut_lineage, fresh_dir, versions as snapshot_versions
 
 
 # ---------------------------------------------------------------- operators
@@ -202,35 +203,48 @@ def ticket_rate_report(spark: SparkSession, data_dir: str, table: str | None = N
     return order_report(stored)
 
 
-def ingest_load(spark: SparkSession, loads: DataFrame, target: str,
-                load_id: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge one load of raw tickets into the typed table at ``target``/tickets.
+def read_ingested(spark: SparkSession, target: str, months: set[str] | None = None) -> DataFrame:
+    """The typed tickets that ``ingest_load`` keeps under ``target``, or those of some issue months."""
+    return read_published(spark, f"{target}/tickets", TICKETS_TYPED, "issue_month", months)
 
-    Only the issue months present in the load are rewritten (dynamic partition
-    overwrite): each becomes the distinct union of its stored rows and the
-    load's valid rows, so exact repeats collapse across loads too and a rerun
-    of the same load changes nothing.  Rejected rows are added to
-    ``target``/quarantine under a folder per load, named by ``load_id`` or by
-    default by a digest of the rejected rows.  Returns (valid, rejected) of
-    this load.
+
+def ingest_load(spark: SparkSession, loads: DataFrame, target: str, load_id: str | None = None,
+                set_aside: DataFrame | None = None) -> DataFrame:
+    """Merge one load of raw tickets into the typed table under ``target``.
+
+    Only the issue months present in the load are rewritten: each becomes the
+    distinct union of its stored rows and the load's valid rows, so exact
+    repeats collapse across loads too and a rerun of the same load changes
+    nothing.  New months are written beside the stored ones and published all
+    at once, so a load that stops halfway loses nothing and can be run again.
+
+    Rejected rows are added to ``target``/quarantine under a folder per load,
+    named by ``load_id`` or by default by a digest of them; ``set_aside`` adds
+    rows that were rejected before, with a ``reason``.  Returns one row per
+    month of the table: issue_month, rows_before, rows_added, rows_after, and
+    whether the load had it rewritten.
     """
+    table = f"{target}/tickets"
     valid, rejected = split_valid_tickets(loads)
     valid = cut_lineage(valid)
-    table = f"{target}/tickets"
-    months = [r[0] for r in valid.select("issue_month").distinct().collect()]
-    if path_exists(spark, table) and months:
-        stored = (spark.read.schema(TICKETS_TYPED).parquet(table)
-                       .where(F.col("issue_month").isin(months)))
-        merged = cut_lineage(stored.unionByName(valid).dropDuplicates())
-    else:
-        merged = valid
-    (merged.repartitionByRange("issue_month", "summons_number").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("issue_month").parquet(table))
+    if set_aside is not None:
+        rejected = rejected.unionByName(set_aside, allowMissingColumns=True)
     if load_id is None:
         n, digest = rejected.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
         load_id = f"{n}-{digest or 0}"
     rejected.write.mode("overwrite").parquet(f"{target}/quarantine/load={load_id}")
-    return valid, rejected
+
+    before = manifest(spark, table)
+    months = {str(r[0]) for r in valid.select("issue_month").distinct().collect()}
+    stored = read_ingested(spark, target, months)
+    merged = stored.unionByName(valid).dropDuplicates() if months & set(before) else valid
+    staged = stage(merged.repartitionByRange("issue_month", "summons_number"), table, "issue_month") if months else {}
+    publish(spark, table, staged)
+    counts = [(month, before.get(month, ("", 0))[1], rows, month in staged)
+              for month, (_, rows) in (before | staged).items()]
+    report = spark.createDataFrame(counts, "month string, rows_before bigint, rows_after bigint, rewritten boolean")
+    return report.select(F.col("month").cast("date").alias("issue_month"), "rows_before",
+                         (F.col("rows_after") - F.col("rows_before")).alias("rows_added"), "rows_after", "rewritten")
 
 
 def ticket_rate_report_text(spark: SparkSession, data_dir: str) -> DataFrame:

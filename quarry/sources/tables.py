@@ -62,10 +62,13 @@ POINTS = _schema(("group_id", L), ("name", S), ("x", L), ("y", L))
 
 SEQUENCES = _schema(("seq_id", L), ("line", S))
 
+TICKET_DROP = _schema(("line_id", L), ("file_id", L), ("loaded_at", TS), ("value", S))
+
 SCHEMAS = {
     "tickets": TICKETS, "cities": CITIES, "clicklog": CLICKLOG, "letor_lines": LETOR_LINES,
     "volumes": VOLUMES, "book_entries": BOOK_ENTRIES, "books": BOOKS, "images": IMAGES,
     "accusations": ACCUSATIONS, "mazes": MAZES, "points": POINTS, "sequences": SEQUENCES,
+    "ticket_drop": TICKET_DROP, "clicklog_heldout": CLICKLOG,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import catalog, clicks, images, letor, puzzles, rankers, ranking, rates
+from quarry.plans import catalog, clicks, drops, images, letor, puzzles, rankers, ranking, rates
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_dir
 
@@ -19,6 +19,8 @@ CASES = [
     (rates.ticket_state_names, rates.TICKET_STATE_NAMES_SQL),
     (rates.tickets_ingest, rates.TICKETS_INGEST_SQL),
     (rates.tickets_current, rates.TICKETS_CURRENT_SQL),
+    (drops.tickets_csv_import, drops.TICKETS_CSV_IMPORT_SQL),
+    (drops.tickets_ingest_incremental, drops.TICKETS_INGEST_INCREMENTAL_SQL),
     (catalog.volume_book_rows, catalog.VOLUME_BOOK_ROWS_SQL),
     (catalog.volume_search, catalog.VOLUME_SEARCH_SQL),
     (catalog.entry_book_rows, catalog.ENTRY_BOOK_ROWS_SQL),

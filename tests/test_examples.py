@@ -379,7 +379,7 @@ def test_lookup_keeps_the_last_value(spark):
 
 
 def test_incremental_ingest_equals_one_load(spark, data_root, tmp_path):
-    from quarry.plans.rates import ingest_load, split_valid_tickets
+    from quarry.plans.rates import ingest_load, read_ingested, split_valid_tickets
     from quarry.sources.tables import read_table
     tickets = read_table(spark, f"{data_root}/odd", "tickets")
     ordered = tickets.withColumn("__t", F.col("loaded_at").cast("timestamp").cast("double"))
@@ -389,7 +389,7 @@ def test_incremental_ingest_equals_one_load(spark, data_root, tmp_path):
     ingest_load(spark, first, target)
     ingest_load(spark, second, target)
     ingest_load(spark, second, target)  # a rerun of the same load changes nothing
-    got = spark.read.parquet(f"{target}/tickets")
+    got = read_ingested(spark, target)
     expected, _ = split_valid_tickets(tickets)
     cols = expected.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
