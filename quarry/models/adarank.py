@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import dot
-from quarry.operators.ranking import clean_score, exp_gain, ideal_dcg
+from quarry.operators.ranking import Scorer, clean_score, exp_gain, ideal_dcg
 from quarry.workspace import cut_lineage
 
 
@@ -44,36 +44,19 @@ def single_feature_ndcg(rows: DataFrame, group: str, order: str, label: str, fea
     return out.select(F.col("fid").cast("int").alias("fid"), group, "ndcg")
 
 
-def linear_ndcg(rows: DataFrame, group: str, order: str, label: str, features: str,
-                coef: list[float], k: int, ideal: DataFrame) -> DataFrame:
-    """(group, ndcg): nDCG@k of every group when ranked by coef . features."""
-    scored = rows.select(group, order, exp_gain(label).alias("__gain"),
-                         dot(F.col(features), coef).alias("__s"))
-    w = Window.partitionBy(group).orderBy(F.desc_nulls_last(clean_score("__s")), F.asc(order))
-    top = scored.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= k)
-    return _ndcg_from(top, [group], ideal, group, "__rank", "__gain")
+def _round_totals(weak: DataFrame, now: DataFrame, keys: list[str]) -> tuple[dict[int | None, float], dict[int, float]]:
+    """One pass over the groups' current values: (means, features' weighted values).
 
-
-def choose_feature(metric: DataFrame, weights: DataFrame, group: str) -> tuple[int, float, float]:
-    """(fid, weighted metric sum, weight sum) of the best feature; smallest fid on ties."""
-    totals = (metric.join(weights, group)
-                    .groupBy("fid").agg(F.sum(F.col("w") * F.col("ndcg")).alias("s"),
-                                        F.sum("w").alias("sw"))
-                    .collect())
-    best = min(totals, key=lambda r: (-r["s"], r["fid"]))
-    return int(best["fid"]), float(best["s"]), float(best["sw"])
-
-
-def _round_totals(metric: DataFrame, per_group: DataFrame, group: str):
-    """One pass giving this round's mean nDCG and every feature's weighted metric
-    under the next weights exp(-nDCG) / Z, as (mean, {fid: sum}, Z)."""
-    cur = F.col("__cur")
-    rows = (metric.join(per_group.select(group, F.col("ndcg").alias("__cur")), group)
-                  .groupBy("fid").agg(F.sum(F.exp(-cur) * F.col("ndcg")).alias("s"),
-                                      F.sum(F.exp(-cur)).alias("z"), F.avg(cur).alias("mean"))
-                  .collect())
-    z = float(rows[0]["z"])
-    return float(rows[0]["mean"]), {int(r["fid"]): float(r["s"]) / z for r in rows}
+    Weights are exp(-value) normalized over the training groups.  Validation
+    groups match no feature, so their mean stands under None.
+    """
+    cur = F.col("__now")
+    totals = (now.withColumnRenamed("value", "__now").join(weak, keys, "left")
+                 .groupBy("fid").agg(F.sum(F.exp(-cur) * F.col("value")).alias("s"),
+                                     F.sum(F.exp(-cur)).alias("z"), F.avg(cur).alias("mean"))
+                 .collect())
+    return ({r["fid"]: r["mean"] for r in totals},
+            {r["fid"]: r["s"] / r["z"] for r in totals if r["fid"] is not None})
 
 
 def feature_weight(weighted: float, weight_sum: float) -> float:
@@ -89,33 +72,49 @@ class AdaRankModel:
 
 
 def adarank(rows: DataFrame, group: str, order: str, label: str, features: str, n_features: int,
-            k: int = 10, max_rounds: int = 100, patience: int = 10, tol: float = 1e-4) -> AdaRankModel:
-    """Fit AdaRank: boost single features, keep the coefficients with the best mean nDCG@k.
+            k: int | None = 10, max_rounds: int = 100, patience: int = 10, tol: float = 1e-4, metric=None,
+            validation: DataFrame | None = None) -> AdaRankModel:
+    """Fit AdaRank: boost single features, keep the coefficients with the best mean metric.
 
     Each round picks the feature with the largest query-weighted metric, adds
     its weight to that coefficient, scores the rows and re-weights queries by
-    exp(-nDCG).  Training stops after ``patience`` rounds in a row without a
-    gain above ``tol``, or after ``max_rounds``.
+    exp(-metric).  The coefficients are saved when their mean beats the saved
+    one by more than ``tol``; it is taken over ``validation``, a table with the
+    same columns, if there is one.  Training stops after ``max_rounds``, or when
+    a round brings the training rows no gain above ``tol`` and is at least the
+    ``patience``-th in a row without a save.
+
+    ``metric`` is nDCG@k by default; a ``Scorer`` or any function like it will
+    do.  ``best_score`` is the saved coefficients' mean.
     """
-    rows = cut_lineage(rows.select(group, order, label, features))
-    metric = cut_lineage(single_feature_ndcg(rows, group, order, label, features, k))
-    ideal = cut_lineage(ideal_dcg(rows, group, exp_gain(label), k, "idcg"))
+    keys = ["__part", group]
+    parts = [rows] if validation is None else [rows, validation]
+    data = [p.select(F.lit(i).alias("__part"), group, order, label, features) for i, p in enumerate(parts)]
+    data = cut_lineage(data[0] if validation is None else data[0].unionByName(data[1]))
+    metric = metric or Scorer("ndcg", k=k)
+    if isinstance(metric, Scorer):
+        metric = metric.prepared(data, keys, order, label)
+    single = data.where("__part = 0").select(*keys, order, label, F.posexplode(features).alias("fid", "__score"))
+    weak = cut_lineage(metric(single, ["fid", *keys], "__score", order, label))
     # Round one weighs every query equally.
-    first = metric.groupBy("fid").agg(F.avg("ndcg").alias("s")).collect()
-    weighted = {int(r["fid"]): float(r["s"]) for r in first}
+    weighted = {r["fid"]: r["s"] for r in weak.groupBy("fid").agg(F.avg("value").alias("s")).collect()}
     coef = [0.0] * n_features
-    best, best_coef, stall, rounds = -math.inf, list(coef), 0, 0
-    while rounds < max_rounds:
+    best = saved = -math.inf
+    best_coef, stall, rounds = list(coef), 0, 0
+    while rounds < max_rounds and weighted:
         rounds += 1
         fid = min(weighted, key=lambda f: (-weighted[f], f))
         coef[fid] += feature_weight(weighted[fid], 1.0)
         # Read once, from checkpointed inputs: no need to materialize it.
-        per_group = linear_ndcg(rows, group, order, label, features, coef, k, ideal)
-        mean, weighted = _round_totals(metric, per_group, group)
+        scored = data.select(*keys, order, label, dot(F.col(features), coef).alias("__score"))
+        means, weighted = _round_totals(weak, metric(scored, keys, "__score", order, label), keys)
+        mean = means[fid]
+        judged = mean if validation is None else means.get(None, 0.0)
+        stall += 1
+        if judged > saved + tol:
+            saved, best_coef, stall = judged, list(coef), 0
         if mean > best + tol:
-            best, best_coef, stall = mean, list(coef), 0
-        else:
-            stall += 1
-            if stall >= patience:
-                break
-    return AdaRankModel(best_coef, rounds, best)
+            best = mean
+        elif stall >= patience:
+            break
+    return AdaRankModel(best_coef, rounds, saved)

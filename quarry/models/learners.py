@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import FMRegressor, GBTRegressor
+from pyspark.ml.recommendation import ALS
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import dot
-from quarry.workspace import keep
+from quarry.operators.ranking import pairwise_differences
+from quarry.workspace import cut_lineage, keep
 
 # Training rows per partition: iterative optimizers pay a task per partition per
 # iteration, so small training sets are packed into few partitions.
@@ -18,12 +19,8 @@ ROWS_PER_PARTITION = 200_000
 
 
 def packed(df: DataFrame) -> DataFrame:
-    """``df`` cached in as many partitions as its size needs (at most the parallelism)."""
-    n = df.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-n // ROWS_PER_PARTITION)))
-    return keep(df.repartition(parts))
-from quarry.operators.ranking import pairwise_differences
+    """``df`` cached in as many partitions as its size needs."""
+    return keep(df.repartition(max(1, -(-df.count() // ROWS_PER_PARTITION))))
 
 
 def fit_pointwise(train: DataFrame, features: str, label: str, trees: int = 100, depth: int = 3,
@@ -68,28 +65,42 @@ def score_linear(rows: DataFrame, features: str, coef: list[float], out: str = "
 
 
 def fit_interaction(rows: DataFrame, query_code: str, doc_code: str, flag: str, target: str,
-                    factors: int = 30, iterations: int = 200, seed: int = 7):
-    """Factorization machine on one-hot query and document codes plus a flag.
-
-    Learns a bias and ``factors`` latent values per query and per document, the
-    flag's weight and every pairwise interaction among them, with squared loss.
-    Returns a fitted pipeline function ``(DataFrame) -> DataFrame`` adding ``prediction``.
+                    factors: int = 30, iterations: int = 10, reg: float = 0.05, seed: int = 7):
+    """Additive effects and latent factors of queries and documents, all kept in distributed tables.
+
+    The prediction is the mean of ``target`` plus an effect of the query, of
+    the document and of the flag, each the average of what is left after the
+    ones before it, plus the product of ``factors`` latent values of the query
+    and of the document under that flag, fitted to the remainder by alternating
+    least squares.  Codes are integers below 2^30.  Returns a function
+    ``(DataFrame) -> DataFrame`` adding ``prediction``; queries and documents
+    without training rows have no effect.
     """
-    enc = OneHotEncoder(inputCols=[query_code, doc_code], outputCols=["__q", "__d"],
-                        dropLast=False, handleInvalid="keep")
-    enc_model = enc.fit(rows)
-    asm = VectorAssembler(inputCols=["__q", "__d", flag], outputCol="__x")
-
-    def prepare(df: DataFrame) -> DataFrame:
-        return asm.transform(enc_model.transform(df.withColumn(flag, F.col(flag).cast("double"))))
-
-    fm = FMRegressor(featuresCol="__x", labelCol="__y", factorSize=factors, maxIter=iterations,
-                     stepSize=0.1, regParam=0.0, initStd=0.01, seed=seed, solver="adamW")
-    data = packed(prepare(rows).withColumn("__y", F.col(target).cast("double")).select("__x", "__y"))
-    model = fm.fit(data)
-    data.unpersist()
+    mean = rows.agg(F.avg(target)).first()[0] or 0.0
+    effects: list[tuple[str, DataFrame]] = []
+
+    def remainder(df: DataFrame, known: list[tuple[str, DataFrame]]) -> DataFrame:
+        """``df`` with ``__base``, the mean and the effects known so far."""
+        df = df.withColumn("__base", F.lit(float(mean)))
+        for column, effect in known:
+            df = df.join(effect, column, "left").withColumn(
+                "__base", F.col("__base") + F.coalesce("__effect", F.lit(0.0))).drop("__effect")
+        return df
+
+    for column in (query_code, doc_code, flag):
+        left = remainder(rows, effects).groupBy(column).agg(F.avg(F.col(target) - F.col("__base")).alias("__effect"))
+        effects.append((column, cut_lineage(left)))
+
+    def coded(df: DataFrame) -> DataFrame:
+        return remainder(df, effects).withColumns({
+            "__query": F.col(query_code).cast("int"), "__doc": (2 * F.col(doc_code) + F.col(flag)).cast("int")})
+
+    als = ALS(rank=factors, maxIter=iterations, regParam=reg, userCol="__query", itemCol="__doc", ratingCol="__left",
+              seed=seed).setPredictionCol("__product")
+    model = als.fit(coded(rows).select("__query", "__doc", (F.col(target) - F.col("__base")).alias("__left")))
 
     def predict(df: DataFrame) -> DataFrame:
-        return model.transform(prepare(df)).drop("__q", "__d", "__x")
+        found = model.transform(coded(df))
+        return found.withColumn("prediction", F.col("__base") + F.nanvl("__product", F.lit(0.0))).drop(
+            "__base", "__query", "__doc", "__product")
     return predict
-

@@ -64,20 +64,21 @@ def dense_codes(df: DataFrame, column: str, order: str, out: str, start: int = 1
     return df.join(coded, column, "left")
 
 
-def rank_in_groups(df: DataFrame, group: str, order: list[str | Column], out: str = "rank",
+def rank_in_groups(df: DataFrame, group: str | list[str], order: list[str | Column], out: str = "rank",
                    size: str | None = None) -> DataFrame:
-    """Add ``out``: position from 1 of each row within its group, in ``order``.
+    """Add ``out``: position from 1 of each row within its group (one or more columns), in ``order``.
 
     ``order`` should make rows unique within a group.  Rows are numbered in
     (group, order) by the range-partitioned row index, which spreads a hot group
     over many tasks; the rank is the row's number minus the group's first one.
     NULL is a group of its own.  ``size`` names a column for the group's row count.
     """
+    keys = [group] if isinstance(group, str) else group
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    idx = with_row_index(df, [F.col(group)] + order_cols, out="__gpos")
-    groups = idx.groupBy(F.col(group).alias("__group")).agg(
+    idx = with_row_index(df, [F.col(k) for k in keys] + order_cols, out="__gpos")
+    groups = idx.groupBy(*(F.col(k).alias(f"__group{i}") for i, k in enumerate(keys))).agg(
         F.min("__gpos").alias("__first"), F.count(F.lit(1)).alias("__size"))
-    ranked = idx.join(groups, F.col(group).eqNullSafe(F.col("__group")))
+    ranked = idx.join(groups, [F.col(k).eqNullSafe(F.col(f"__group{i}")) for i, k in enumerate(keys)])
     return ranked.select(*df.columns, (F.col("__gpos") - F.col("__first") + 1).cast("int").alias(out),
                          *([F.col("__size").alias(size)] if size else []))
 

@@ -148,6 +148,29 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                        F.element_at(names, F.col("b") + 1).alias("col_b"), "n", "corr")
 
 
+def select_features(df: DataFrame, columns: list[str], alike: float = 0.98) -> list[tuple[str, str, str | None]]:
+    """(feature, status, same_as) of every column, in the order given.
+
+    A feature is 'constant' with fewer than two different values (NULL and NaN
+    are none), else 'redundant' if its absolute correlation with a feature kept
+    before it is at least ``alike``, and 'kept' otherwise.  ``same_as`` is the
+    first such kept feature.  Only one row per column pair reaches the driver.
+    """
+    ends = df.agg(*[f(present(df, c)).alias(f"{name}_{c}") for c in columns for name, f in (("lo", F.min), ("hi", F.max))]).first()
+    varied = [c for c in columns if ends[f"lo_{c}"] != ends[f"hi_{c}"]]
+    pairs = {(r["col_a"], r["col_b"]) for r in
+             correlation_matrix(df, varied).where(F.abs("corr") >= alike).collect()} if varied else set()
+    kept: list[str] = []
+    out = []
+    for c in columns:
+        same = next((k for k in kept if (k, c) in pairs), None)
+        status = "constant" if c not in varied else "redundant" if same else "kept"
+        if status == "kept":
+            kept.append(c)
+        out.append((c, status, same if status == "redundant" else None))
+    return out
+
+
 def approx_quantiles(df: DataFrame, columns: list[str], levels=(0.1, 0.5, 0.9),
                      accuracy: int = 1_000) -> DataFrame:
     """(feature, n_values, p10, p50, p90) from mergeable quantile sketches.

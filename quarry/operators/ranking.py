@@ -1,6 +1,7 @@
 """Ranking operators over (query, document, label, score) rows.
 
-Queries are groups of rows sharing a key, wherever those rows lie.  Full ranks
+Queries are groups of rows sharing a key (``group``: one column or a list of
+them), wherever those rows lie.  Full ranks
 come from the distributed row index; top-k filters on ``row_number() <= k`` let
 Spark insert a partial window-group limit before the shuffle, so each map task
 sends at most k rows per query however large a query is.
@@ -8,13 +9,16 @@ sends at most k rows per query however large a query is.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import subtract
 from quarry.operators.ordering import grouped_prefix_sum, rank_in_groups, with_row_index
+from quarry.workspace import cut_lineage
 
-# Unlabelled rows of a group that one task pairs with the group's labelled rows.
+# Rows of a group that one task pairs with the group's better rows.
 PAIR_BLOCK = 100_000
 
 
@@ -24,16 +28,20 @@ def clean_score(col: str | Column) -> Column:
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
+def _keys(group: str | list[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
+
 def _order(score: str, tiebreak: str) -> list[Column]:
     return [F.desc_nulls_last(clean_score(score)), F.asc(tiebreak)]
 
 
-def rank_within(df: DataFrame, group: str, score: str, tiebreak: str, out: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, group: str | list[str], score: str, tiebreak: str, out: str = "rank") -> DataFrame:
     """Position from 1 by descending score within each group (NULL/NaN last, ties by ``tiebreak``)."""
     return rank_in_groups(df, group, _order(score, tiebreak), out)
 
 
-def top_k(df: DataFrame, group: str, score: str, tiebreak: str, k: int | None,
+def top_k(df: DataFrame, group: str | list[str], score: str, tiebreak: str, k: int | None,
           out: str = "rank") -> DataFrame:
     """The k best rows of each group with their rank; every row when k is None.
 
@@ -43,7 +51,7 @@ def top_k(df: DataFrame, group: str, score: str, tiebreak: str, k: int | None,
     """
     if k is None:
         return rank_within(df, group, score, tiebreak, out)
-    w = Window.partitionBy(group).orderBy(*_order(score, tiebreak))
+    w = Window.partitionBy(*_keys(group)).orderBy(*_order(score, tiebreak))
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
 
 
@@ -63,32 +71,42 @@ def _discounted(gain: Column, rank: Column) -> Column:
     return gain / F.log2(rank.cast("double") + 1.0)
 
 
-def dcg(df: DataFrame, group: str, score: str, tiebreak: str, gains: dict[str, Column],
+def dcg(df: DataFrame, group: str | list[str], score: str, tiebreak: str, gains: dict[str, Column],
         k: int | None) -> DataFrame:
     """Per group, sum of gain / log2(rank + 1) over the top k rows by score.
 
     ``gains`` names one or more gain expressions; each gives one DCG column.
     """
     top = top_k(df, group, score, tiebreak, k, "__rank")
-    return top.groupBy(group).agg(*[F.sum(_discounted(g, F.col("__rank"))).alias(name)
-                                    for name, g in gains.items()])
+    return top.groupBy(*_keys(group)).agg(*[F.sum(_discounted(g, F.col("__rank"))).alias(name)
+                                            for name, g in gains.items()])
+
 
+def ideal_dcg(df: DataFrame, group: str | list[str], gain: Column, k: int | None, out: str,
+              tiebreak: str | None = None) -> DataFrame:
+    """Per group, the DCG of the rows sorted by gain, the best any ranking can reach.
 
-def ideal_dcg(df: DataFrame, group: str, gain: Column, k: int | None, out: str) -> DataFrame:
-    """Per group, the DCG of the rows sorted by gain, the best any ranking can reach."""
-    w = Window.partitionBy(group).orderBy(F.desc("__g"))
-    ranked = df.select(group, gain.alias("__g")).withColumn("__rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("__rank") <= k)
-    return ranked.groupBy(group).agg(F.sum(_discounted(F.col("__g"), F.col("__rank"))).alias(out))
+    Without a cutoff, groups that have no gain at all give no row, and
+    ``tiebreak`` lets rows of equal gain spread over tasks.
+    """
+    keys = _keys(group)
+    rows = df.select(*keys, gain.alias("__g"), *([tiebreak] if tiebreak else []))
+    if k is None:
+        # Rows without a gain add nothing and come last.
+        order = [F.desc("__g")] + ([F.asc(tiebreak)] if tiebreak else [])
+        ranked = rank_in_groups(rows.where("__g > 0"), keys, order, "__rank")
+    else:
+        w = Window.partitionBy(*keys).orderBy(F.desc("__g"))
+        ranked = rows.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= k)
+    return ranked.groupBy(*keys).agg(F.sum(_discounted(F.col("__g"), F.col("__rank"))).alias(out))
 
 
-def ndcg(df: DataFrame, group: str, score: str, tiebreak: str, gain: Column, k: int | None,
+def ndcg(df: DataFrame, group: str | list[str], score: str, tiebreak: str, gain: Column, k: int | None,
          prefix: str = "") -> DataFrame:
     """(group, dcg, idcg, ndcg): ndcg = dcg / idcg, 0 when idcg is 0."""
     d = dcg(df, group, score, tiebreak, {f"{prefix}dcg": gain}, k)
-    i = ideal_dcg(df, group, gain, k, f"{prefix}idcg")
-    out = d.join(i, group)
+    i = ideal_dcg(df, group, gain, k, f"{prefix}idcg", tiebreak if k is None else None)
+    out = d.join(i, _keys(group), "left" if k is None else "inner").fillna(0.0, [f"{prefix}idcg"])
     return out.withColumn(f"{prefix}ndcg", F.coalesce(
         F.try_divide(F.col(f"{prefix}dcg"), F.col(f"{prefix}idcg")), F.lit(0.0)))
 
@@ -174,28 +192,29 @@ def balanced_sample(df: DataFrame, group: str, order: str, label: str,
 
 def pairwise_differences(df: DataFrame, group: str, order: str, label: str, features: str,
                          tiebreak: str | None = None, block: int = PAIR_BLOCK) -> DataFrame:
-    """Feature differences of row pairs with different labels in each group.
+    """Feature differences of row pairs with different labels in each group, however many grades there are.
 
     Within a group rows take 0-based positions i by ``order`` (then
     ``tiebreak``); n is the group's size.  For i < j with differing labels the
     pair gives diff = x_i - x_j and sign = sign(label_i - label_j); both are
     negated when sign differs from (-1)^k, k = i*n - i*(i+1)/2 + j - i - 1 being
     the pair's index among all the group's pairs.  Only pairs that are emitted
-    are built: labelled rows are equi-joined to unlabelled rows of the group.
+    are built: rows are equi-joined to the rows of each lower grade in their group.
     """
     sort = [F.asc(order)] + ([F.asc(tiebreak)] if tiebreak else [])
     rows = (rank_in_groups(df.where(F.col(group).isNotNull()), group, sort, "__i", size="__n")
             .withColumn("__i", F.col("__i") - 1)
             .select(group, order, label, features, "__i", "__n"))
-    # Unlabelled rows of a group fall into blocks by position, and the (few) labelled
-    # rows are copied into every block, so many tasks build a hot group's pairs.
+    # The grades of a group, few whatever its size, tell each row which lower grades to meet.
+    grades = rows.select(F.col(group).alias("__g"), F.col(label).alias("__lower")).distinct()
+    # Rows of the lower grade fall into blocks by position, and the better rows (mostly the
+    # fewer) are copied into every block, so many tasks build a hot group's pairs.
     last_block = F.floor((F.col("__n") - 1) / block)
-    pos_a = (rows.where(F.col(label) == 1)
-             .withColumn("__block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))).alias("a")
-    neg_b = (rows.where(F.col(label) != 1)
-             .withColumn("__block", F.floor(F.col("__i") / block))).alias("b")
-    pairs = pos_a.join(neg_b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
-                       & (F.col("a.__block") == F.col("b.__block")))
+    better = (rows.join(grades, (F.col(group) == F.col("__g")) & (F.col(label) > F.col("__lower")))
+              .withColumn("__block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))).alias("a")
+    worse = rows.withColumn("__block", F.floor(F.col("__i") / block)).alias("b")
+    pairs = better.join(worse, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col("a.__lower") == F.col(f"b.{label}"))
+                        & (F.col("a.__block") == F.col("b.__block")))
     first_is_a = F.col("a.__i") < F.col("b.__i")
     # 64-bit integer arithmetic: positions come from 32-bit row numbers, and the
     # parity of k must be exact however large the group is.
@@ -218,21 +237,41 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
     )
 
 
-def scorer(metric, **options):
-    """Bind options to a per-query metric, giving ``f(df, group, score, tiebreak, label)``.
+class Scorer:
+    """A metric with its options bound: maps scored rows to (group columns, value).
 
-    ``metric`` is 'dcg' or 'ndcg'; options are ``k`` (cutoff, None for all
-    rows) and ``gain`` ('burges' for 2^label - 1, 'trec' for the label).  The
-    result maps scored rows to (group, value), so a trainer can take any metric.
+    Any function with the signature of ``__call__`` can take its place in a
+    trainer.
     """
-    k = options.get("k")
-    gain_of = {"burges": exp_gain, "trec": linear_gain}[options.get("gain", "burges")]
-
-    def apply(df: DataFrame, group: str, score: str, tiebreak: str, label: str) -> DataFrame:
-        if metric == "dcg":
-            return dcg(df, group, score, tiebreak, {"value": gain_of(label)}, k)
-        if metric == "ndcg":
-            out = ndcg(df, group, score, tiebreak, gain_of(label), k)
-            return out.select(group, F.col("ndcg").alias("value"))
-        raise ValueError("metric must be 'dcg' or 'ndcg'")
-    return apply
+
+    def __init__(self, metric: str, k: int | None = None, gain: str = "burges"):
+        if metric not in ("dcg", "ndcg"):
+            raise ValueError("metric must be 'dcg' or 'ndcg'")
+        self.metric, self.k, self.gain = metric, k, {"burges": exp_gain, "trec": linear_gain}[gain]
+        self.ideal: tuple[list[str], DataFrame] | None = None
+
+    def prepared(self, df: DataFrame, group: str | list[str], tiebreak: str, label: str) -> Scorer:
+        """The same metric for many scorings of ``df``: what depends on the labels alone is computed once.
+
+        It may then also be asked for groups finer than ``group``, such as one
+        ranking per feature and query.
+        """
+        known = copy.copy(self)
+        if self.metric == "ndcg":
+            best = ideal_dcg(df, group, self.gain(label), self.k, "__ideal", tiebreak if self.k is None else None)
+            known.ideal = _keys(group), cut_lineage(best)
+        return known
+
+    def __call__(self, df: DataFrame, group: str | list[str], score: str, tiebreak: str, label: str) -> DataFrame:
+        found = dcg(df, group, score, tiebreak, {"value": self.gain(label)}, self.k)
+        if self.metric == "dcg":
+            return found
+        on, ideal = (self.ideal or self.prepared(df, group, tiebreak, label).ideal)
+        value = F.coalesce(F.try_divide("value", "__ideal"), F.lit(0.0))
+        return found.join(ideal, on, "left").select(*_keys(group), value.alias("value"))
+
+
+def scorer(metric: str, **options) -> Scorer:
+    """``metric`` ('dcg' or 'ndcg') with options ``k`` (cutoff, None for all rows) and ``gain``
+    ('burges' for 2^label - 1, 'trec' for the label)."""
+    return Scorer(metric, **options)

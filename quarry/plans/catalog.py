@@ -20,7 +20,7 @@ from quarry.operators.ordering import with_row_index
 from quarry.sources.sinks import export_json
 from quarry.sources.tables import BOOKS, read_table
 from quarry.sources.volumes import read_volumes
-from quarry.workspace import fresh_dir
+from quarry.workspace import cut_lineage, fresh_dir, versions
 
 # ---------------------------------------------------------------- operators
 
@@ -226,6 +226,21 @@ def books_json_export(spark: SparkSession, data_dir: str, path: str | None = Non
     return export_json(service_view(_books(spark, data_dir)), path or fresh_dir(spark, "books_json"))
 
 
+def catalog_deduplication(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each book once, under its oldest id, with its number of ``copies``.
+
+    Books are the same when every stored column but the id is equal, byte for
+    byte.  The cleaned catalog is written as the next version (folder v=N)
+    under ``target``.
+    """
+    target = target or fresh_dir(spark, "clean_catalog")
+    kept = cut_lineage(read_table(spark, data_dir, "books").groupBy(*STORED_COLUMNS)
+                       .agg(F.min("id").alias("id"), F.count("*").alias("copies")).select(*BOOKS.names, "copies"))
+    number = max([0, *versions(spark, target, unfinished=True)]) + 1
+    kept.drop("copies").write.mode("errorifexists").parquet(f"{target}/v={number}")
+    return kept
+
+
 # ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 _LOW = "translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -322,3 +337,9 @@ SELECT (SELECT coalesce(max(id), 0) FROM books) + row_number() OVER (ORDER BY su
 """
 
 BOOK_CATALOG_SEED_SQL = "SELECT * FROM books"
+
+CATALOG_DEDUPLICATION_SQL = """
+SELECT min(id) AS id, title, authors, published_date, industry_identifiers, page_count, image_links, language,
+       count(*) AS copies
+FROM books GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.profile import (approx_quantiles, correlation_matrix, histogram,
+from quarry.operators.profile import (approx_quantiles, correlation_matrix, histogram, select_features,
                                       null_counts, value_counts)
 from quarry.sources.tables import CATEGORIES, CLICKLOG, FEATURES, read_table
 from quarry.workspace import fresh_dir
@@ -40,6 +40,19 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(_clicks(spark, data_dir), CORRELATED_COLUMNS)
 
 
+def feature_selection(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """(feature, status, same_as): which numeric features to train on.
+
+    Constant features and those practically the same as an earlier one are
+    dropped; the log without them is written to ``target``.
+    """
+    clicks = _clicks(spark, data_dir)
+    chosen = select_features(clicks, FEATURES)
+    dropped = [feature for feature, status, _ in chosen if status != "kept"]
+    clicks.drop(*dropped).write.mode("errorifexists").parquet(target or fresh_dir(spark, "selected_features"))
+    return spark.createDataFrame(chosen, "feature string, status string, same_as string")
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """(feature, n_values, p10, p50, p90) of every numeric feature, from one pass of quantile
     sketches."""

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import dcg, exp_gain, ideal_dcg, linear_gain
-from quarry.sources.letor import parse_letor, read_docnos
+from quarry.models.adarank import adarank
+from quarry.models.learners import score_linear
+from quarry.operators.ranking import dcg, exp_gain, ideal_dcg, linear_gain, pairwise_differences, rank_within
+from quarry.sources.letor import N_FEATURES, parse_letor, read_docnos
+from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
+from quarry.workspace import cut_lineage, fresh_dir
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +59,28 @@ def letor_ndcg(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         F.coalesce(F.try_divide("dcg_trec", "idcg_trec"), F.lit(0.0)).alias("ndcg_trec"))
 
 
+def letor_pairwise_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(qid, line_a, line_b, diff, sign) of each query's row pairs with different grades, to train a pairwise ranker."""
+    pairs = pairwise_differences(cut_lineage(letor_rows(spark, data_dir)), "qid", "line_id", "label", "features")
+    return pairs.withColumnsRenamed({"row_a": "line_a", "row_b": "line_b"})
+
+
+def letor_adarank_run(spark: SparkSession, data_dir: str, run_id: str = "exp", path: str | None = None) -> DataFrame:
+    """Fit AdaRank on the file and write its ranking of every query as a TREC run file at ``path``.
+
+    Returns (qid, rank, docno, score, line).  Rows without a document number are
+    trained on but not ranked.
+    """
+    rows = cut_lineage(letor_rows(spark, data_dir))
+    model = adarank(rows, "qid", "line_id", "label", "features", N_FEATURES)
+    scored = score_linear(rows.where("docno is not null"), "features", model.coef)
+    ranked = rank_within(scored, "qid", "score", "line_id").select("qid", "rank", "docno", "score")
+    run = cut_lineage(ranked.withColumn("line", F.concat_ws(" ", "qid", F.lit("Q0"), "docno", "rank", "score", F.lit(run_id)))
+                      .repartitionByRange("qid", "rank").sortWithinPartitions("qid", "rank"))
+    write_lines(run, "line", path or fresh_dir(spark, "letor_run"))
+    return run
+
+
 # ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 LETOR_DOCNOS_SQL = r"""
@@ -100,3 +126,14 @@ LETOR_NDCG_SQL = _RANKED + """
 SELECT qid, CASE WHEN idcg_burges = 0 THEN 0.0 ELSE dcg_burges / idcg_burges END AS ndcg_burges,
        CASE WHEN idcg_trec = 0 THEN 0.0 ELSE dcg_trec / idcg_trec END AS ndcg_trec FROM a
 """
+
+LETOR_PAIRWISE_DIFFERENCES_SQL = _PARSED + """,
+placed AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY line_id) - 1 AS i, count(*) OVER (PARTITION BY qid) AS n FROM r),
+pairs AS (SELECT a.qid, a.line_id AS line_a, b.line_id AS line_b, a.features AS fa, b.features AS fb,
+             sign(a.label - b.label)::INTEGER * (CASE WHEN (a.i * a.n - a.i * (a.i + 1) // 2 + b.i - a.i - 1) % 2 = 0
+                                                 THEN 1 ELSE -1 END) AS same,
+             sign(a.label - b.label)::INTEGER AS s
+      FROM placed a JOIN placed b ON a.qid = b.qid AND a.i < b.i AND a.label <> b.label)
+SELECT qid, line_a, line_b, list_transform(list_zip(fa, fb), lambda t: same * (t[1] - t[2])) AS diff, (same * s)::INTEGER AS sign
+FROM pairs
+"""

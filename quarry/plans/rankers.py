@@ -9,6 +9,9 @@ all rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from quarry.models.adarank import adarank as fit_adarank, single_feature_ndcg as
 from quarry.models.learners import (fit_interaction, fit_pairwise, fit_pointwise, score_linear,
                                     score_pointwise)
 from quarry.operators.ordering import dense_codes
-from quarry.operators.ranking import balanced_sample, exp_gain, mean_ndcg, ndcg
+from quarry.operators.ranking import balanced_sample, exp_gain, mean_ndcg, ndcg, scorer
 from quarry.plans.ranking import with_features
 from quarry.sources.tables import FEATURES, read_table
 from quarry.workspace import cut_lineage
@@ -87,8 +90,30 @@ def adarank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coef_table(spark, model.coef, model.rounds)
 
 
+def adarank_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(fid, coef, rounds, valid_ndcg) of AdaRank over whole listings, saved by its nDCG on later listings."""
+    rows, later = (with_features(read_table(spark, data_dir, t)).select(ROW, Q, "clicked", "features")
+                   for t in ("clicklog", "clicklog_heldout"))
+    model = fit_adarank(rows, Q, ROW, "clicked", "features", N, metric=scorer("ndcg"), validation=later)
+    return _coef_table(spark, model.coef, model.rounds).withColumn("valid_ndcg", F.lit(float(model.best_score)))
+
+
 # -------------------------------------------------------- learned rankers
 
+def fitted_rankers(sample: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The pointwise, pairwise and listwise rankers, each fitted once on ``sample``.
+
+    Each entry adds ``score`` to any table with scaled ``features``; nothing is
+    fitted to the rows it scores.
+    """
+    trees = fit_pointwise(sample, "features", "clicked")
+    margin = fit_pairwise(sample, Q, ROW, "clicked", "features", tiebreak="role")
+    boosted = fit_adarank(sample, Q, ROW, "clicked", "features", N).coef
+    return {"pointwise": lambda rows: score_pointwise(trees, rows, "features"),
+            "pairwise": lambda rows: score_linear(rows, "features", margin),
+            "listwise": lambda rows: score_linear(rows, "features", boosted)}
+
+
 def pointwise_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """(row_id, listing_id, score) from gradient-boosted trees fitted on the balanced sample."""
     rows = scaled_rows(_clicks(spark, data_dir))
@@ -171,6 +196,16 @@ def ranker_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def heldout_ranker_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(ranker, listings, mean_ndcg) on later listings: three rankers fitted on the click log, and the logged order."""
+    rankers = fitted_rankers(training_sample(scaled_rows(_clicks(spark, data_dir))))
+    rankers["logged"] = lambda rows: rows.withColumn("score", -F.col("doc_rank").cast("double"))
+    later = cut_lineage(scaled_rows(read_table(spark, data_dir, "clicklog_heldout")))
+    parts = [split_ndcg(score(later)).select(F.lit(name).alias("ranker"), "listings", "mean_ndcg")
+             for name, score in rankers.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def embedding_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit listing and document factors to logged positions; report MAE and nDCG@5."""
     scored = cut_lineage(_interaction(_clicks(spark, data_dir)))

@@ -58,6 +58,8 @@ CASES = [
     (letor.plain_docnos, letor.PLAIN_DOCNOS_SQL),
     (letor.letor_dcg, letor.LETOR_DCG_SQL),
     (letor.letor_ndcg, letor.LETOR_NDCG_SQL),
+    (letor.letor_pairwise_differences, letor.LETOR_PAIRWISE_DIFFERENCES_SQL),
+    (catalog.catalog_deduplication, catalog.CATALOG_DEDUPLICATION_SQL),
     (puzzles.accusation_cycles, puzzles.ACCUSATION_CYCLES_SQL),
     (puzzles.accusation_cycle_cover, puzzles.ACCUSATION_CYCLE_COVER_SQL),
     (puzzles.maze_escape, puzzles.MAZE_ESCAPE_SQL),

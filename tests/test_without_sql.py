@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.images import png_info
-from quarry.models.adarank import adarank, choose_feature, feature_weight, single_feature_ndcg
+from quarry.models.adarank import adarank, single_feature_ndcg
 from quarry.plans import catalog, clicks, images, rankers, ranking
 from quarry.sources.tables import FEATURES, read_table
 from quarry.workspace import fresh_dir
@@ -206,9 +206,8 @@ def test_first_boosting_round_worked_example(spark):
     e = single_feature_ndcg(df, "qid", "row_id", "label", "f", 10)
     means = {r["fid"]: r["m"] for r in e.groupBy("fid").agg(F.avg("ndcg").alias("m")).collect()}
     assert round(means[0], 6) == 0.876977 and round(means[1], 6) == 0.753953
-    weights = e.select("qid").distinct().withColumn("w", F.lit(1.0 / 3))
-    fid, s, sw = choose_feature(e, weights, "qid")
-    assert fid == 0 and round(feature_weight(s, sw), 6) == 1.362521
+    model = adarank(df, "qid", "row_id", "label", "f", 2, max_rounds=1)
+    assert [round(c, 6) for c in model.coef] == [1.362521, 0.0] and model.rounds == 1
 
 
 @pytest.fixture(scope="module")
