@@ -33,10 +33,12 @@ WORDS = re.compile(
     r"nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|disqus|replies|respond|related|"
     r"recommend\w*|share|sharing|social|newsletter|subscribe|signup|login|widget|pagination|pager|legal|copyright)"
     r"(?![a-z])", re.I)
+# Words in the names of areas that readers write.
+REMARK = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])", re.I)
 # Names that tell what an element has or is about, not what it is.
-TRAITS = re.compile(r"(?:has|with|without|no|category|tag)-", re.I)
-# What tells that an element is boilerplate: a part of a name, a whole name, or its tag or role.
-PART, NAME, KIND = 1, 2, 3
+TRAITS = re.compile(r"(?:has|with|without|no|category|tag)-|comments?-(?:open|closed|on|off|enabled|disabled|allowed)$", re.I)
+# What tells that an element is boilerplate: a part of a name, a whole name, a name for readers' comments, or its tag or role.
+PART, NAME, REMARKS, KIND = 1, 2, 3, 4
 # The share of the page's text up to which an area is left out for a part of its name.
 LITTLE = 0.25
 
@@ -60,7 +62,7 @@ def boilerplate(tag: str, attributes: str) -> int:
     """What tells that an element is a menu, header, footer, sidebar, notice, advert, form or comment area; 0: nothing."""
     if tag in SKIPPED:
         return KIND
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body", "main"):
         return 0
     if attributes and ROLES.search(attributes):
         return KIND
@@ -68,8 +70,9 @@ def boilerplate(tag: str, attributes: str) -> int:
     for match in NAMES.findall(attributes):
         for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(match)).split():
             if WORDS.search(name) and not TRAITS.match(name):
-                sign = max(sign, PART if WORDS.sub("", name).strip("-_0123456789") else NAME)
-    return sign
+                plain = PART if WORDS.sub("", name).strip("-_0123456789") else NAME
+                sign = max(sign, REMARKS if REMARK.search(name) else plain)
+    return sign if tag != "article" or sign == REMARKS else 0
 
 
 def parse(html: str) -> Node:
@@ -125,6 +128,8 @@ def without_boilerplate(root: Node) -> Node:
     Such areas stay, for their density to decide, if they hold an article or
     main element or much of the page's text.  Areas named as boilerplate and
     nothing else also go when large, if the page marks its article elsewhere.
+    Readers' comments go however long they are and wherever they stand, unless
+    they are all the text, or hold the only article element.
     """
     for node in in_order(root):
         node.parts = [p for p in node.parts if isinstance(p, str) or p.sign != KIND or not p.ended]
@@ -136,7 +141,23 @@ def without_boilerplate(root: Node) -> Node:
         if size[node] and node.tag in ("article", "main") or any(p in articles for p in inner):
             articles.add(node)
 
+    def written(node: Node) -> bool:
+        """Whether the element holds readers' comments, by its name and a known end."""
+        return node.sign == REMARKS and node.ended
+
+    # The page without any comments: whether it has text, and whether an article or main element has.
+    text = marked = False
+    stack = [(root, False)]
+    while stack:
+        node, inside = stack.pop()
+        inside = inside or node.tag in ("article", "main")
+        if any(isinstance(p, str) and p.strip() for p in node.parts):
+            text, marked = True, marked or inside
+        stack += [(p, inside) for p in node.parts if not isinstance(p, str) and not written(p)]
+
     def dropped(area: Node, inside: bool) -> bool:
+        if written(area) and text and (marked or area not in articles):
+            return True
         if not area.sign or area in articles:
             return False
         return (size[area] <= size[root] * (0.5 if area.sign == KIND else LITTLE)

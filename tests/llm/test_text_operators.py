@@ -147,3 +147,28 @@ PAGES = [
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(PAGES)], "page_id bigint, html string").coalesce(1)
     assert [r.text for r in html_text.extract_text(pages, keep=["page_id"]).collect()] == [t for _, t in PAGES]
+
+
+# A made-up page: a short article and six longer comments.
+STORY = "<h1>Rain again</h1><p>It rained on the harbour all day.</p><p>The boats stayed in.</p>"
+REMARKS = [f"<p>Reader {i} writes at length about the weather, the boats and the price of fish.</p>" * 3 for i in range(6)]
+LAYOUTS = {
+    "divs": f"<div id='content'>{STORY}</div><div id='comments'>{''.join(f'<div>{r}</div>' for r in REMARKS)}</div>",
+    "beside": f"<article>{STORY}</article><section class='reader-comments'>{''.join(REMARKS)}</section>",
+    "inside": f"<article>{STORY}<ol class='comment-list'>{''.join(f'<li>{r}</li>' for r in REMARKS)}</ol></article>",
+    "articles": f"<main>{STORY}</main><div class=comments>{''.join(f'<article>{r}</article>' for r in REMARKS)}</div>",
+    "marked": f"<main>{STORY}{''.join(f'<article class=comment>{r}</article>' for r in REMARKS)}</main>",
+    "open": f"<div class='post comments-open'>{STORY}</div><footer>2020</footer>",
+    "closed": f"<body class='has-comments'><article class='comments-closed'>{STORY}</article><div id=comments></div></body>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_is_kept_and_not_its_comments(layout):
+    text = html_text.main_text(f"<html><body>{LAYOUTS[layout]}</body></html>")
+    assert text == "Rain again\nIt rained on the harbour all day.\nThe boats stayed in."
+
+
+def test_the_only_text_or_article_stays_whatever_its_name():
+    assert "boats stayed in" in html_text.main_text(f"<div class='comment'><article>{STORY}</article></div><p>Imprint</p>")
+    assert "Reader 5" in html_text.main_text(f"<div id='comments'>{''.join(REMARKS)}</div>")
