@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import pieces
 from quarry.llm.tokens import BYTE_CHARACTERS
 
 # How vocabularies of this family cut normalized text into words.
@@ -25,8 +26,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+"
 # Words of more characters find their next merge with a heap instead of a scan.
 SHORT_WORD = 200
-# Distinct words remembered by a worker before it starts over.
-REMEMBERED = 500_000
+# Distinct words after which a worker forgets those it has not met since the last time.
+REMEMBERED = 150_000
 NEVER = 1 << 30
 
 
@@ -48,10 +49,13 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.find, self.find_ascii = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT, re.ASCII).findall
         self.plain, self.odd = set(map(chr, range(128))), set()
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        text = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        packed = self[word] = array("I", [self.ids[p] for p in self.merged(text) if p in self.ids]).tobytes()
+        if (packed := self.earlier.get(word)) is None:
+            text = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            packed = array("I", [self.ids[p] for p in self.merged(text) if p in self.ids]).tobytes()
+        self[word] = packed
         return packed
 
     def merged(self, text: str) -> list[str]:
@@ -126,6 +130,7 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text; a special string in it is one token."""
         if len(self) > REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
         out, at = [], 0
         for found in self.cut.finditer(text):
@@ -164,7 +169,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str
 
     def run(batches):
         to_ids = encoder(vocabulary).encode
-        for batch in batches:
+        for batch in pieces(batches, "__text"):
             packed = [to_ids(t.as_py() or "") for t in batch.column("__text")]
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], schema.names)
@@ -185,7 +190,7 @@ def decode(encoded: DataFrame, vocabulary: str, tokens: str = "tokens", keep: li
 
     def run(batches):
         known = pieces_by_id(vocabulary)
-        for batch in batches:
+        for batch in pieces(batches, "__tokens"):
             texts = [" ".join([known[i] for i in array("I", t.as_py() or b"") if i in known])
                      for t in batch.column("__tokens")]
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
