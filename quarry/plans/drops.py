@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.series import period_difference
 from quarry.plans import rates
 from quarry.sources.csv_lines import read_csv_lines
 from quarry.sources.published import manifest
@@ -45,6 +46,28 @@ def read_drop(spark: SparkSession, data_dir: str, target: str) -> tuple[DataFram
     return stored.where("not rejected").select("line_id", *TICKETS.names), rejected
 
 
+def refreshed_counts(stored: DataFrame, drop: DataFrame) -> DataFrame:
+    """(state_id, issue_month, n_before, n): summonses per state and month without and with the drop.
+
+    Each summons counts once, in its version with the latest load, then the
+    greatest violation code, issue date and state.  Both versions, of the stored
+    tickets alone and of all, come from one pass that aggregates before it
+    shuffles.  Tickets without a readable issue date do not count.
+    """
+    cols = ["summons_number", "loaded_at", "violation_code", rates.parse_issue_date(F.col("issue_date")).alias("issued"),
+            "registration_state"]
+    rows = stored.select(*cols, F.lit(True).alias("old")).unionByName(drop.select(*cols, F.lit(False).alias("old")))
+    version = F.struct(*(c for c in rows.columns if c not in ("summons_number", "old")))
+    latest = rows.where("issued is not null").groupBy("summons_number").agg(
+        F.max(version).alias("now"), F.max(F.when(F.col("old"), version)).alias("before"))
+    counted = latest.select(F.explode(F.array(*(
+        F.struct(F.col(f"{v}.registration_state").alias("state_id"), F.trunc(f"{v}.issued", "month").alias("issue_month"),
+                 F.lit(int(v == "before")).alias("before"), F.lit(int(v == "now")).alias("now"))
+        for v in ("before", "now")))).alias("c")).select("c.*")
+    return counted.where("state_id is not null").groupBy("state_id", "issue_month").agg(
+        F.sum("before").alias("n_before"), F.sum("now").alias("n"))
+
+
 # -------------------------------------------------------------------- jobs
 
 def tickets_csv_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -65,6 +88,28 @@ def tickets_ingest_incremental(spark: SparkSession, data_dir: str, target: str |
     return rates.ingest_load(spark, tickets.drop("line_id"), target, set_aside=rejected.drop("line_id"))
 
 
+def ticket_report_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The monthly per-resident report after a drop, each summons counted once, beside the counts before it.
+
+    Written to ``target``/report; lines and tickets that do not count for a
+    defect go to ``target``/quarantine with a reason.
+    """
+    target = target or fresh_dir(spark, "ticket_report_refresh")
+    tickets = read_table(spark, data_dir, "tickets")
+    drop, lines = read_drop(spark, data_dir, f"{target}/drop")
+    rejected = rates.split_valid_tickets(tickets.unionByName(drop.drop("line_id")))[1]
+    rejected.unionByName(lines, allowMissingColumns=True).write.parquet(f"{target}/quarantine")
+
+    counts = refreshed_counts(tickets, drop).join(rates.state_dimension(read_table(spark, data_dir, "cities")), "state_id")
+    counts = counts.withColumn("rate", F.try_divide(F.col("n").cast("double"), F.col("population").cast("double")))
+    # Months that the drop emptied are listed, but the next month is not compared with them.
+    report = period_difference(counts.where("n > 0"), "state_id", "issue_month", "rate").unionByName(
+        counts.where("n = 0"), allowMissingColumns=True)
+    report.select("state_id", "state_name", "issue_month", "n_before", "n", "population", "rate", "diff_pct").write.parquet(
+        f"{target}/report")
+    return spark.read.parquet(f"{target}/report")
+
+
 # ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 def _field(name: str) -> str:
@@ -104,3 +149,23 @@ SELECT m.issue_month, coalesce(n.n, 0) AS rows_before, m.n - coalesce(n.n, 0) AS
        m.issue_month IN (SELECT issue_month FROM new) AS rewritten
 FROM m LEFT JOIN n USING (issue_month)
 """
+
+_LATEST = """SELECT registration_state AS state_id, issue_month, count(*) AS n FROM (
+    SELECT *, row_number() OVER (PARTITION BY summons_number ORDER BY loaded_at DESC, violation_code DESC NULLS LAST,
+                                 issue_date DESC, registration_state DESC NULLS LAST) AS rn FROM {0}) WHERE rn = 1 GROUP BY 1, 2"""
+
+TICKET_REPORT_REFRESH_SQL = f"""
+WITH old AS ({_valid_tickets("SELECT * FROM tickets")}),
+new AS ({_valid_tickets(f"SELECT * EXCLUDE (line_id) FROM ({TICKETS_CSV_IMPORT_SQL})")}),
+b AS ({_LATEST.format("old")}),
+a AS ({_LATEST.format("(SELECT * FROM old UNION ALL SELECT * FROM new)")}),
+pop AS ({rates.STATE_POPULATION_SQL}),
+nm AS (SELECT state_id, max(state_name) AS state_name FROM cities GROUP BY 1),
+c AS (SELECT state_id, state_name, issue_month, coalesce(b.n, 0) AS n_before, coalesce(a.n, 0) AS n, population,
+             coalesce(a.n, 0) / nullif(population, 0)::DOUBLE AS rate
+      FROM a FULL JOIN b USING (state_id, issue_month) JOIN pop USING (state_id) JOIN nm USING (state_id)),
+l AS (SELECT state_id, issue_month, lag(rate) OVER (PARTITION BY state_id ORDER BY issue_month) AS prev FROM c WHERE n > 0)
+SELECT state_id, state_name, issue_month, n_before, n, population, rate,
+       CASE WHEN prev IS NOT NULL THEN 100 * (1 - least(rate, prev) / greatest(rate, prev)) END AS diff_pct
+FROM c LEFT JOIN l USING (state_id, issue_month)
+"""

@@ -21,6 +21,7 @@ CASES = [
     (rates.tickets_current, rates.TICKETS_CURRENT_SQL),
     (drops.tickets_csv_import, drops.TICKETS_CSV_IMPORT_SQL),
     (drops.tickets_ingest_incremental, drops.TICKETS_INGEST_INCREMENTAL_SQL),
+    (drops.ticket_report_refresh, drops.TICKET_REPORT_REFRESH_SQL),
     (catalog.volume_book_rows, catalog.VOLUME_BOOK_ROWS_SQL),
     (catalog.volume_search, catalog.VOLUME_SEARCH_SQL),
     (catalog.entry_book_rows, catalog.ENTRY_BOOK_ROWS_SQL),

@@ -108,3 +108,15 @@ def test_a_drop_delivered_twice_adds_nothing(spark, data_root, tmp_path):
     assert spark.read.parquet(f"{target}/quarantine").count() == quarantine
     reasons = {r.reason for r in spark.read.parquet(f"{target}/quarantine").select("reason").distinct().collect()}
     assert {"too few fields", "missing issue_date"} <= reasons
+
+
+def test_a_correction_moves_its_summons_to_another_month(spark):
+    def load(day, *rows):
+        base = {f.name: None for f in TICKETS} | {"loaded_at": dt.datetime(2015, 8, day)}
+        return spark.createDataFrame([tuple((base | dict(zip(("summons_number", "registration_state", "issue_date", "violation_code"),
+                                                             r))).values()) for r in rows], TICKETS)
+
+    stored = load(1, (1, "NY", "2015-06-05", 1), (2, "NY", "2015-06-06", 1), (2, "NJ", "2015-06-07", 2), (3, None, "2015-06-07", 1))
+    drop = load(2, (1, "NY", "07/01/2015", 1), (2, "NY", "soon", 9), (4, "NY", "2015-07-02", None), (4, "NY", "2015-07-02", None))
+    found = {(r.state_id, str(r.issue_month)[:7]): (r.n_before, r.n) for r in drops.refreshed_counts(stored, drop).collect()}
+    assert found == {("NY", "2015-06"): (1, 0), ("NJ", "2015-06"): (1, 1), ("NY", "2015-07"): (0, 2)}
