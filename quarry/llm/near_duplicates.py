@@ -23,6 +23,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 SKETCH, FINE = 8, 64
 # Sets of a signature that all its others are compared with before pairs are formed.
 HUBS = 3
+# Sets of one signature that a task compares with each other.
+BLOCK = 2000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -154,6 +156,71 @@ def identity(elements: np.ndarray) -> int | None:
     return int((np.sum(mixed(elements)) + np.uint64(len(elements))).view(np.int64))
 
 
+def fine_sketches(described: DataFrame) -> DataFrame:
+    """(set, n, fine) of every set with words."""
+    return described.where("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("fine").alias("fine"))
+
+
+def sketched_pairs(part: np.ndarray, block: np.ndarray, n: np.ndarray, fine: np.ndarray, apart: bool,
+                   percent: int) -> np.ndarray:
+    """Index pairs of one signature's sets in different components whose sizes and sketches allow the similarity."""
+    found = [np.zeros((2, 0), np.int64)]
+    step = max(1, (1 << 15) // len(n))
+    for i in range(0, len(n), step):
+        a = slice(i, i + step)
+        good = (part[a, None] < part) & (100 * np.minimum(n[a, None], n) >= percent * np.maximum(n[a, None], n))
+        if apart:
+            good &= block[a, None] != block
+        x, y = np.nonzero(good)
+        bits = np.bitwise_count(fine[x + i] ^ fine[y]).sum(axis=1, dtype=np.int64)
+        near = bits * (100 + percent) <= (100 - percent) * (n[x + i] + n[y])
+        found.append(np.stack([x[near] + i, y[near]]))
+    return np.concatenate(found, axis=1)
+
+
+def different_parts(left: DataFrame, sketches: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """(a, b): sets of different ``part`` that share a signature and may be similar.
+
+    The sets of a signature are compared as a matrix of sketches inside a task,
+    so only possible links leave it.  Those of a large signature are dealt into
+    blocks, and every two blocks meet in a group of their own.
+    """
+    dealt = (left.withColumn("blocks", F.ceil(F.col("sets") / block).cast("int"))
+             .withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.xxhash64("signature", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
+                     (F.col("block") != F.col("other")).alias("apart"), "block", "set", "part"))
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        group, apart, block, name, part, n = (table.column(c).to_numpy() for c in ("group", "apart", "block", "set", "part", "n"))
+        fine = table.column("fine").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(n), FINE)
+        starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        found = [np.zeros((2, 0), np.int64)]
+        for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(n)]):
+            if j > i + 1:
+                found.append(i + sketched_pairs(part[i:j], block[i:j], n[i:j], fine[i:j], apart[i], percent))
+        one, two = name[np.concatenate(found, axis=1)]
+        both = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+
+    def compare(batches):
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            group = table.column("group").to_numpy()
+            # The last group may go on in the next batch.
+            whole = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            if whole:
+                yield pairs(table.slice(0, whole))
+            rest = table.slice(whole)
+        if rest is not None and rest.num_rows:
+            yield pairs(rest)
+
+    return (dealt.join(sketches, "set").repartition("group").sortWithinPartitions("group")
+            .mapInArrow(compare, "a bigint, b bigint"))
+
+
 def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n: int = 5,
             percent: int = 80, parts: int = 3) -> DataFrame:
     """(key, order, n_shingles, component) of every row.
@@ -260,12 +327,10 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
     links = linked(both(stars, about, "about").where(possible("about_a", "about_b"))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     # What is left: pairs without a hub, from different components, that share a signature.
-    placed = about.drop("key").join(components(links), "set", "left").withColumn("part", F.coalesce("part", "set"))
+    placed = about.select("set").join(components(links), "set", "left").withColumn("part", F.coalesce("part", "set"))
     left = (shared.where(F.col("sets") > HUBS + 1).where(~F.array_contains("hubs", F.col("set")))
-            .select("signature", "set").join(placed, "set"))
-    one, two = (left.select("signature", *(F.col(c).alias(f"{c}{i}") for c in ("set", "part", "about"))) for i in (1, 2))
-    across = (one.join(two, "signature").where((F.col("part1") < F.col("part2")) & possible("about1", "about2"))
-              .select(F.col("set1").alias("a"), F.col("set2").alias("b")).distinct())
+            .select("signature", "sets", "set").join(placed, "set"))
+    across = different_parts(left, fine_sketches(described), percent).distinct()
     final = components(links.unionByName(linked(across)))
 
     named = described.select("key", "order", "n_shingles", "set").join(final, "set", "left").withColumn(

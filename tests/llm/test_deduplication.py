@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from rows import SCHEMA, documents
@@ -42,6 +44,24 @@ def test_groups_equal_brute_force(spark, n, percent, parts):
     assert sorted(((r.order, r.n_shingles, r.component) for r in found.collect()), key=repr) == groups(rows, n, percent)
 
 
+@pytest.mark.parametrize("block", [2000, 3])
+def test_sets_of_one_signature_meet_across_components_only(spark, block):
+    rng = random.Random(1)
+    made = []
+    for _ in range(60):
+        made.append({*range(100)} - {rng.randrange(100) for _ in range(rng.randrange(20))} | {rng.randrange(100, 130) for _ in range(5)})
+    sets = [near_duplicates.mixed(np.array(sorted(s), "uint64")) for s in made]
+    rows = [(g, 60, i, i % 7) for g in (1, 2) for i in range(60) if (g + i) % 3]
+    left = spark.createDataFrame(rows, "signature bigint, sets bigint, set bigint, part bigint")
+    fine = [(i, len(s), near_duplicates.sketch(s, near_duplicates.FINE).tolist()) for i, s in enumerate(sets)]
+    found = near_duplicates.different_parts(left, spark.createDataFrame(fine, "set bigint, n bigint, fine array<bigint>"), 80, block)
+    found = [tuple(r) for r in found.distinct().collect()]
+    similar = {(a, b) for a in range(60) for b in range(a + 1, 60)
+               if a % 7 != b % 7 and 100 * len(made[a] & made[b]) >= 80 * len(made[a] | made[b])
+               and any((g + a) % 3 and (g + b) % 3 for g in (1, 2))}
+    assert similar and similar <= set(found) and all(a < b and a % 7 != b % 7 for a, b in found)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     kept = near_duplicates.without_near_duplicates(docs)
