@@ -92,3 +92,26 @@ def service_view(books: DataFrame, keep_id: bool = False) -> DataFrame:
         F.col("industry_identifiers").alias("industryIdentifiers"),
         F.col("page_count").alias("pageCount"), F.col("image_links").alias("imageLinks"),
         "language")
+
+
+def unpacked(text: Column) -> Column:
+    """The values of a packed text as a list; a ';' without a line feed next to it belongs to its value."""
+    # The look-behind lets a long run of ';' be tried once, not from each of its characters.
+    pieces = F.split(F.coalesce(text, F.lit("")), r"(?<!;);*+\n[;\n]*+", -1)
+    return F.filter(pieces, lambda x: x != "")
+
+
+def unpacked_identifiers(text: Column) -> Column:
+    """A packed text of 'identifier(type)' values as a list of (type, identifier); others have no type."""
+    form = r"(?s)^(.*)\(([^(]*)\)\z"
+    return F.transform(unpacked(text), lambda x: F.struct(
+        F.when(x.rlike(form), F.regexp_extract(x, form, 2)).alias("type"),
+        F.when(x.rlike(form), F.regexp_extract(x, form, 1)).otherwise(x).alias("identifier")))
+
+
+def typed_books(books: DataFrame) -> DataFrame:
+    """The stored catalog with its packed texts as lists; order and repeats stay, empty texts give []."""
+    return books.select(
+        "id", "title", unpacked(F.col("authors")).alias("authors"), "published_date",
+        unpacked_identifiers(F.col("industry_identifiers")).alias("industry_identifiers"), "page_count",
+        unpacked(F.col("image_links")).alias("image_links"), unpacked(F.col("language")).alias("languages"))

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ordering import grouped_prefix_sum
+from quarry.workspace import cut_lineage
+
 
 def _missing(df: DataFrame, c: str) -> Column:
     col = F.col(c)
@@ -191,3 +194,39 @@ def approx_quantiles(df: DataFrame, columns: list[str], levels=(0.1, 0.5, 0.9),
                  *[F.col(f"__q{i}").getItem(k).alias(nm) for k, nm in enumerate(names)])
         for i, c in enumerate(columns)])
     return wide.select(F.inline(entries))
+
+
+def drift(before: DataFrame, after: DataFrame, numbers: list[str], codes: list[str]) -> DataFrame:
+    """(feature, missing_before, missing_after, distance): how far two tables' columns are apart.
+
+    ``distance`` is the largest difference of the cumulative shares for
+    ``numbers`` (Kolmogorov-Smirnov) and half the sum of the differences of the
+    shares for ``codes``, which have no order (total variation).  It is NULL if
+    a table has no present value, as are the missing shares of an empty table.
+
+    Equal values are counted before anything is sorted, and the running sums
+    are range-partitioned, so a feature with as many values as rows is not held
+    by one task.
+    """
+    columns = numbers + codes
+
+    def counts(table: DataFrame, side: str) -> DataFrame:
+        values = F.array(*(F.struct(F.lit(c).alias("feature"), present(table, c).alias("value")) for c in columns))
+        other = "after" if side == "before" else "before"
+        return (table.select(F.inline(values)).groupBy("feature", "value").agg(F.count("*").alias(side))
+                .withColumn(other, F.lit(0).cast("long")))
+
+    seen = cut_lineage(counts(before, "before").unionByName(counts(after, "after")).groupBy("feature", "value").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after")))
+    has_value = F.col("value").isNotNull()
+    totals = seen.groupBy("feature").agg(*(f.alias(f"{name}_{side}") for side in ("before", "after") for name, f in (
+        ("rows", F.sum(side)), ("present", F.coalesce(F.sum(F.when(has_value, F.col(side))), F.lit(0))))))
+    apart = seen.where(has_value).join(totals, "feature").where("present_before > 0 and present_after > 0").select(
+        "feature", "value", (F.col("before") / F.col("present_before") - F.col("after") / F.col("present_after")).alias("gap"))
+    running = grouped_prefix_sum(apart.where(F.col("feature").isin(*numbers)), "feature", ["value"], "gap", "earlier")
+    distances = running.groupBy("feature").agg(F.max(F.abs(F.col("earlier") + F.col("gap"))).alias("distance")).unionByName(
+        apart.where(F.col("feature").isin(*codes)).groupBy("feature").agg((F.sum(F.abs("gap")) / 2).alias("distance")))
+    names = before.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return names.join(totals, "feature", "left").join(distances, "feature", "left").select("feature", *(
+        F.try_divide(F.col(f"rows_{side}") - F.col(f"present_{side}"), F.col(f"rows_{side}")).alias(f"missing_{side}")
+        for side in ("before", "after")), F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")).alias("distance"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.books import (STORED_COLUMNS, entry_book_rows as _entry_rows,
-                                    service_view, volume_book_rows as _volume_rows)
+                                    service_view, typed_books, volume_book_rows as _volume_rows)
 from quarry.functions.text import contains_like
 from quarry.operators.ordering import with_row_index
 from quarry.sources.sinks import export_json
@@ -241,6 +241,16 @@ def catalog_deduplication(spark: SparkSession, data_dir: str, target: str | None
     return kept
 
 
+def catalog_migration(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every book with its authors, identifiers, links and languages as lists, written as a new table.
+
+    The stored catalog stays as it is.
+    """
+    target = target or fresh_dir(spark, "typed_catalog")
+    typed_books(read_table(spark, data_dir, "books")).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 # ----------------------------------------- the same results as SQL (DuckDB), for tests
 
 _LOW = "translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -343,3 +353,17 @@ SELECT min(id) AS id, title, authors, published_date, industry_identifiers, page
        count(*) AS copies
 FROM books GROUP BY ALL
 """
+
+
+def _pieces(column: str) -> str:
+    return rf"list_filter(string_split_regex({column}, ';*\n[;\n]*'), lambda x: x <> '')"
+
+
+CATALOG_MIGRATION_SQL = rf"""
+SELECT id, title, {_pieces("authors")} AS authors, published_date,
+       list_transform({_pieces("industry_identifiers")}, lambda x: CASE WHEN regexp_matches(x, '(?s)^.*\(.*\)$')
+           THEN {{'type': regexp_extract(x, '(?s)^.*\((.*)\)$', 1), 'identifier': regexp_extract(x, '(?s)^(.*)\(.*\)$', 1)}}
+           ELSE {{'type': NULL, 'identifier': x}} END) AS industry_identifiers,
+       page_count, {_pieces("image_links")} AS image_links, {_pieces("language")} AS languages
+FROM books
+"""

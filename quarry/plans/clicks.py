@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.profile import (approx_quantiles, correlation_matrix, histogram, select_features,
+from quarry.operators.profile import (approx_quantiles, correlation_matrix, drift, histogram, select_features,
                                       null_counts, value_counts)
 from quarry.sources.tables import CATEGORIES, CLICKLOG, FEATURES, read_table
 from quarry.workspace import fresh_dir
@@ -53,6 +53,12 @@ def feature_selection(spark: SparkSession, data_dir: str, target: str | None = N
     return spark.createDataFrame(chosen, "feature string, status string, same_as string")
 
 
+def clicklog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(feature, missing_before, missing_after, distance): whether later impressions still look like the
+    click log that rankers were trained on."""
+    return drift(_clicks(spark, data_dir), read_table(spark, data_dir, "clicklog_heldout"), FEATURES, CATEGORIES)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """(feature, n_values, p10, p50, p90) of every numeric feature, from one pass of quantile
     sketches."""
@@ -147,6 +153,23 @@ SELECT x.col AS col_a, y.col AS col_b, coalesce(p.n, 0) AS n,
 FROM names x CROSS JOIN names y LEFT JOIN p ON p.col_a = x.col AND p.col_b = y.col
 """
 
+_VALUES = " UNION ALL ".join(
+    f"SELECT '{side}' AS side, feature, CASE WHEN v::VARCHAR <> 'nan' THEN v END AS v FROM (SELECT "
+    + ", ".join(f"{c}::DOUBLE AS {c}" for c in FEATURES + CATEGORIES)
+    + f" FROM {table}) UNPIVOT INCLUDE NULLS (v FOR feature IN ({', '.join(FEATURES + CATEGORIES)}))"
+    for side, table in (("before", "clicklog"), ("after", "clicklog_heldout")))
+
+CLICKLOG_DRIFT_SQL = f"""
+WITH l AS ({_VALUES}),
+t AS (SELECT feature, count_if(side = 'before') AS rb, count_if(side = 'after') AS ra,
+             count(v) FILTER (side = 'before') AS b, count(v) FILTER (side = 'after') AS a FROM l GROUP BY feature),
+c AS (SELECT feature, v, count_if(side = 'before') AS nb, count_if(side = 'after') AS na FROM l WHERE v IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT feature, v, nb, na, sum(nb) OVER w AS cb, sum(na) OVER w AS ca FROM c WINDOW w AS (PARTITION BY feature ORDER BY v)),
+d AS (SELECT feature, CASE WHEN feature LIKE 'n%' THEN max(abs(cb / b - ca / a)) ELSE sum(abs(nb / b - na / a)) / 2 END AS distance
+      FROM s JOIN t USING (feature) WHERE b > 0 AND a > 0 GROUP BY feature)
+SELECT feature, (rb - b) / rb AS missing_before, (ra - a) / ra AS missing_after, distance FROM t LEFT JOIN d USING (feature)
+"""
+
 LISTING_COUNT_SQL = "SELECT count(DISTINCT listing_id) AS listings FROM clicklog"
 
 CLICK_LOG_PROFILE_SQL = f"""

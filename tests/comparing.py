@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["tickets", "cities", "clicklog", "letor_lines", "volumes", "book_entries", "books",
           "images", "accusations", "mazes", "points", "sequences", "ticket_drop", "clicklog_heldout"]
@@ -20,6 +21,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -61,6 +61,8 @@ CASES = [
     (letor.letor_ndcg, letor.LETOR_NDCG_SQL),
     (letor.letor_pairwise_differences, letor.LETOR_PAIRWISE_DIFFERENCES_SQL),
     (catalog.catalog_deduplication, catalog.CATALOG_DEDUPLICATION_SQL),
+    (catalog.catalog_migration, catalog.CATALOG_MIGRATION_SQL),
+    (clicks.clicklog_drift, clicks.CLICKLOG_DRIFT_SQL),
     (puzzles.accusation_cycles, puzzles.ACCUSATION_CYCLES_SQL),
     (puzzles.accusation_cycle_cover, puzzles.ACCUSATION_CYCLE_COVER_SQL),
     (puzzles.maze_escape, puzzles.MAZE_ESCAPE_SQL),
