@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that start a new block of text; others run on within their line.
 BLOCKS = frozenset(
@@ -24,6 +25,7 @@ BLOCKS = frozenset(
 # An element that ends by itself when one of these starts inside the same parent.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}, "p": BLOCKS - {"br"}}
+CLOSERS = frozenset().union(*CLOSED_BY.values())
 # Elements and roles that never hold the article; class or id words of areas that seldom do.
 SKIPPED = frozenset("head nav header footer aside button select menu dialog".split())
 ROLES = re.compile(r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)\b""", re.I)
@@ -76,49 +78,69 @@ def boilerplate(tag: str, attributes: str) -> int:
 
 
 def parse(html: str) -> Node:
-    """The page's element tree; tags left open close where HTML closes them."""
-    body = node = Node("body", None)
+    """The page's element tree; tags left open close where HTML closes them.
+
+    Takes time in step with the page's length, however deep or broken it is.
+    """
+    root = Node("body", None)
+    # The open elements, and where in this path each tag, each certain boilerplate and each one that matters to CLOSED_BY is.
+    path, places, walls, holds = [root], defaultdict(list), [], []
+
+    def close(place: int) -> None:
+        while len(path) > place:
+            node = path.pop()
+            places[node.tag].pop()
+            for marks in (walls, holds):
+                if marks and marks[-1] == len(path):
+                    marks.pop()
+
     at = 0
-    for match in TOKEN.finditer(html):
-        text, at = html[at:match.start()], match.end()
+    # The added end closes a tag that the page breaks off in, so no tag is searched for an end in vain.
+    for match in TOKEN.finditer(html + ">"):
         tag = (match[3] or "").lower()
+        if tag and match.end() > len(html):
+            break
+        text, at = html[at:match.start()], match.end()
         # The head ends at the first text or element that it cannot hold.
-        if node.tag == "head" and (text.strip() or tag and not match[2] and tag not in VOID):
-            node = node.parent
+        if path[-1].tag == "head" and (text.strip() or tag and not match[2] and tag not in VOID):
+            close(len(path) - 1)
         if text:
-            node.parts.append(text)
+            path[-1].parts.append(text)
         if tag in ("", "html", "body"):
             continue
         if match[2]:
-            up = node
             # End tags of inline elements do not reach out of menus and the like.
-            while up.parent is not None and up.tag != tag and (up.sign != KIND or tag in BLOCKS):
-                up = up.parent
-            if up.parent is not None and up.tag == tag:
-                up.ended = True
-                node = up.parent
+            if places[tag] and (tag in BLOCKS or not walls or walls[-1] <= places[tag][-1]):
+                place = places[tag][-1]
+                path[place].ended = True
+                close(place)
         elif tag in VOID:
-            node.parts.append(Node(tag, node))
+            path[-1].parts.append(Node(tag, path[-1]))
         else:
             sign = boilerplate(tag, match[4])
             if sign and match[4].endswith("/"):
                 continue
-            up = node
-            while up.parent is not None:
+            place = len(holds) - 1 if tag in CLOSERS else -1
+            while place >= 0:
+                up = path[holds[place]]
                 if tag in CLOSED_BY.get(up.tag, ()):
-                    node = up.parent
-                    break
-                if up.sign == KIND or up.tag in BLOCKS and up.tag not in CLOSED_BY:
+                    close(holds[place])
+                elif up.sign == KIND or up.tag not in CLOSED_BY:
                     break
-                up = up.parent
-            child = Node(tag, node, sign)
-            node.parts.append(child)
-            node = child
+                place -= 1
+            child = Node(tag, path[-1], sign)
+            path[-1].parts.append(child)
+            places[tag].append(len(path))
+            if sign == KIND:
+                walls.append(len(path))
+            if sign == KIND or tag in BLOCKS or tag in CLOSED_BY:
+                holds.append(len(path))
+            path.append(child)
     if at < len(html):
-        if node.tag == "head":
-            node = node.parent
-        node.parts.append(html[at:])
-    return body
+        if path[-1].tag == "head":
+            close(len(path) - 1)
+        path[-1].parts.append(html[at:])
+    return root
 
 
 def without_boilerplate(root: Node) -> Node:
