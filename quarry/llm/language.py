@@ -20,9 +20,10 @@ from quarry.llm.urls import host_of
 SLOTS = 1 << 15
 # Tasks that add up the counts of one language.
 PARTS = 8
-# Text evidence counts as at most this many independent groups.
-EVIDENCE = 40.0
-HIDDEN = re.compile(r"<(script|style|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+# Every byte lies in three groups, so a group counts as a third of an independent one.
+WEIGHT = 1 / 3
+# Raw content and comments, which end with the page if nothing else ends them, and tags.
+HIDDEN = re.compile(r"<(script|style|noscript)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>", re.S | re.I)
 
 
 def slots(data: np.ndarray) -> np.ndarray:
@@ -42,12 +43,11 @@ class LanguageModel:
     logs: np.ndarray
 
     def evidence(self, text: str) -> np.ndarray:
-        """Log-likelihood of the whole text by language, scaled to ``EVIDENCE`` groups at most."""
+        """Log-likelihood of the whole text by language."""
         data = np.frombuffer(text.encode(), np.uint8)
         if len(data) < 3:
             return np.zeros(len(self.languages))
-        counts = np.bincount(slots(data), minlength=SLOTS)
-        return self.logs @ counts * (min(EVIDENCE, len(data) - 2) / (len(data) - 2))
+        return self.logs @ np.bincount(slots(data), minlength=SLOTS) * WEIGHT
 
 
 def group_counts(texts: pa.Array) -> np.ndarray:
@@ -130,14 +130,16 @@ def identify(pages: DataFrame, model: LanguageModel, key: str = "page_id", url:
     over the host's pages, smoothed by those of its domain, which are smoothed
     by those of all pages, each with the weight of ``strength`` pages.  Pages
     without text, markup or address rest on the other evidence; an empty
-    table gives no rows.  Ties go to the first language by name.
+    table gives no rows.  Ties go to the first language by name.  A model that
+    learnt no language, from an empty table, leaves lang and probability NULL.
     """
     n, languages = len(model.languages), model.languages
-    if not n:
-        raise ValueError("the language model has no languages")
     source = pages.select(F.col(key).alias("key"), host_of(F.col(url)).alias("host"), F.lower(F.regexp_extract(
-        F.coalesce(html, F.lit("")), r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1)).alias("declared"),
+        F.coalesce(html, F.lit("")), r"(?i)<html[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1)).alias("declared"),
         F.coalesce(html, F.lit("")).alias("html"))
+    if not n:
+        return source.select(F.col("key").alias(key), "host", F.nullif("declared", F.lit("")).alias("declared"), *(
+            F.lit(None).cast(t).alias(c) for c, t in (("suffix_lang", "string"), ("lang", "string"), ("probability", "double"))))
     schema = source.drop("html").schema.add("logs", T.ArrayType(T.DoubleType()))
 
     def read(batches):

@@ -103,3 +103,28 @@ def test_pipeline_keeps_columns_and_drops_copies(spark):
             assert 0 < after.count() <= docs.count()
             docs = after.select(*docs.columns)
             assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_pages_without_any_known_language(spark):
+    model = language.fit_language_model(spark.createDataFrame([], "text string, lang string"))
+    pages = spark.createDataFrame([(1, "http://a.fr/x", "<html lang=fr><p>oiseau")], "page_id int, url string, html string")
+    found = language.identify(pages, model).collect()
+    assert [tuple(r) for r in found] == [(1, "a.fr", "fr", None, None, None)]
+
+
+def test_long_texts_outweigh_a_wrong_declaration(spark):
+    # Made-up texts.
+    model = language.fit_language_model(spark.createDataFrame(
+        [("the thing where other things were", "en"), ("eau oiseau moi toi bateau", "fr")] * 3, "text string, lang string"))
+    pages = spark.createDataFrame([(1, "http://a.org/", f"<html lang=en><p>{'eau oiseau moi ' * 50}")],
+                                  "page_id int, url string, html string")
+    assert language.identify(pages, model).first().lang == "fr"
+
+
+def test_deduplicating_stages_take_map_columns(spark):
+    docs = spark.createDataFrame(documents(), SCHEMA).withColumn("about", F.create_map(F.lit("a"), "source"))
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        plain = stage(spark, docs.drop("about"), "")
+        after = stage(spark, docs, "")
+        assert after.columns == docs.columns
+        assert after.count() == plain.count()
