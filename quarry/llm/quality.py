@@ -101,26 +101,43 @@ def default_rules(text: Column, measured: Column | None = None) -> dict[str, Col
         "duplicate_lines": 2 * get("n_dup_lines", duplicate_lines(text)) > 1 + count_of(text, "\n"),
         "capitals": (F.upper(text) == text) & (F.lower(text) != text),
         "exclamations": 5 * count_of(text, "!") > n_words,
-        "few_distinct_words": F.when(n_words < 100, let(
-            words, lambda w: 2 * F.size(F.array_distinct(w)) <= F.size(w))).otherwise(False),
+        # A vocabulary grows with the root of the text's length at least, so half the words is too much to ask of long ones.
+        "few_distinct_words": let(words, lambda w: let(F.size(F.array_distinct(w)).cast("double"), lambda d: (
+            2 * d <= F.size(w)) & (d * d <= 25 * F.size(w)))),
     }
 
 
+def costs(sample: DataFrame, rules: dict[str, Column], repeats: int = 25) -> dict[str, tuple[int, float]]:
+    """Rejected rows and seconds of work of every rule on ``sample``.
+
+    Each rule is tried on every row ``repeats`` times, once its code is
+    compiled; the time of a job without any rule is taken off.
+    """
+    again = sample.withColumn("__again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def run(rule: Column) -> tuple[int, float]:
+        job = again.agg(F.count_if(rule))
+        rejected = job.first()[0]
+        began = time.perf_counter()
+        job.first()
+        return rejected // repeats, time.perf_counter() - began
+
+    idle = run(F.col("__again") < 0)[1]
+    # Less than a millisecond cannot be told from nothing.
+    return {name: (rejected, max(seconds - idle, 0.001)) for name, (rejected, seconds) in (
+        (name, run(rule)) for name, rule in rules.items())}
+
+
 def ordered(docs: DataFrame, rules: dict[str, Column], sample_rows: int = 200, fraction: float = 0.1,
             seed: int = 7) -> list[str]:
-    """Rule names by rejections per second on a sample, best first.
+    """Rule names by rejections per second of work on a sample, best first.
 
     The sample (at most ``sample_rows`` rows) only sets the order in which
     rules are tried, never which documents they reject.
     """
     rows = docs.sample(fraction, seed).take(sample_rows)
-    sample = docs.sparkSession.createDataFrame(rows, docs.schema)
-    worth = {}
-    for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
-        worth[name] = (rejected + 1) / (time.perf_counter() - began)
-    return sorted(rules, key=lambda r: -worth[r])
+    found = costs(docs.sparkSession.createDataFrame(rows, docs.schema), rules)
+    return sorted(rules, key=lambda r: -(found[r][0] + 1) / found[r][1])
 
 
 def verdict(rules: dict[str, Column], order: list[str]) -> Column:

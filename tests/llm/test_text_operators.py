@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -172,3 +173,39 @@ def test_the_article_is_kept_and_not_its_comments(layout):
 def test_the_only_text_or_article_stays_whatever_its_name():
     assert "boats stayed in" in html_text.main_text(f"<div class='comment'><article>{STORY}</article></div><p>Imprint</p>")
     assert "Reader 5" in html_text.main_text(f"<div id='comments'>{''.join(REMARKS)}</div>")
+
+
+# Made-up broken pages: a piece that is repeated many times.
+@pytest.mark.parametrize("piece", ["<a href ", "<div><b></i>", "<b><nav><i></b>", "<tr><td>a<td>b", "<a '\"", "<script", "<!-- "])
+def test_broken_pages_take_time_in_step_with_their_length(piece):
+    def seconds(times: int) -> float:
+        began = time.process_time()
+        html_text.main_text(piece * times)
+        return time.process_time() - began
+
+    assert seconds(60_000) < 40 * max(seconds(6_000), 0.02)
+
+
+def test_unfinished_tags_are_text_and_rows_end_rows():
+    assert html_text.main_text("<p>One <b>two</b> 3 <x and more") == "One two 3 <x and more"
+    assert html_text.main_text("<p title='a>b'>One</p><p title=\"open>Two</p>") == "One\nTwo"
+    tree = html_text.parse("<table><tr><td>a<td>b<tr><td>c</table>")
+    assert [len(row.parts) for row in tree.parts[0].parts] == [2, 1]
+
+
+def test_rule_costs_leave_out_the_job_itself(spark):
+    table = docs(spark).coalesce(1)
+    rules = {"free": F.lit(7) == F.col("key"), "slow": quality.let(
+        quality.split_words(F.col("text")), quality.repeated_words) < 0}
+    found = quality.costs(table, rules)
+    assert found["free"][0] == len(ROWS) - 1 and found["slow"][0] == 0
+    assert found["free"][1] < found["slow"][1]
+
+
+def test_few_distinct_words_at_every_length(spark):
+    # Made-up texts: (words, different words).
+    sizes = [(12, 6), (12, 7), (99, 49), (99, 50), (101, 50), (101, 51), (10_000, 500), (10_000, 501)]
+    texts = [(" ".join(f"w{i % d}" for i in range(n)),) for n, d in sizes]
+    rule = quality.default_rules(F.col("text"))["few_distinct_words"]
+    found = [r[0] for r in spark.createDataFrame(texts, "text string").coalesce(1).select(rule).collect()]
+    assert found == [True, False] * 4
