@@ -340,12 +340,19 @@ def similar(docs: DataFrame, key: Column, order: Column, text: str = "text", n:
         "key", "order", "n_shingles", F.coalesce("component", "order").alias("component"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A 64-bit hash of all columns.  Maps, which Spark does not hash, count as JSON."""
+    return F.xxhash64(*(
+        F.to_json(F.struct(F.col(f"`{f.name}`")), {"ignoreNullFields": "false"}) if "map<" in f.dataType.simpleString()
+        else F.col(f"`{f.name}`") for f in docs.schema))
+
+
 def without_near_duplicates(docs: DataFrame, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates; documents without words all stay once.
 
     Repeated equal rows count as copies.  Columns stay as they are.
     """
-    key = F.xxhash64(*docs.columns)
+    key = row_key(docs)
     groups = similar(docs, key, key, text, n, percent)
     first = groups.where("key = component").select(F.col("key").alias("__key")).distinct()
     kept = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("__row"), key.alias("__key"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import pieces
-from quarry.llm.near_duplicates import mixed, powers
+from quarry.llm.near_duplicates import mixed, powers, row_key
 from quarry.llm.storage import stored
 
 # Bytes hashed at an anchor, and contexts sorted together in one suffix array.
@@ -284,7 +284,7 @@ def without_repeats(docs: DataFrame, text: str = "text", length: int = 240) -> D
     Whole characters go, and documents of which only white space is left go
     too.  Other rows and columns stay as they are.
     """
-    key = F.xxhash64(*docs.columns)
+    key = row_key(docs)
     spans = repeated_spans(docs, key, text, length)
     rows = docs.select(key.alias("__key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("__row"),
                        F.col(text).alias("__text")).join(spans.withColumnRenamed("key", "__key"), "__key", "left")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = ["url_length", "host_length", "path_length", "depth", "labels", "digit_ratio", "hyphens", "entropy",
@@ -85,11 +85,13 @@ class UrlFilter:
 
 
 def fit_url_filter(labelled: DataFrame, url: str = "url", blocked: str = "blocked", sample_rows: int = 20_000,
-                   trees: int = 10, depth: int = 4, seed: int = 11) -> UrlFilter:
+                   trees: int = 10, depth: int = 4, folds: int = 5, seed: int = 11) -> UrlFilter:
     """Fit boosted trees on labelled URLs (``blocked`` true or false; NULL labels are ignored).
 
     At most ``sample_rows`` rows are used: those with the smallest hashes.
     Block rates by suffix and domain are smoothed towards the overall rate.
+    The trees learn from rates that other URLs gave: each of ``folds`` parts of
+    the URLs gets the rates of the rest, so no label stands among its features.
     With labels of one kind only, every URL gets that kind's probability.
     """
     rows = (labelled.where(F.col(blocked).isNotNull())
@@ -98,16 +100,24 @@ def fit_url_filter(labelled: DataFrame, url: str = "url", blocked: str = "blocke
     try:
         total, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
         overall = positive / total if total else 0.0
-        seen = lexical(rows)
+
+        seen = lexical(rows).withColumn("fold", F.pmod(F.xxhash64("url"), F.lit(folds)))
 
         def rates(part: str) -> DataFrame:
             smoothed = (F.sum("label") + 5 * overall) / (F.count("*") + 5)
             table = seen.groupBy(F.col(f"lexical.{part}").alias(f"__{part}")).agg(smoothed.alias(f"__{part}_rate"))
             return table.sparkSession.createDataFrame(table.collect(), table.schema)  # at most sample_rows rows
 
+        def others(part: str) -> Column:
+            """The rate that the other folds' URLs give, NULL if they have none with this suffix or domain."""
+            whole, own = Window.partitionBy(f"lexical.{part}"), Window.partitionBy(f"lexical.{part}", "fold")
+            n = F.count("*").over(whole) - F.count("*").over(own)
+            return F.when(n > 0, (F.sum("label").over(whole) - F.sum("label").over(own) + 5 * overall) / (n + 5))
+
         model = UrlFilter(rates("suffix"), rates("domain"), overall, None)
         if 0 < positive < total:
-            inputs = model.features(rows, "url").select("label", "__inputs.*")
+            inputs = seen.withColumns({"suffix_rate": F.coalesce(others("suffix"), F.lit(overall)), "domain_rate": F.coalesce(
+                others("domain"), others("suffix"), F.lit(overall))}).select("label", "lexical.*", "suffix_rate", "domain_rate")
             vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(inputs)
             model.trees = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=depth, seed=seed).fit(
                 vectors.select("features", "label").coalesce(2).cache())
