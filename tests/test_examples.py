@@ -287,6 +287,21 @@ def test_maze_escape_by_components_matches_flood_fill(spark, data_root):
     assert a == b
 
 
+def test_maze_cells_are_never_broadcast(spark, tmp_path):
+    from quarry.plans.puzzles import maze_escape_by_components
+    # Stored layouts compress to a few KB, so Spark takes their 500,000 cells for a small table.
+    wide, gap = "." * 100, "X" * 99 + "."
+    rows = [(i, 100, 100, (wide + gap) * 49 + wide + (wide if i % 2 else "." * 99 + "X")) for i in range(50)]
+    folder = f"{tmp_path}/mazes"
+    spark.createDataFrame(rows, "maze_id long, n_rows int, n_cols int, layout string").write.parquet(folder)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "16m")
+    try:
+        out = maze_escape_by_components(spark.read.parquet(folder)).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(map(tuple, out)) == [(i, i % 2 == 1) for i in range(50)]
+
+
 def test_scorer_binds_options(spark):
     from quarry.operators.ranking import scorer
     df = _scored(spark)
