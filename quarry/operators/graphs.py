accusation_cycles: take most nodes out of the graph before doubling

Symptom: finding accusation cycles shuffled far more than it read, since every doubling round moved the nodes of long chains and of the cycles again.
Evidence: over 800,000 accusations the shuffle came to 314 MB; from the sixth round to the fifteenth about 275,000 nodes stayed, and each round shuffled them three times.
Fix: nodes that no one points to leave in the grouping that drops copies; then each turn lets edges skip about a quarter of the nodes, and only the edges concerned are shuffled. Skipped nodes of a cycle are put back at the end. Rounds are written as Parquet, so that Spark plans with their true size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 937 -> 578 s, shuffle 3.64 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.88 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 151 -> 176 MB; at 6 GB of input CPU 4016 -> 1494 s, shuffle 21.77 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 4.92 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 440 -> 493 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.62 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 203 MB.

@@ -4,7 +4,8 @@ In a functional graph every node has exactly one outgoing edge, so following
 edges from any node ends in a cycle.  Cycles are found by pointer doubling:
 after round r each node knows the node 2^r steps ahead and the smallest node
 on the way, so about log2 n self-joins settle graphs with chains of any
-length n, instead of one join per step.
+length n, instead of one join per step.  Most nodes are taken out of the graph
+before that, so that few rows go through those joins.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.workspace import cut_lineage
+from quarry.workspace import cut_lineage, fresh_dir
 
 
 def _double(step: DataFrame, known: DataFrame) -> DataFrame:
@@ -23,33 +24,89 @@ def _double(step: DataFrame, known: DataFrame) -> DataFrame:
         "g", "v", F.col("t2").alias("t"), F.least("m", "m2").alias("m"))
 
 
+def _written(step: DataFrame) -> DataFrame:
+    """``step`` written to the shared folder and read back.
+
+    Its files tell Spark its true size.  A checkpoint passes on the estimate of
+    its plan, which for a join is the product of both sides: after twenty
+    self-joins in a row that number alone has millions of digits to work out.
+    """
+    path = fresh_dir(step.sparkSession, "cycles")
+    step.write.parquet(path)
+    return step.sparkSession.read.schema(step.schema).parquet(path)
+
+
+def _heads(node: str, turn: int) -> Column:
+    """A coin for each node, thrown anew each turn, that every row naming the node sees alike."""
+    return F.xxhash64("g", node, F.lit(turn)).bitwiseAND(F.lit(1)) == 1
+
+
+def _skip_nodes(step: DataFrame, turn: int) -> DataFrame:
+    """``step`` without about a quarter of its nodes, which edges now skip; ``over`` is the node a row's edge skips.
+
+    A node is taken out when its coin shows heads and its target's shows tails.
+    So its own target stays, and only rows whose target shows heads can point
+    to it: the others are neither shuffled nor joined.
+    """
+    out = step.where(_heads("v", turn) & ~_heads("t", turn)).select(
+        "g", F.col("v").alias("t"), F.col("v").alias("over"), F.col("t").alias("t2"), F.col("m").alias("m2"))
+    moved = step.where(_heads("t", turn)).join(out, ["g", "t"], "left").select(
+        "g", "v", F.when(F.col("over").isNull(), F.col("t")).otherwise(F.col("t2")).alias("t"),
+        F.least("m", "m2").alias("m"), "over")
+    same = step.where(~_heads("v", turn) & ~_heads("t", turn))
+    return moved.unionByName(same, allowMissingColumns=True)
+
+
+def _doubling_rounds(step: DataFrame) -> int:
+    """Rounds of doubling that go through the largest graph of ``step``."""
+    largest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
+    return max(1, (largest - 1).bit_length())
+
+
 def find_cycles(edges: DataFrame, graph: str, src: str, dst: str) -> DataFrame:
     """(graph, node, cycle_id, cycle_length) for every node that lies on a cycle.
 
     cycle_id is the smallest node on the cycle; a self-loop is a cycle of
     length 1.  Nodes that only lead into a cycle give no row.  Repeated edges
-    of a node are copies and count once.
-
-    Round r keeps only the image of f^(2^r) (the nodes some node reaches in
-    exactly 2^r steps), each with the node 2^r steps ahead and the smallest
-    node on the way, so the data shrinks toward the cycle nodes as rounds go.
-    After ceil(log2 n) rounds, n being the largest graph, the image is exactly
-    the set of cycle nodes and every window has gone round its whole cycle, so
-    the smallest node seen is the cycle's smallest node.  Each round is
-    checkpointed to the shared folder.
+    of a node are copies and count once.  ``src`` and ``dst`` have the same type.
+
+    Doubling moves every remaining node in every round, long chains above all.
+    So the graph is shrunk first: each turn takes out about a quarter of the
+    nodes and keeps, with the edge that skips them, the smallest node skipped.
+    Every cycle stays a cycle.  After doubling, the nodes that a cycle's edges
+    skipped are put back, last turn first.
+
+    Round r of doubling keeps only the image of f^(2^r) (the nodes some node
+    reaches in exactly 2^r steps), each with the node 2^r steps ahead and the
+    smallest node on the way, so the data shrinks toward the cycle nodes as
+    rounds go.  After ceil(log2 n) rounds, n being the largest graph, the image
+    is exactly the set of cycle nodes and every window has gone round its whole
+    cycle, so the smallest node seen is the cycle's smallest node.  Each turn
+    and round is written to the shared folder.
     """
-    step = edges.select(F.col(graph).alias("g"), F.col(src).alias("v"),
-                        F.col(dst).alias("t")).dropDuplicates(["g", "v"])
-    step = cut_lineage(step.withColumn("m", F.col("v")))
-    largest = step.groupBy("g").count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, (largest - 1).bit_length())
-    for _ in range(rounds):
+    rows = edges.select(F.col(graph).alias("g"), F.col(src).alias("v"), F.col(dst).alias("t")).dropna()
+    targets = rows.select("g", F.col("t").alias("v"), F.lit(True).alias("target"))
+    # One grouping drops copies and the nodes that no one points to, which are on no cycle.
+    nodes = rows.unionByName(targets, allowMissingColumns=True).groupBy("g", "v").agg(
+        F.max("t").alias("t"), F.max("target").alias("target")).where("t is not null and target")
+    step = cut_lineage(nodes.select("g", "v", "t", F.col("v").alias("m")))
+    skips = []
+    for turn in range(_doubling_rounds(step) // 2):
+        shrunk = _written(_skip_nodes(step, turn))
+        skips.append(shrunk.where("over is not null").select("g", "v", "over"))
+        step = shrunk.drop("over")
+    for _ in range(_doubling_rounds(step)):
         # Nodes that no one points to leave before the doubling join; distinct targets split a popular one.
         targets = step.select("g", F.col("t").alias("v")).distinct()
-        step = cut_lineage(_double(step.join(targets, ["g", "v"], "left_semi"), step))
-    sizes = step.groupBy("g", F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).alias("cycle_length"))
-    return (step.withColumnRenamed("m", "cycle_id").join(sizes, ["g", "cycle_id"])
-                .select(F.col("g").alias(graph), F.col("v").alias("node"), "cycle_id", "cycle_length"))
+        step = _written(_double(step.join(targets, ["g", "v"], "left_semi"), step))
+    found = step.select("g", "v", "m")
+    for skipped in reversed(skips):
+        found = found.join(skipped, ["g", "v"], "left").select(
+            "g", F.explode(F.array_compact(F.array("v", "over"))).alias("v"), "m")
+    found = cut_lineage(found.withColumnRenamed("m", "cycle_id"))
+    sizes = found.groupBy("g", "cycle_id").agg(F.count(F.lit(1)).alias("cycle_length"))
+    return (found.join(sizes, ["g", "cycle_id"])
+                 .select(F.col("g").alias(graph), F.col("v").alias("node"), "cycle_id", "cycle_length"))
 
 
 def cycle_cover(cycles: DataFrame, graph: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quarry.functions.books import entry_book_rows, volume_book_rows
 from quarry.functions.images import image_id, image_name
 from quarry.functions.text import contains_like, lenient_int, year_month
 from quarry.functions.vectors import l2_normalize
+from quarry.operators import graphs
 from quarry.operators.graphs import cycle_cover, find_cycles
 from quarry.operators.ordering import dense_codes, with_row_index
 from quarry.operators.profile import correlation_matrix, histogram
@@ -213,6 +214,24 @@ def test_long_chain_into_cycle(spark):
     assert {r["cycle_id"] for r in out} == {n - 2}
 
 
+def test_long_chains_shrink_before_doubling(spark, monkeypatch):
+    n, doubled = 2000, []
+    double = graphs._double
+    monkeypatch.setattr(graphs, "_double", lambda step, known: doubled.append(known.count()) or double(step, known))
+    edges = spark.createDataFrame([(7, i, i % n + 1) for i in range(1, n + 1)], "g long, src long, dst long")
+    out = find_cycles(edges, "g", "src", "dst").collect()
+    assert sorted(r["node"] for r in out) == list(range(1, n + 1))
+    assert {(r["cycle_id"], r["cycle_length"]) for r in out} == {(1, n)}
+    assert sum(doubled) < 5 * n
+
+
+def test_cycles_ignore_missing_ends_and_copies(spark):
+    rows = [(1, 1, 2), (1, 2, 1), (1, 2, 1), (1, 3, None), (1, None, 3), (1, 4, 3), (1, 5, 9), (None, 6, 6),
+            (2, 1, 1), (2, 2, 1)]
+    out = find_cycles(spark.createDataFrame(rows, "g long, src long, dst long"), "g", "src", "dst").collect()
+    assert sorted(map(tuple, out)) == [(1, 1, 1, 2), (1, 2, 1, 2), (2, 1, 1, 1)]
+
+
 def test_maze_examples():
     from quarry.functions.grids import corner_to_corner
     assert corner_to_corner("..XX..XX.", 3, 3) is True
