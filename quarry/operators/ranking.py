@@ -200,19 +200,26 @@ def pairwise_differences(df: DataFrame, group: str, order: str, label: str, feat
     negated when sign differs from (-1)^k, k = i*n - i*(i+1)/2 + j - i - 1 being
     the pair's index among all the group's pairs.  Only pairs that are emitted
     are built: rows are equi-joined to the rows of each lower grade in their group.
+    Feature vectors, by far the widest column, stay out of the ranking and come
+    back by row number once each row knows whom it will meet.
     """
     sort = [F.asc(order)] + ([F.asc(tiebreak)] if tiebreak else [])
-    rows = (rank_in_groups(df.where(F.col(group).isNotNull()), group, sort, "__i", size="__n")
+    numbered = cut_lineage(df.where(F.col(group).isNotNull())
+                           .select(*dict.fromkeys([group, order, *([tiebreak] if tiebreak else []), label, features]),
+                                   F.monotonically_increasing_id().alias("__row")))
+    vectors = numbered.select("__row", features)
+    rows = (rank_in_groups(numbered.drop(features), group, sort, "__i", size="__n")
             .withColumn("__i", F.col("__i") - 1)
-            .select(group, order, label, features, "__i", "__n"))
+            .select(group, order, label, "__row", "__i", "__n"))
     # The grades of a group, few whatever its size, tell each row which lower grades to meet.
     grades = rows.select(F.col(group).alias("__g"), F.col(label).alias("__lower")).distinct()
     # Rows of the lower grade fall into blocks by position, and the better rows (mostly the
     # fewer) are copied into every block, so many tasks build a hot group's pairs.
     last_block = F.floor((F.col("__n") - 1) / block)
     better = (rows.join(grades, (F.col(group) == F.col("__g")) & (F.col(label) > F.col("__lower")))
-              .withColumn("__block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))).alias("a")
-    worse = rows.withColumn("__block", F.floor(F.col("__i") / block)).alias("b")
+              .withColumn("__block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+              .join(vectors, "__row").alias("a"))
+    worse = rows.withColumn("__block", F.floor(F.col("__i") / block)).join(vectors, "__row").alias("b")
     pairs = better.join(worse, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col("a.__lower") == F.col(f"b.{label}"))
                         & (F.col("a.__block") == F.col("b.__block")))
     first_is_a = F.col("a.__i") < F.col("b.__i")

@@ -11,7 +11,7 @@ from quarry.functions.books import entry_book_rows, volume_book_rows
 from quarry.functions.images import image_id, image_name
 from quarry.functions.text import contains_like, lenient_int, year_month
 from quarry.functions.vectors import l2_normalize
-from quarry.operators import graphs
+from quarry.operators import graphs, ranking
 from quarry.operators.graphs import cycle_cover, find_cycles
 from quarry.operators.ordering import dense_codes, with_row_index
 from quarry.operators.profile import correlation_matrix, histogram
@@ -106,6 +106,17 @@ def test_pair_differences_alternate_signs(spark):
         (0, 1, [1.0, -1.0], 1), (1, 2, [2.0, 1.0], 1)]
 
 
+def test_pairs_rank_rows_without_their_vectors(spark, monkeypatch):
+    ranked = []
+    rank = ranking.rank_in_groups
+    monkeypatch.setattr(ranking, "rank_in_groups", lambda df, *a, **k: ranked.append(df.columns) or rank(df, *a, **k))
+    rows = [(1, 1, 0, [1.0]), (1, 1, 0, [1.0]), (1, 2, 1, [3.0]), (1, 3, None, [5.0]), (None, 4, 1, [1.0]), (1, 5, 0, None)]
+    df = spark.createDataFrame(rows, "qid long, row_id long, label int, f array<double>")
+    out = pairwise_differences(df, "qid", "row_id", "label", "f").select("row_a", "row_b", "diff", "sign").collect()
+    assert sorted(map(tuple, out), key=str) == [(1, 2, [-2.0], -1), (1, 2, [2.0], 1), (2, 5, None, 1)]
+    assert len(ranked) == 1 and "f" not in ranked[0]
+
+
 def test_pairwise_accuracy_ties_and_missing_scores(spark):
     nan = float("nan")
     df = spark.createDataFrame(
