accusation_cycle_cover: count each cycle by one node

Symptom: the cover of each case shuffled far more than it read: the cycle search moved most, and then every node of a cycle was joined with its length only to be reduced to one row a cycle.
Evidence: before both changes, 314 MB were shuffled over 800,000 accusations for 3,383 result rows.
Fix: only the node that names a cycle goes on to the join with lengths, which makes the distinct over all nodes and its shuffle unnecessary. The search itself got cheaper in an earlier commit, which this query shares with accusation_cycles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 928 -> 426 s, shuffle 3.64 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.89 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 151 -> 176 MB; at 6 GB of input CPU 3460 -> 1179 s, shuffle 21.76 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 4.98 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 300 -> 400 s, shuffle 1.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.63 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 151 -> 203 MB.

@@ -110,8 +110,12 @@ def find_cycles(edges: DataFrame, graph: str, src: str, dst: str) -> DataFrame:
 
 
 def cycle_cover(cycles: DataFrame, graph: str) -> DataFrame:
-    """Per graph: number of cycles and the sum over cycles of (length + 1) div 2."""
-    per_cycle = cycles.select(graph, "cycle_id", "cycle_length").distinct()
+    """Per graph: number of cycles and the sum over cycles of (length + 1) div 2.
+
+    The node that gives a cycle its id stands for the cycle, so the others drop
+    out before cycles are joined with their lengths.
+    """
+    per_cycle = cycles.where(F.col("node") == F.col("cycle_id"))
     return per_cycle.groupBy(graph).agg(
         F.count(F.lit(1)).alias("cycles"),
         F.sum(F.floor((F.col("cycle_length") + 1) / 2)).cast("long").alias("cover"))

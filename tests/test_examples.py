@@ -216,6 +216,14 @@ def test_cycles_and_cover(spark, targets, cycle, cover):
     assert cycle_cover(found, "g").first()["cover"] == cover
 
 
+def test_cover_shuffles_cycles_not_their_nodes(spark):
+    cycles = spark.createDataFrame([(1, 1, 1, 3), (1, 2, 1, 3), (1, 3, 1, 3), (1, 7, 7, 1), (2, 4, 4, 1)],
+                                   "g long, node long, cycle_id long, cycle_length long")
+    cover = cycle_cover(cycles, "g")
+    assert cover._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, cover.collect())) == [(1, 2, 3), (2, 1, 1)]
+
+
 def test_long_chain_into_cycle(spark):
     n = 3000
     edges = spark.createDataFrame([(7, i, i + 1) for i in range(1, n)] + [(7, n, n - 2)],
